@@ -37,11 +37,12 @@ def labelled_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labeled_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, LabelDictionary]:
-    """``(sample_id, label, features, ...)`` of labelled samples with the dictionary fitted on them."""
+    """Labelled samples with ``label`` and ``features`` (plus the measurement columns), and the
+    dictionary fitted on them."""
     rows = labelled_samples(spark, folder)
     dictionary = LabelDictionary.fit(rows, TARGET)
     out = rows.select(
-        "sample_id", "dataset", "producer_id", TARGET,
+        "sample_id", "dataset", "producer_id", TARGET, *MEASUREMENTS,
         dictionary.label_of(TARGET).alias("label"), feature_array(MEASUREMENTS).alias("features"),
     )
     return out, dictionary
