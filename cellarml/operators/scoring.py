@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.functions.columns import argmax_index
+from cellarml.functions.columns import argmax_index, literal_map
 from cellarml.sources.model_store import LinearModel
 
 
@@ -46,10 +46,27 @@ def margins(model: LinearModel, features: Sequence[str] | None = None) -> Column
 
 
 def prediction(model: LinearModel, features: Sequence[str] | None = None) -> Column:
-    """Predicted class index: the largest margin, the lowest index on ties."""
+    """Predicted class index as one expression: the largest margin, the lowest index on ties.
+
+    Prefer :func:`with_predictions` in plans, which computes the margin array once per row.
+    """
     return argmax_index(margins(model, features))
 
 
+def with_predictions(
+    rows: DataFrame, named: dict[str, LinearModel], features: Sequence[str] | None = None
+) -> DataFrame:
+    """Append one predicted-class column per model, named by the keys of ``named``.
+
+    The margin arrays are computed in one projection and the arg-max in the next; the arrays
+    are referenced, not re-evaluated, so the generated code grows linearly with the models.
+    """
+    keep = [F.col(c) for c in rows.columns]
+    arrays = {name: f"_m_{i}" for i, name in enumerate(named)}
+    staged = rows.select(*keep, *[margins(m, features).alias(arrays[n]) for n, m in named.items()])
+    return staged.select(*keep, *[argmax_index(F.col(arrays[n])).alias(n) for n in named])
+
+
 def score(
     rows: DataFrame,
     model: LinearModel,
@@ -63,7 +80,7 @@ def score(
     Rows are scored whether or not they carry a grade; an unmapped or null grade gives a
     null label and the row is still scored.
     """
-    out = rows.withColumn(prediction_col, prediction(model, features))
+    out = with_predictions(rows, {prediction_col: model}, features)
     if target is not None:
         if model.dictionary is None:
             raise ValueError(f"model {model.model_id} has no label dictionary to map {target!r}")
@@ -71,6 +88,45 @@ def score(
     return out
 
 
+def score_per_row_model(
+    rows: DataFrame,
+    models: Sequence[LinearModel],
+    model_col: str,
+    features: Sequence[str] | None = None,
+) -> DataFrame:
+    """Append ``_known`` (the row names a known model), ``_pred`` and ``_grade`` for rows that
+    each name their model in ``model_col``.
+
+    The bounded set of models is compiled into one ``CASE`` over the model id that yields the
+    margin array of the named model; the arg-max and the grade lookup (a literal map from
+    model id to that model's dictionary) follow in later projections.  Rows mixing models are
+    thus scored in narrow projections with no join against the model table.
+    """
+    keep = [F.col(c) for c in rows.columns]
+    key = F.col(model_col)
+    arr = None
+    for m in models:
+        hit = key == F.lit(m.model_id)
+        arr = F.when(hit, margins(m, features)) if arr is None else arr.when(hit, margins(m, features))
+    ids = [m.model_id for m in models]
+    known = key.isin(ids) if ids else F.lit(False)
+    staged = rows.select(*keep, F.coalesce(known, F.lit(False)).alias("_known"),
+                         (arr if arr is not None else F.lit(None).cast("array<double>")).alias("_m"))
+    with_pred = staged.select(*keep, "_known", argmax_index(F.col("_m")).alias("_pred"))
+    grades = {}
+    for m in models:
+        if m.dictionary is not None:
+            grades[m.model_id] = {float(i): v for i, v in enumerate(m.dictionary.values) if v is not None}
+    if grades:
+        inner = [F.lit(mid).cast("bigint") for mid in grades]
+        maps = [literal_map(g, "double", "string") for g in grades.values()]
+        outer = F.map_from_arrays(F.array(*inner), F.array(*maps))
+        grade = F.try_element_at(F.try_element_at(outer, key.cast("bigint")), F.col("_pred"))
+    else:
+        grade = F.lit(None).cast("string")
+    return with_pred.select(*keep, "_known", "_pred", grade.alias("_grade"))
+
+
 def class_probability_rows(
     rows: DataFrame, key: str, model: LinearModel, features: Sequence[str] | None = None
 ) -> DataFrame:
@@ -91,26 +147,3 @@ def class_rows(rows: DataFrame, key: str, values: Column, value_name: str) -> Da
     return rows.select(key, F.posexplode(values).alias("class", value_name)).select(
         key, F.col("class").cast("int").alias("class"), value_name
     )
-
-
-def per_row_model(models: Sequence[LinearModel], model_col: str, features: Sequence[str] | None = None):
-    """Prediction and decoded grade for rows that each name their model in ``model_col``.
-
-    Returns ``(known, prediction, grade)`` columns.  The bounded set of models is compiled
-    into one ``CASE`` expression, so a stream or table mixing models is scored in a single
-    narrow projection with no join against the model table.
-    """
-    key = F.col(model_col)
-    known = F.lit(False)
-    pred = None
-    grade = None
-    for m in models:
-        hit = key == F.lit(m.model_id)
-        p = prediction(m, features)
-        known = known | F.coalesce(hit, F.lit(False))
-        pred = F.when(hit, p) if pred is None else pred.when(hit, p)
-        g = m.dictionary.decode(p) if m.dictionary is not None else F.lit(None).cast("string")
-        grade = F.when(hit, g) if grade is None else grade.when(hit, g)
-    if pred is None:
-        return F.lit(False), F.lit(None).cast("double"), F.lit(None).cast("string")
-    return known, pred, grade

@@ -69,8 +69,11 @@ def score_with_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted grade beside the measured grade for every usable sample."""
     model = stored_model(spark, folder)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
-    predicted = model.dictionary.decode(scoring.prediction(model, MEASUREMENTS))
-    out = rows.select("sample_id", predicted.alias("predicted_grade"), grade_text(TARGET).alias("actual_grade"))
+    scored = scoring.score(rows.select("sample_id", TARGET, *MEASUREMENTS), model, MEASUREMENTS)
+    out = scored.select(
+        "sample_id", model.dictionary.decode("prediction").alias("predicted_grade"),
+        grade_text(TARGET).alias("actual_grade"),
+    )
     match = F.when(
         F.col("predicted_grade").isNotNull() & F.col("actual_grade").isNotNull(),
         F.col("predicted_grade") == F.col("actual_grade"),
@@ -114,14 +117,16 @@ def training_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None).where(
         F.col("dataset") == "training"
     )
+    if not models:
+        return spark.createDataFrame([], "model_id bigint, rows bigint, correct bigint, accuracy double")
+    scored = scoring.with_predictions(
+        rows.select(TARGET, *MEASUREMENTS), {f"p{i}": m for i, m in enumerate(models)}, MEASUREMENTS
+    )
     aggs = []
     for i, m in enumerate(models):
         label = m.dictionary.label_of(TARGET) if m.dictionary else F.lit(None).cast("double")
-        pred = scoring.prediction(m, MEASUREMENTS)
-        aggs += [F.count(label).alias(f"r{i}"), F.count_if(pred == label).alias(f"c{i}")]
-    if not models:
-        return spark.createDataFrame([], "model_id bigint, rows bigint, correct bigint, accuracy double")
-    wide = rows.agg(*aggs)
+        aggs += [F.count(label).alias(f"r{i}"), F.count_if(F.col(f"p{i}") == label).alias(f"c{i}")]
+    wide = scored.agg(*aggs)
     stack = ", ".join(f"{m.model_id}L, r{i}, c{i}" for i, m in enumerate(models))
     long = wide.selectExpr(f"stack({len(models)}, {stack}) as (model_id, rows, correct)")
     return long.select(
@@ -156,15 +161,18 @@ def model_save_roundtrip(spark: SparkSession, folder: str, out: str | None = Non
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None).where(
         F.col("dataset") == "test"
     )
+    if not models:
+        return spark.createDataFrame([], "model_id bigint, rows bigint, same bigint")
+    named = {f"a{i}": m for i, m in enumerate(models)}
+    named.update({f"b{i}": m for i, m in enumerate(reloaded)})
+    scored = scoring.with_predictions(rows.select(*MEASUREMENTS), named, MEASUREMENTS)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, (a, b) in enumerate(zip(models, reloaded)):
-        pa, pb = scoring.prediction(a, MEASUREMENTS), scoring.prediction(b, MEASUREMENTS)
+        pa, pb = F.col(f"a{i}"), F.col(f"b{i}")
         ga = a.dictionary.decode(pa) if a.dictionary else F.lit(None).cast("string")
         gb = b.dictionary.decode(pb) if b.dictionary else F.lit(None).cast("string")
         aggs.append(F.count_if((pa == pb) & ga.eqNullSafe(gb)).alias(f"s{i}"))
-    if not models:
-        return spark.createDataFrame([], "model_id bigint, rows bigint, same bigint")
-    wide = rows.agg(*aggs)
+    wide = scored.agg(*aggs)
     stack = ", ".join(f"{m.model_id}L, n, s{i}" for i, m in enumerate(models))
     return wide.selectExpr(f"stack({len(models)}, {stack}) as (model_id, rows, same)").select(
         F.col("model_id").cast("bigint").alias("model_id"),

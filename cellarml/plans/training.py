@@ -25,6 +25,10 @@ from cellarml.sources.model_store import LinearModel
 from cellarml.sources.tables import new_job_folder, read_table
 
 PIVOT_CLASSES = 10
+# Convergence tolerance of the pivot fits.  The objective is badly conditioned (density is
+# nearly constant and there is no intercept), so a looser tolerance stops while single
+# weights are still visibly off; at most 500 iterations still apply.
+PIVOT_TOL = 1e-8
 
 
 def split_rows(spark: SparkSession, folder: str, weights=(0.9, 0.1), seed: int = 42):
@@ -50,7 +54,7 @@ def logreg_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Weights (original units) of the 10-class pivot logistic model fitted on the 90% part."""
     parts, dictionary = split_rows(spark, folder)
     try:
-        model = models.fit_pivot_logistic(_train(parts), pivot_classes(dictionary))
+        model = models.fit_pivot_logistic(_train(parts), pivot_classes(dictionary), tol=PIVOT_TOL)
     finally:
         parts.unpersist()
     rows = [
@@ -87,7 +91,7 @@ def _family_scores(parts: DataFrame, dictionary: LabelDictionary, family: str) -
     train, test = _train(parts), _test(parts)
     k = len(dictionary)
     if family == "logreg_pivot":
-        m = models.fit_pivot_logistic(train, pivot_classes(dictionary))
+        m = models.fit_pivot_logistic(train, pivot_classes(dictionary), tol=PIVOT_TOL)
         return scoring.score(test.select("label", *MEASUREMENTS), m, MEASUREMENTS)
     if family == "logreg_elastic_net":
         m = models.fit_logistic(train, k, 0.01, 0.8, 500, True)
