@@ -16,7 +16,8 @@ from cellarml.operators import features as feats
 from cellarml.operators import samples as smp
 from cellarml.operators.labels import LabelDictionary, label_frame, rank_shift
 from cellarml.operators.splits import assign_split, split_counts as count_parts, split_label_balance
-from cellarml.sources.tables import read_table
+from cellarml.operators.stages import FeatureStages
+from cellarml.sources.tables import new_job_folder, read_table
 
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # Rank accuracy of the quantile sketch: the rank error is at most n / QUANTILE_ACCURACY.
@@ -191,6 +192,17 @@ def vector_index_apply(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("sample_id", index.indexed().alias("indexed"))
 
 
+def feature_stages_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fit dictionary and scale on the 90% train part only, save them as one unit, load them back
+    and apply them unchanged to the test part."""
+    rows = assign_split(labelled_samples(spark, folder), "sample_id", (0.9, 0.1), seed=42)
+    stages = FeatureStages.fit(rows.where(F.col("split") == "train"))
+    path = out or new_job_folder(spark, "feature-stages")
+    stages.save(spark, path)
+    loaded = FeatureStages.load(spark, path)
+    return loaded.transform(rows.where(F.col("split") == "test"), "sample_id")
+
+
 # Reference SQL (DuckDB) for the reports above.
 
 _M = MEASUREMENTS
@@ -305,3 +317,14 @@ SELECT counts.slot::INTEGER AS slot, names.feature, counts.distinct_values, coun
     (SELECT list(v ORDER BY (v <> 0), v) FROM pairs p WHERE p.slot = counts.slot) END AS categories
 FROM counts JOIN names ON names.slot = counts.slot
 """
+
+FEATURE_STAGES_FIT_SQL = f"""
+WITH l AS ({_LABELLED}),
+parts AS (SELECT *, {_BUCKET} < 9000 AS is_train FROM l),
+dict AS ({_dictionary_sql("SELECT * FROM parts WHERE is_train")}),
+s AS (SELECT {", ".join(f"stddev_samp({c}) AS s_{c}" for c in _M)} FROM parts WHERE is_train)
+SELECT sample_id, dict.label,
+  [{", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE {c} / s_{c} END" for c in _M)}] AS scaled
+FROM parts LEFT JOIN dict ON dict.value = parts.quality::VARCHAR, s
+WHERE NOT is_train
+"""
