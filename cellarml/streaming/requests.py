@@ -62,7 +62,8 @@ def first_copies(
     """Each request once, with the arrival time of its first copy.  ``requests`` is a stream.
 
     Copies of a request share ``key`` and ``event_time``, so the stream is aggregated per
-    (key, event time) under a watermark on the event time: the state of a request is dropped
+    (key, event time) under a watermark on the event time; every other column is taken from
+    the earliest copy, even if a later copy differs: the state of a request is dropped
     once the watermark passes its event time, and rows later than ``lateness`` are ignored.
     The aggregate keeps the earliest ``arrival`` and, through ``current_timestamp()`` (fixed
     per micro-batch and kept on replay), the first and last micro-batch that touched the key.
@@ -76,7 +77,7 @@ def first_copies(
         .groupBy(key, event_time)
         .agg(
             F.min(arrival).alias(arrival),
-            *[F.first(c).alias(c) for c in others],
+            *[F.min_by(c, arrival).alias(c) for c in others],
             F.min("_seen").alias("_first_seen"),
             F.max("_seen").alias("_last_seen"),
         )
