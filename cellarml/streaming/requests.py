@@ -44,9 +44,11 @@ OUTPUTS = ("predictions", "late_requests", "hourly_partials", "grade_partials")
 def parquet_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` matching ``file_glob``, with their stored schema."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream of the Parquet files under ``folder`` (any depth) matching ``file_glob``, with the
+    schema of the files already there."""
+    opts = {"pathGlobFilter": file_glob, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**opts).parquet(folder).schema
+    reader = spark.readStream.schema(schema).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
