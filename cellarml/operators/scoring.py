@@ -67,6 +67,38 @@ def with_predictions(
     return staged.select(*keep, *[argmax_index(F.col(arrays[n])).alias(n) for n in named])
 
 
+def predictions_by_model(
+    rows: DataFrame, models: Sequence[LinearModel], features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per (input row, model index) with that model's predicted class.
+
+    Meant for scoring one table with many models at once (such as tuning candidates): the
+    weights of all models form one literal matrix and the margins are computed with array
+    functions, so the plan has the same size whatever the number of models, and the table is
+    read once.
+    """
+    if not models:
+        raise ValueError("no models to score with")
+    nf = len(features)
+    weights = F.array(*[F.array(*[F.lit(float(w)) for w in m.weights]) for m in models])
+    biases = F.array(*[
+        F.array(*[F.lit(float(b)) for b in (m.intercepts or [0.0] * m.num_classes)]) for m in models
+    ])
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    long = rows.select(*keep, x.alias("_x"), F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))).alias("model"))
+    w = F.element_at(weights, F.col("model") + 1)
+    b = F.element_at(biases, F.col("model") + 1)
+    margin = F.transform(
+        F.sequence(F.lit(0), F.size(b) - 1),
+        lambda k: F.get(b, k) + F.aggregate(
+            F.sequence(F.lit(0), F.lit(nf - 1)), F.lit(0.0),
+            lambda acc, j: acc + F.get(w, k * nf + j) * F.get(F.col("_x"), j),
+        ),
+    )
+    with_m = long.select(*keep, "model", margin.alias("_m"))
+    return with_m.select(*keep, "model", argmax_index(F.col("_m")).alias("prediction"))
+
+
 def score(
     rows: DataFrame,
     model: LinearModel,

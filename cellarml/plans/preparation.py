@@ -328,3 +328,15 @@ SELECT sample_id, dict.label,
 FROM parts LEFT JOIN dict ON dict.value = parts.quality::VARCHAR, s
 WHERE NOT is_train
 """
+
+VECTOR_INDEX_APPLY_SQL = f"""
+WITH fit AS ({VECTOR_INDEX_FIT_SQL}),
+u AS ({_USABLE})
+SELECT sample_id, [{", ".join(
+    f"CASE WHEN (SELECT categorical FROM fit WHERE slot = {j}) "
+    f"THEN (list_position((SELECT categories FROM fit WHERE slot = {j}), CASE WHEN {c} = 0 THEN 0.0 ELSE {c} END) - 1)::DOUBLE "
+    f"ELSE {c} END"
+    for j, c in enumerate(_M)
+)}] AS indexed
+FROM u
+"""

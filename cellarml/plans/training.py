@@ -183,25 +183,37 @@ def evaluate_candidates(
     fit_rows: DataFrame, check_rows: DataFrame, grid: list[dict], num_classes: int,
     metric: str = "f1", parallelism: int = 2,
 ) -> list[tuple[dict, float, LinearModel]]:
-    """Fit one logistic model per grid entry and measure it on ``check_rows``.
+    """Fit one logistic model per grid entry and measure every model on ``check_rows``.
 
     ``metric`` is ``f1`` (weighted F1, higher is better) or ``rmse`` (between class indices,
-    lower is better).  Up to ``parallelism`` fits run at once; each is an ordinary
-    distributed Spark job, so concurrent fits share the cluster.
+    lower is better).  Up to ``parallelism`` fits run at once, each an ordinary distributed
+    job.  All fitted models are then compiled into one projection over the checking rows and
+    measured in a single pass: one confusion aggregate keyed by candidate.
     """
     if metric not in ("f1", "rmse"):
         raise ValueError("metric must be 'f1' or 'rmse'")
+    # The vectors are built once and shared by every candidate's fit.
+    fit_rows = models.prepare_fit_rows(fit_rows, num_classes).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def run(params: dict):
-        m = models.fit_logistic(
+    def run(params: dict) -> LinearModel:
+        return models.fit_logistic(
             fit_rows, num_classes, params["reg_param"], params["elastic_net_param"], params["max_iter"],
             params["fit_intercept"],
         )
-        s = metrics.evaluate(scoring.score(check_rows, m, MEASUREMENTS)).first()
-        return params, (s["weighted_f1"] if metric == "f1" else s["rmse"]), m
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(run, grid))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(run, grid))
+    finally:
+        fit_rows.unpersist()
+    long = scoring.predictions_by_model(check_rows, fitted, MEASUREMENTS, keep=["label"])
+    per_candidate = {r["model"]: r for r in metrics.evaluate(long, ["model"]).collect()}
+    out = []
+    for i, (params, m) in enumerate(zip(grid, fitted)):
+        r = per_candidate.get(i)
+        score = None if r is None else (r["weighted_f1"] if metric == "f1" else r["rmse"])
+        out.append((params, score, m))
+    return out
 
 
 def _rank(results, metric: str):
