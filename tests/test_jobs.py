@@ -17,7 +17,8 @@ def test_train_job_saves_and_refuses_overwrite(spark, small, tmp_path):
     assert report["train"]["rows"] + report["test"]["rows"] == usable
     model = model_store.load_model(spark, os.path.join(out, "model"))
     assert model.num_classes >= 10 and model.dictionary is not None
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
+    rejected = delivered.parsed_lines(spark, small, delivered.TRAIN_SUFFIX).where("kind = 'rejected'").count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == rejected
     with pytest.raises(Exception):
         delivered.train_job(spark, small, out=out)
     again = {r["split"]: r for r in delivered.train_job(spark, small, out=out, overwrite=True).collect()}
