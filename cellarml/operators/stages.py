@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarml.functions.columns import feature_array
 from cellarml.layout import MEASUREMENTS, TARGET

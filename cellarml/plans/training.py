@@ -8,7 +8,6 @@ duration of a fit (estimators pass over them many times) and released afterwards
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
