@@ -39,3 +39,22 @@ def test_tune_job_one_winner(spark, small):
     assert len(chosen) == 1
     assert chosen[0]["validation_f1"] == max(r["validation_f1"] for r in rows)
     assert len({(r["holdout_accuracy"], r["holdout_weighted_f1"]) for r in rows}) == 1
+
+
+def test_request_drift_counts_against_bounds(spark, small):
+    from conftest import duck
+
+    from cellarml.plans import monitoring
+
+    rows = {r["feature"]: r for r in monitoring.request_drift(spark, small).collect()}
+    con = duck(small)
+    present = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in rows)
+    first = f"SELECT * FROM (SELECT DISTINCT ON (request_id) * FROM score_requests ORDER BY request_id, received_at) WHERE {present}"
+    n = con.execute(f"SELECT count(*) FROM ({first})").fetchone()[0]
+    for c, r in rows.items():
+        below, above = con.execute(
+            f"SELECT count(*) FILTER (WHERE {c} < {r['train_q01']!r}), count(*) FILTER (WHERE {c} > {r['train_q99']!r}) FROM ({first})"
+        ).fetchone()
+        assert r["requests"] == n
+        assert abs(r["below_share"] - below / n) < 1e-12 and abs(r["above_share"] - above / n) < 1e-12
+        assert r["train_q01"] <= r["train_q50"] <= r["train_q99"]
