@@ -142,6 +142,28 @@ def model_load(spark: SparkSession, folder: str) -> DataFrame:
     return model_store.pivot_weight_rows(read_table(spark, folder, "saved_models"))
 
 
+def model_save(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Save every stored model as a bundle (weights, feature order, dictionary) under ``out``.
+
+    Returns, per model, what the written bundles hold when read back: the path, class and
+    feature counts, the number of weights and of dictionary entries.
+    """
+    models = model_store.load_stored_models(
+        read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps")
+    )
+    out = out or new_job_folder(spark, "model-bundles")
+    rows = []
+    for m in models:
+        path = os.path.join(out, str(m.model_id))
+        model_store.save_model(spark, m, path, overwrite=False)
+        back = model_store.load_model(spark, path)
+        rows.append((back.model_id, path, back.num_classes, back.num_features, len(back.weights),
+                     len(back.dictionary) if back.dictionary else 0))
+    return spark.createDataFrame(
+        rows, "model_id bigint, path string, num_classes int, num_features int, weights int, labels int"
+    )
+
+
 def model_save_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save every stored model as a bundle, load it back and compare predictions on test samples.
 

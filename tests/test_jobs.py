@@ -58,3 +58,14 @@ def test_request_drift_counts_against_bounds(spark, small):
         assert r["requests"] == n
         assert abs(r["below_share"] - below / n) < 1e-12 and abs(r["above_share"] - above / n) < 1e-12
         assert r["train_q01"] <= r["train_q50"] <= r["train_q99"]
+
+
+def test_model_save_reports_written_bundles(spark, small, tmp_path):
+    from cellarml.plans import scoring
+
+    rows = scoring.model_save(spark, small, out=str(tmp_path / "bundles")).collect()
+    stored = spark.read.parquet(os.path.join(small, "saved_models.parquet")).collect()
+    assert {r["model_id"] for r in rows} == {r["model_id"] for r in stored}
+    for r in rows:
+        assert r["weights"] == r["num_classes"] * r["num_features"] and r["labels"] > 0
+        assert os.path.isdir(r["path"])
