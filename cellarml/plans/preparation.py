@@ -43,7 +43,7 @@ def labeled_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, LabelDict
     rows = labelled_samples(spark, folder)
     dictionary = LabelDictionary.fit(rows, TARGET)
     out = rows.select(
-        "sample_id", "dataset", "producer_id", TARGET, *MEASUREMENTS,
+        "sample_id", TARGET, *MEASUREMENTS,
         dictionary.label_of(TARGET).alias("label"), feature_array(MEASUREMENTS).alias("features"),
     )
     return out, dictionary
@@ -139,9 +139,10 @@ def label_index_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_index_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Validation and test samples indexed by the dictionary of training samples, never refitted."""
-    rows = smp.distinct_samples(samples(spark, folder))
-    dictionary = LabelDictionary.fit(rows.where(F.col("dataset") == "training"), TARGET)
-    held = rows.where(F.col("dataset").isin("validation", "test"))
+    # Copies of a sample are identical, so each dataset can be filtered before de-duplication.
+    raw = samples(spark, folder)
+    dictionary = LabelDictionary.fit(smp.distinct_samples(raw.where(F.col("dataset") == "training")), TARGET)
+    held = smp.distinct_samples(raw.where(F.col("dataset").isin("validation", "test")))
     return held.select(
         "sample_id", "dataset", grade_text(TARGET).alias("value"), dictionary.label_of(TARGET).alias("label")
     )
@@ -149,9 +150,9 @@ def label_index_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How grade ranks differ between a training dictionary and one refitted on test samples."""
-    rows = smp.distinct_samples(samples(spark, folder))
-    before = label_frame(rows.where(F.col("dataset") == "training"), TARGET)
-    after = label_frame(rows.where(F.col("dataset") == "test"), TARGET)
+    raw = samples(spark, folder)
+    before = label_frame(smp.distinct_samples(raw.where(F.col("dataset") == "training")), TARGET)
+    after = label_frame(smp.distinct_samples(raw.where(F.col("dataset") == "test")), TARGET)
     return rank_shift(before, after)
 
 

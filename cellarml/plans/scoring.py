@@ -114,8 +114,10 @@ def training_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     models = model_store.load_stored_models(
         read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps")
     )
-    rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None).where(
-        F.col("dataset") == "training"
+    # Copies of a sample are identical, so filtering before de-duplication is exact and
+    # shuffles only the rows of that dataset.
+    rows = smp.usable_samples(
+        read_table(spark, folder, "wine_samples").where(F.col("dataset") == "training"), target=None
     )
     if not models:
         return spark.createDataFrame([], "model_id bigint, rows bigint, correct bigint, accuracy double")
@@ -180,8 +182,10 @@ def model_save_roundtrip(spark: SparkSession, folder: str, out: str | None = Non
         path = os.path.join(out, str(m.model_id))
         model_store.save_model(spark, m, path, overwrite=False)
         reloaded.append(model_store.load_model(spark, path))
-    rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None).where(
-        F.col("dataset") == "test"
+    # Copies of a sample are identical, so filtering before de-duplication is exact and
+    # shuffles only the rows of that dataset.
+    rows = smp.usable_samples(
+        read_table(spark, folder, "wine_samples").where(F.col("dataset") == "test"), target=None
     )
     if not models:
         return spark.createDataFrame([], "model_id bigint, rows bigint, same bigint")
