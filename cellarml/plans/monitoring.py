@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarml.functions.columns import all_present
-from cellarml.layout import MEASUREMENTS
+from cellarml.functions.columns import all_present, grade_text
+from cellarml.layout import MEASUREMENTS, TARGET
 from cellarml.operators import samples as smp
+from cellarml.operators import scoring
+from cellarml.plans.scoring import DEFAULT_MODEL, stored_model
 from cellarml.sources.tables import read_table
 
 DRIFT_ACCURACY = 100000
@@ -56,3 +58,50 @@ def request_drift(spark: SparkSession, folder: str) -> DataFrame:
         "feature string, train_q01 double, train_q50 double, train_q99 double, request_q50 double, "
         "requests bigint, below_share double, above_share double",
     )
+
+
+def producer_calibration(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per producer and measured grade: how far the saved model's predicted grade sits from it.
+
+    Rows are distinct usable samples with a grade whose prediction decodes to a grade.
+    ``mean_error`` is the mean of predicted minus measured grade and ``exact_share`` the share
+    predicted exactly.  The grouping is a partial aggregate, so a producer holding a large
+    share of the samples is pre-counted in every partition before the shuffle.
+    """
+    model = stored_model(spark, folder, model_id)
+    rows = smp.usable_samples(read_table(spark, folder, "wine_samples"))
+    scored = scoring.score(rows.select("producer_id", TARGET, *MEASUREMENTS), model, MEASUREMENTS)
+    decoded = scored.select(
+        "producer_id", TARGET, model.dictionary.decode("prediction").cast("double").alias("predicted")
+    ).where(F.col("predicted").isNotNull())
+    out = decoded.groupBy("producer_id", grade_text(TARGET).alias("grade")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg(F.col("predicted") - F.col(TARGET)).alias("mean_error"),
+        F.avg((F.col("predicted") == F.col(TARGET)).cast("double")).alias("exact_share"),
+    )
+    return out
+
+
+_PRESENT = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASUREMENTS)
+_X = "[" + ", ".join(MEASUREMENTS) + "]"
+
+PRODUCER_CALIBRATION_SQL = f"""
+WITH u AS (
+  SELECT * FROM (SELECT DISTINCT ON (sample_id) * FROM wine_samples) WHERE {_PRESENT} AND quality IS NOT NULL
+),
+m AS (SELECT * FROM saved_models WHERE model_id = {DEFAULT_MODEL}),
+maps AS (SELECT DISTINCT label, value FROM label_maps WHERE model_id = {DEFAULT_MODEL}),
+s AS (
+  SELECT u.producer_id, u.quality,
+    [CASE WHEN k = 0 THEN 0.0 ELSE list_reduce([m.weights[11 * (k - 1) + j + 1] * {_X}[j + 1]
+      for j in range(11)], lambda a, b: a + b) END for k in range(m.num_classes)] AS margins
+  FROM u, m
+),
+p AS (
+  SELECT producer_id, quality, maps.value::DOUBLE AS predicted
+  FROM s JOIN maps ON maps.label = (list_position(margins, list_max(margins)) - 1)::DOUBLE
+)
+SELECT producer_id, quality::VARCHAR AS grade, count(*)::BIGINT AS rows, avg(predicted - quality) AS mean_error,
+       avg(CASE WHEN predicted = quality THEN 1.0 ELSE 0.0 END) AS exact_share
+FROM p GROUP BY 1, 2
+"""
