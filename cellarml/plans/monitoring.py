@@ -105,3 +105,58 @@ SELECT producer_id, quality::VARCHAR AS grade, count(*)::BIGINT AS rows, avg(pre
        avg(CASE WHEN predicted = quality THEN 1.0 ELSE 0.0 END) AS exact_share
 FROM p GROUP BY 1, 2
 """
+
+
+CALIBRATION_BINS = 10
+
+
+def probability_calibration(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Whether the saved model's confidence can be trusted: labelled usable samples binned by the
+    probability of the predicted class, with the mean confidence and the observed accuracy of
+    each bin.
+
+    The top probability is ``1 / sum_j exp(m_j - m_max)``, computed from the margin array once per
+    row; bins are tenths of probability.
+    """
+    model = stored_model(spark, folder, model_id)
+    rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
+    with_m = rows.select(
+        model.dictionary.label_of(TARGET).alias("label"), scoring.margins(model, MEASUREMENTS).alias("m")
+    ).where(F.col("label").isNotNull())
+    top = with_m.select(
+        "label", "m", F.array_max("m").alias("top")
+    ).select(
+        "label",
+        (F.array_position("m", F.col("top")) - 1).cast("double").alias("prediction"),
+        (F.lit(1.0) / F.aggregate("m", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("top")))).alias("p"),
+    )
+    binned = top.select(
+        F.least(F.floor(F.col("p") * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int").alias("bin"),
+        "p", (F.col("prediction") == F.col("label")).cast("double").alias("hit"),
+    )
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg("p").alias("mean_confidence"),
+        F.avg("hit").alias("accuracy"),
+    )
+
+
+PROBABILITY_CALIBRATION_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT DISTINCT ON (sample_id) * FROM wine_samples) WHERE {_PRESENT}),
+m AS (SELECT * FROM saved_models WHERE model_id = {DEFAULT_MODEL}),
+maps AS (SELECT DISTINCT label, value FROM label_maps WHERE model_id = {DEFAULT_MODEL}),
+s AS (
+  SELECT (SELECT min(label) FROM maps WHERE maps.value = u.quality::VARCHAR) AS label,
+    [CASE WHEN k = 0 THEN 0.0 ELSE list_reduce([m.weights[11 * (k - 1) + j + 1] * {_X}[j + 1]
+      for j in range(11)], lambda a, b: a + b) END for k in range(m.num_classes)] AS margins
+  FROM u, m
+),
+p AS (
+  SELECT label, (list_position(margins, list_max(margins)) - 1)::DOUBLE AS prediction,
+         1.0 / list_sum([exp(x - list_max(margins)) for x in margins]) AS p
+  FROM s WHERE label IS NOT NULL
+)
+SELECT least(floor(p * {CALIBRATION_BINS}), {CALIBRATION_BINS - 1})::INTEGER AS bin, count(*)::BIGINT AS rows,
+       avg(p) AS mean_confidence, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM p GROUP BY 1
+"""
