@@ -54,9 +54,12 @@ def sample_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return smp.distinct_samples(samples(spark, folder))
 
 
-def unusable_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Samples that cannot be assembled or labelled, with the reason counted."""
-    return smp.unusable_samples(samples(spark, folder))
+def unusable_samples(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Samples that cannot be assembled or labelled, with the reason counted, written to a
+    Parquet quarantine table (``out``, default a new folder under the shared root) and read back."""
+    path = out or new_job_folder(spark, "unusable-samples")
+    smp.unusable_samples(samples(spark, folder)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def measurement_validity(spark: SparkSession, folder: str) -> DataFrame:
