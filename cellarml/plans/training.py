@@ -222,10 +222,22 @@ def _rank(results, metric: str):
                                           r[0]["candidate_id"]))
 
 
+# Largest tuning grid brought to the driver.
+MAX_GRID = 10000
+
+
+def read_grid(spark: SparkSession, folder: str) -> list[dict]:
+    """The candidate settings of the stored tuning grid, in candidate order (bounded)."""
+    rows = read_table(spark, folder, "tuning_grid").orderBy("candidate_id").limit(MAX_GRID + 1).collect()
+    if len(rows) > MAX_GRID:
+        raise ValueError(f"tuning grid larger than {MAX_GRID} candidates")
+    return [r.asDict() for r in rows]
+
+
 def tune_grid(spark: SparkSession, folder: str, metric: str = "f1", parallelism: int = 2) -> DataFrame:
     """Rank the tuning grid's logistic settings by validation weighted F1 on a fixed inner split."""
     parts, dictionary = split_rows(spark, folder, (0.7, 0.3))
-    grid = [r.asDict() for r in read_table(spark, folder, "tuning_grid").orderBy("candidate_id").collect()]
+    grid = read_grid(spark, folder)
     try:
         train = assign_split(_train(parts).drop("bucket", "split"), "sample_id", (0.8, 0.2), seed=7,
                              names=("fit", "check"))

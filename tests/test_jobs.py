@@ -69,3 +69,14 @@ def test_model_save_reports_written_bundles(spark, small, tmp_path):
     for r in rows:
         assert r["weights"] == r["num_classes"] * r["num_features"] and r["labels"] > 0
         assert os.path.isdir(r["path"])
+
+
+def test_score_with_model_saved_by_training(spark, small, tmp_path):
+    out = str(tmp_path / "trained")
+    delivered.train_job(spark, small, out=out)
+    result = delivered.score_saved_model(spark, small, os.path.join(out, "model"))
+    per_file = result["metrics"].collect()
+    cells = result["confusion"].collect()
+    assert per_file and all(0.0 <= r["accuracy"] <= 1.0 for r in per_file)
+    for r in per_file:
+        assert sum(c["n"] for c in cells if c["file_name"] == r["file_name"]) == r["rows"]
