@@ -190,3 +190,56 @@ def test_approximate_sketches(spark, small):
         for p, name in [(0.01, "q01"), (0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.99, "q99")]:
             v = qs[c][name]
             assert (col < v).sum() <= (p + 0.001) * n and (col <= v).sum() >= (p - 0.001) * n
+
+
+def _enet_objective(X, y, K, B, b, lam, alpha, s):
+    M = X @ B.T + b
+    mx = M.max(axis=1, keepdims=True)
+    ce = ((mx[:, 0] + np.log(np.exp(M - mx).sum(axis=1))) - M[np.arange(len(y)), y]).mean()
+    G = B * s
+    return ce + lam * (alpha * np.abs(G).sum() + (1 - alpha) / 2 * (G**2).sum())
+
+
+def test_elastic_net_reaches_minimum(spark, small):
+    parts, dictionary = training.split_rows(spark, small)
+    try:
+        rows = parts.where("split = 'train'").select("label", "features").collect()
+    finally:
+        parts.unpersist()
+    X = np.array([r["features"] for r in rows])
+    y = np.array([int(r["label"]) for r in rows])
+    K, lam, alpha = len(dictionary), 0.01, 0.8
+    s = X.std(axis=0, ddof=1)
+    Z = X / s
+    # Independent accelerated proximal gradient on standardised weights; intercepts unpenalised.
+    G = np.zeros((K, X.shape[1]))
+    b = np.zeros(K)
+    Gy, by, t = G.copy(), b.copy(), 1.0
+    Y = np.zeros((len(y), K))
+    Y[np.arange(len(y)), y] = 1
+    step = 1.0 / (0.5 * np.linalg.norm(Z, 2) ** 2 / len(y) + 1.0 + lam)
+    for _ in range(20000):
+        M = Z @ Gy.T + by
+        M -= M.max(axis=1, keepdims=True)
+        P = np.exp(M)
+        P /= P.sum(axis=1, keepdims=True)
+        gG = (P - Y).T @ Z / len(y) + lam * (1 - alpha) * Gy
+        gb = (P - Y).mean(axis=0)
+        Gn = Gy - step * gG
+        Gn = np.sign(Gn) * np.maximum(np.abs(Gn) - step * lam * alpha, 0.0)
+        bn = by - step * gb
+        tn = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        Gy, by = Gn + (t - 1) / tn * (Gn - G), bn + (t - 1) / tn * (bn - b)
+        G, b, t = Gn, bn, tn
+    best = _enet_objective(X, y, K, G / s, b, lam, alpha, s)
+    got = training.logreg_elastic_net(spark, small).collect()
+    B = np.zeros((K, X.shape[1]))
+    bs = np.zeros(K)
+    for r in got:
+        if r["term"] == "intercept":
+            bs[r["class"]] = r["value"]
+        else:
+            B[r["class"], MEASUREMENTS.index(r["term"])] = r["value"]
+    ours = _enet_objective(X, y, K, B, bs, lam, alpha, s)
+    assert ours <= best * (1 + 1e-4)
+    assert best <= ours * (1 + 1e-3)
