@@ -243,3 +243,11 @@ def test_elastic_net_reaches_minimum(spark, small):
     ours = _enet_objective(X, y, K, B, bs, lam, alpha, s)
     assert ours <= best * (1 + 1e-4)
     assert best <= ours * (1 + 1e-3)
+
+
+def test_networks_not_below_majority(spark, small):
+    share = majority_share(spark, small, (0.7, 0.3))
+    for fn in (training.mlp_classifier, training.mlp_classifier_scaled):
+        r = fn(spark, small).first()
+        assert r["accuracy"] >= share - 0.01
+        assert 0.0 <= r["weighted_f1"] <= 1.0
