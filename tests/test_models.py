@@ -251,3 +251,12 @@ def test_networks_not_below_majority(spark, small):
         r = fn(spark, small).first()
         assert r["accuracy"] >= share - 0.01
         assert 0.0 <= r["weighted_f1"] <= 1.0
+
+
+def test_model_comparison_law(spark, small):
+    share = majority_share(spark, small, (0.7, 0.3))
+    rows = training.model_comparison(spark, small).collect()
+    assert {r["model"] for r in rows} == set(training.COMPARED_FAMILIES)
+    assert len({r["rows"] for r in rows}) == 1
+    for r in rows:
+        assert r["accuracy"] >= share - 0.01, r["model"]
