@@ -184,8 +184,8 @@ def evaluate_candidates(
 ) -> list[tuple[dict, float, LinearModel]]:
     """Fit one logistic model per grid entry and measure every model on ``check_rows``.
 
-    ``metric`` is ``f1`` (weighted F1, higher is better) or ``rmse`` (between class indices,
-    lower is better).  Up to ``parallelism`` fits run at once, each an ordinary distributed
+    Returns ``(params, weighted_f1, rmse, model)`` per candidate; ``metric`` (``f1`` or ``rmse``)
+    only selects the winner later, see :func:`_rank`.  Up to ``parallelism`` fits run at once, each an ordinary distributed
     job.  All fitted models are then compiled into one projection over the checking rows and
     measured in a single pass: one confusion aggregate keyed by candidate.
     """
@@ -210,16 +210,22 @@ def evaluate_candidates(
     out = []
     for i, (params, m) in enumerate(zip(grid, fitted)):
         r = per_candidate.get(i)
-        score = None if r is None else (r["weighted_f1"] if metric == "f1" else r["rmse"])
-        out.append((params, score, m))
+        out.append((params, None if r is None else r["weighted_f1"], None if r is None else r["rmse"], m))
     return out
 
 
 def _rank(results, metric: str):
-    """Order candidates best first; ties go to the lower candidate id."""
-    sign = -1.0 if metric == "f1" else 1.0
-    return sorted(results, key=lambda r: (sign * (r[1] if r[1] is not None else float("-inf") * sign),
-                                          r[0]["candidate_id"]))
+    """Order ``(params, f1, rmse, model)`` best first by ``metric``: higher F1 or lower RMSE.
+
+    Ties go to the lower candidate id; a candidate without a score comes last.
+    """
+    def key(r):
+        value = r[1] if metric == "f1" else r[2]
+        if value is None:
+            return (1, 0.0, r[0]["candidate_id"])
+        return (0, -value if metric == "f1" else value, r[0]["candidate_id"])
+
+    return sorted(results, key=key)
 
 
 # Largest tuning grid brought to the driver.
@@ -235,7 +241,11 @@ def read_grid(spark: SparkSession, folder: str) -> list[dict]:
 
 
 def tune_grid(spark: SparkSession, folder: str, metric: str = "f1", parallelism: int = 2) -> DataFrame:
-    """Rank the tuning grid's logistic settings by validation weighted F1 on a fixed inner split."""
+    """Rank the tuning grid's logistic settings on a fixed inner split of the 70% train part.
+
+    Ranking is by validation weighted F1 by default, or by RMSE between class indices with
+    ``metric="rmse"``; ``validation_f1`` always reports the weighted F1.
+    """
     parts, dictionary = split_rows(spark, folder, (0.7, 0.3))
     grid = read_grid(spark, folder)
     try:
@@ -250,7 +260,7 @@ def tune_grid(spark: SparkSession, folder: str, metric: str = "f1", parallelism:
     out = [
         (p["candidate_id"], p["reg_param"], p["max_iter"], p["fit_intercept"], p["elastic_net_param"],
          score, i + 1, i == 0)
-        for i, (p, score, _) in enumerate(ranked)
+        for i, (p, score, _, _) in enumerate(ranked)
     ]
     return spark.createDataFrame(
         out,

@@ -260,3 +260,14 @@ def test_model_comparison_law(spark, small):
     assert len({r["rows"] for r in rows}) == 1
     for r in rows:
         assert r["accuracy"] >= share - 0.01, r["model"]
+
+
+def test_rank_follows_metric_direction():
+    results = [
+        ({"candidate_id": 1}, 0.5, 1.2, None),
+        ({"candidate_id": 2}, 0.7, 1.5, None),
+        ({"candidate_id": 3}, 0.7, 0.9, None),
+        ({"candidate_id": 4}, None, None, None),
+    ]
+    assert [r[0]["candidate_id"] for r in training._rank(results, "f1")] == [2, 3, 1, 4]
+    assert [r[0]["candidate_id"] for r in training._rank(results, "rmse")] == [3, 1, 2, 4]
