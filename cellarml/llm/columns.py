@@ -1,4 +1,4 @@
-"""Adding a column that is computed from a text column in Python, a batch of texts at a time."""
+"""Adding a column that is computed from another in Python, a batch of values at a time."""
 
 from __future__ import annotations
 
@@ -14,23 +14,29 @@ from pyspark.sql.types import StructType
 from cellarml.llm.words import chunks
 
 
-def from_texts(text: Column, fields: str, prepare: Callable[[], Callable[[Sequence[str | None]], list[Any]]]) -> Column:
-    """A struct column with ``fields`` (such as ``"a long, b string"``) computed from the column ``text``.
+def from_values(column: Column, fields: str, prepare: Callable[[], Callable[[Sequence[Any]], list[Any]]]) -> Column:
+    """A struct column with ``fields`` (such as ``"a long, b string"``) computed from ``column``.
 
-    ``prepare`` runs once in each task and returns the function from a list of texts to a list of
-    tuples or dictionaries.  It gets whole texts, in lists of bounded total size.  Only ``text`` is sent to Python.
+    ``prepare`` runs once in each task and returns the function from a list of values to a list of
+    tuples or dictionaries.  Only ``column`` is sent to Python.
     """
     made = StructType.fromDDL(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute, arrow = prepare(), to_arrow_type(made)
         for batch in batches:
-            texts = batch.to_pylist()
-            values: list[Any] = []
-            for begin, end in chunks(texts):
-                values += compute(texts[begin:end])
-            yield pa.array(values, arrow)
+            yield pa.array(compute(batch.to_pylist()), arrow)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     # Not deterministic for the planner only: a filter on the result then doesn't compute it twice.
-    return F.arrow_udf(run, made).asNondeterministic()(text.cast("string"))
+    return F.arrow_udf(run, made).asNondeterministic()(column)
+
+
+def from_texts(text: Column, fields: str, prepare: Callable[[], Callable[[Sequence[str | None]], list[Any]]]) -> Column:
+    """The same for a text column; the function gets whole texts in lists of bounded total size."""
+
+    def in_chunks() -> Callable[[Sequence[str | None]], list[Any]]:
+        compute = prepare()
+        return lambda texts: [value for begin, end in chunks(texts) for value in compute(texts[begin:end])]
+
+    return from_values(text.cast("string"), fields, in_chunks)

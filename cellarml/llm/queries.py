@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.llm.decontamination import mark_benchmark_passages
+from cellarml.llm.html_extraction import extract_main_text
+from cellarml.llm.language_id import fit_pieces, identify_language
+from cellarml.llm.license_scan import scan_licenses
+from cellarml.llm.quality_model import fit_compression_model, score_quality
 from cellarml.llm.quality_rules import judge
+from cellarml.llm.samples import sampled
 from cellarml.sources.tables import read_table
 
+#: Documents of each language that the piece model is fitted on.
+LANGUAGE_ROWS = 300
+#: Labelled documents that the quality model is fitted on, and the score from which a document counts as good.
+QUALITY_ROWS, GOOD_SCORE = 8000, 0.3
+
 
 def _part(key: str, parts: int) -> Column:
     """Repeatable part of a row, 0 to ``parts - 1``, from the CRC-32 of its key as text."""
@@ -31,3 +41,35 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", hits.n_words.alias("n_words"), n_hit.alias("n_hit"), F.size(hits["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by its text; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _part("doc_id", 4) == 2
+    model = fit_pieces(sampled(docs, docs.where(~held_out), "doc_id", "lang", LANGUAGE_ROWS, each=True))
+    found = F.col("language")
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), found.lang.alias("lang_pred"), found.score.alias("score")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its text; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _part("doc_id", 5) == 0
+    model = fit_compression_model(sampled(docs, read_table(spark, folder, "labels").where(~held_out), "doc_id", "quality", QUALITY_ROWS))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice found in the documents, with its place and how much of it is there."""
+    found = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.explode("license_matches").alias("match")).select("doc_id", "match.*")

@@ -75,22 +75,29 @@ class Words:
     """The words of several texts.
 
     ``hashes``, ``start`` and ``end`` have one entry per word (byte positions in ``data``, the folded
-    texts); words ``first[i]`` to ``first[i + 1]`` belong to text ``i``.  A null text has no words.
+    texts); words ``first[i]`` to ``first[i + 1]`` belong to text ``i``, which begins at byte ``offset[i]``.
+    A null text has no words.
+    With ``longest``, longer words are taken as several words of so many bytes.
     """
 
-    def __init__(self, texts: Sequence[str | None], table: np.ndarray) -> None:
+    def __init__(self, texts: Sequence[str | None], table: np.ndarray, longest: int | None = None) -> None:
         raw = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
         self.data = table[np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)]
         inside = np.zeros(len(self.data) + 1, np.int8)
         inside[1:] = self.data != 0
         edges = np.flatnonzero(np.diff(inside))
         self.start, self.end = edges[::2], edges[1::2]
+        if longest is not None and len(edges) and (parts := -(-(self.end - self.start) // longest)).max() > 1:
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            self.start = np.repeat(self.start, parts) + part * longest
+            self.end = np.minimum(np.repeat(self.end, parts), self.start + longest)
         power, inverse = _powers_up_to(len(self.data))
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=sums[1:])
         self.hashes = mix((sums[self.end] - sums[self.start]) * inverse[self.start])
         bounds = np.zeros(len(raw) + 1, np.int64)
         np.cumsum([len(r) + 1 for r in raw], out=bounds[1:])
+        self.offset = bounds[:-1]
         self.first = np.searchsorted(self.start, bounds)
 
     def left(self) -> np.ndarray:
