@@ -9,6 +9,7 @@ from cellarml.llm.decontamination import mark_benchmark_passages
 from cellarml.llm.html_extraction import extract_main_text
 from cellarml.llm.language_id import fit_pieces, identify_language
 from cellarml.llm.license_scan import scan_licenses
+from cellarml.llm.line_dedup import remove_repeated_lines
 from cellarml.llm.quality_model import fit_compression_model, score_quality
 from cellarml.llm.quality_rules import judge
 from cellarml.llm.samples import sampled
@@ -73,3 +74,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice found in the documents, with its place and how much of it is there."""
     found = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.explode("license_matches").alias("match")).select("doc_id", "match.*")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that earlier documents have."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -9,6 +9,7 @@ the folded word, never on its position.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -16,7 +17,7 @@ import numpy as np
 CHUNK_BYTES = 2_000_000
 
 _STEP = 0x9E3779B97F4A7C15
-_GRAM_STEP = np.uint64(0xD6E8FEB86659FD93)
+_RUN_STEP = 0xD6E8FEB86659FD93
 
 
 def letters_and_digits() -> np.ndarray:
@@ -52,22 +53,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
 _BYTE_VALUES[0] = 0
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's base and of its inverse modulo 2**64; those for a usual chunk are kept."""
-    global _powers
-    if len(_powers[0]) >= n:
-        return _powers
+def _powers_up_to(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64; those for a usual chunk are kept."""
+    if base in _powers and len(_powers[base][0]) >= n:
+        return _powers[base]
     size = max(n, CHUNK_BYTES + 1)
     made = []
-    for base in (_STEP, pow(_STEP, -1, 2**64)):
-        steps = np.full(size, base, np.uint64)
+    for factor in (base, pow(base, -1, 2**64)):
+        steps = np.full(size, factor, np.uint64)
         steps[0] = 1
         made.append(np.cumprod(steps))
     if size == CHUNK_BYTES + 1:
-        _powers = (made[0], made[1])
+        _powers[base] = made[0], made[1]
     return made[0], made[1]
 
 
@@ -91,7 +91,7 @@ class Words:
             part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
             self.start = np.repeat(self.start, parts) + part * longest
             self.end = np.minimum(np.repeat(self.end, parts), self.start + longest)
-        power, inverse = _powers_up_to(len(self.data))
+        power, inverse = _powers_up_to(len(self.data), _STEP)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=sums[1:])
         self.hashes = mix((sums[self.end] - sums[self.start]) * inverse[self.start])
@@ -111,10 +111,22 @@ class Words:
 
     def run_hashes(self, at: np.ndarray, n: int) -> np.ndarray:
         """Hashes of the runs of ``n`` words that start at the words ``at``."""
-        total = np.zeros(len(at), np.uint64)
-        for i in range(n):
-            total = total * _GRAM_STEP + self.hashes[at + i]
-        return mix(total + np.uint64(n))
+        return mix(self.sums(at, at + n) + np.uint64(n))
+
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        totals = np.zeros(len(self.hashes) + 1, np.uint64)
+        np.cumsum(self.hashes * _powers_up_to(len(self.hashes), _RUN_STEP)[0][: len(self.hashes)], out=totals[1:])
+        return totals
+
+    def sums(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Values of the runs ``begin`` to ``end`` (excluded) that add up: see ``after``."""
+        return (self._totals[end] - self._totals[begin]) * _powers_up_to(len(self.hashes) + 1, _RUN_STEP)[1][begin]
+
+
+def after(sums: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What runs with ``sums`` add to the sum of a text if they follow ``words`` words there."""
+    return sums * _powers_up_to(int(words.max(initial=0)) + 1, _RUN_STEP)[0][words]
 
 
 def chunks(texts: Sequence[str | None], limit: int = CHUNK_BYTES // 2) -> Iterator[tuple[int, int]]:
