@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarml.llm.decontamination import mark_benchmark_passages
 from cellarml.llm.html_extraction import extract_main_text
+from cellarml.llm.jaccard_join import link_near_duplicates
 from cellarml.llm.language_id import fit_pieces, identify_language
 from cellarml.llm.license_scan import scan_licenses
 from cellarml.llm.line_dedup import remove_repeated_lines
@@ -79,3 +80,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that earlier documents have."""
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates and number of linked documents for every document."""
+    return link_near_duplicates(read_table(spark, folder, "documents"))
