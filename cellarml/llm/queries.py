@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.llm.decontamination import mark_benchmark_passages
+from cellarml.llm.domain_mixing import fit_domains, mix_to_targets
 from cellarml.llm.html_extraction import extract_main_text
 from cellarml.llm.jaccard_join import link_near_duplicates
 from cellarml.llm.language_id import fit_pieces, identify_language
@@ -20,6 +21,9 @@ from cellarml.sources.tables import read_table
 LANGUAGE_ROWS = 300
 #: Labelled documents that the quality model is fitted on, and the score from which a document counts as good.
 QUALITY_ROWS, GOOD_SCORE = 8000, 0.3
+#: Labelled documents that the domain classifier is fitted on, and the wanted share of each domain.
+MIXING_ROWS = 8000
+MIXTURE = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.14, "toxic": 0.02}
 
 
 def _part(key: str, parts: int) -> Column:
@@ -85,3 +89,17 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates and number of linked documents for every document."""
     return link_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def domain_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents with their domain: ``toxic``, or else the language."""
+    known = docs.select("doc_id", "lang").join(labels.select("doc_id", "toxic"), "doc_id")
+    domain = F.when(F.col("toxic") == 1, F.lit("toxic")).otherwise(F.col("lang"))
+    return sampled(docs.select("doc_id", "text"), known.withColumn("domain", domain), "doc_id", "domain", MIXING_ROWS)
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that languages and toxic text get their shares."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_domains(domain_sample(docs, read_table(spark, folder, "labels")))
+    return mix_to_targets(docs.select("doc_id", "text"), model, MIXTURE).select("doc_id", "mixing.*")
