@@ -156,7 +156,7 @@ def mark_benchmark_passages(
             marked = docs.withColumn(result, found)
         else:
             both = F.udf(_joined, HITS)
-            marked = saved(marked).withColumn("_more", found).withColumn(result, both(result, "_more")).drop("_more")
+            marked = saved(marked).withColumn(result, both(F.col(result), found))
     if marked is None:
         marked = mark_benchmark_passages(docs, session.createDataFrame([(None, None)], f"{item} string, {item_text} string"), text, item, item_text, result)
     return marked

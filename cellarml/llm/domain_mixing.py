@@ -25,7 +25,7 @@ from cellarml.llm.tables import saved
 
 #: Words, and runs of other characters, as the classifier sees them.
 _PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
-FEATURES = 2**16
+FEATURES = 2**15
 #: Largest miss of a target, as a share of all tokens, and most steps taken to get there.
 MISS, STEPS = 1e-4, 60
 
@@ -71,13 +71,13 @@ def _featured(docs: DataFrame, text: str) -> DataFrame:
 
 def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain") -> DomainModel:
     """Fit the classifier on ``labelled``, a bounded sample; rows without a domain are left out."""
-    rows = saved(_featured(labelled.where(F.col(domain).isNotNull()).select(F.col(text), F.col(domain).cast("string").alias("_domain")), text).select("_features", "_domain"))
+    rows = saved(_featured(labelled.where(F.col(domain).isNotNull()).select(F.col(text).alias("_text"), F.col(domain).cast("string").alias("_domain")), "_text").select("_features", "_domain"))
     domains = [r[0] for r in rows.select("_domain").distinct().orderBy("_domain").collect()]
     if len(domains) < 2:
         return DomainModel(domains)
     indexed = StringIndexer(inputCol="_domain", outputCol="_label", stringOrderType="alphabetAsc").fit(rows).transform(rows)
     regression = LogisticRegression(
-        featuresCol="_features", labelCol="_label", probabilityCol="_chances", rawPredictionCol="", predictionCol="", regParam=0.001, maxIter=40, family="multinomial"
+        featuresCol="_features", labelCol="_label", probabilityCol="_chances", rawPredictionCol="", predictionCol="", regParam=0.001, maxIter=40, tol=1e-4, family="multinomial"
     )
     return DomainModel(domains, regression.fit(indexed))
 
@@ -115,10 +115,11 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, targets: Mapping[str, fl
     If no target domain is known or there is no text, every rate is 1.  Null texts count as empty.  Every
     row comes back once; a column already named ``result`` is replaced.
     """
-    members = saved(model.apply(docs.select(F.col(text)), text).select("_tokens", "_chances"))
+    rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[text].alias("_text"))  # packed, other columns may have any name
+    members = saved(model.apply(rows.select("_text"), "_text").select("_tokens", "_chances"))
     rates = fit_rates(members, model.domains, targets)
     names = F.array(*map(F.lit, model.domains)).cast("array<string>")
     mixing = F.struct(
         rates.column(F.col("_chances")).alias("rate"), F.col("_tokens").cast("long").alias("tokens"), F.map_from_arrays(names, F.col("_chances").cast("array<double>")).alias("domains")
     )
-    return model.apply(docs, text).withColumn(result, mixing).drop("_tokens", "_chances")
+    return model.apply(rows, "_text").select("_row.*", mixing.alias(result))

@@ -56,6 +56,10 @@ def count_text(text: str | None) -> tuple[int, ...]:
     )
 
 
+def _counted(text: Column) -> Column:
+    return from_texts(text, COUNTS, lambda: lambda texts: [count_text(t) for t in texts])
+
+
 def _base_failed(counts: Column) -> Column:
     """Texts under 50 words, or with more than half of their words in repeated runs."""
     return (counts.n_words < 50) | (100 * counts.n_repeat_words > 50 * counts.n_words)
@@ -72,21 +76,20 @@ def usual_ranges(docs: DataFrame, text: str, groups: tuple[str, str], min_docs:
     counts = F.col("_counts")
     values = {m: F.try_divide(counts[a], counts[b]).cast("double") for m, (a, b, _) in MEASURES.items()}
     measured = (
-        docs.select(outer, inner, from_texts(F.col(text), COUNTS, lambda: lambda texts: [count_text(t) for t in texts]).alias("_counts"))
+        docs.select(F.col(outer).alias("_outer"), F.col(inner).alias("_inner"), _counted(F.col(text)).alias("_counts"))
         .where(~_base_failed(counts))
-        .select(outer, inner, *(v.alias(m) for m, v in values.items()))
+        .select("_outer", "_inner", *(v.alias(m) for m, v in values.items()))
     )
-    sketches = saved(measured.groupBy(outer, inner).agg(F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)))
-    merged = sketches.groupBy(outer).agg(*(F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES))
+    sketches = saved(measured.groupBy("_outer", "_inner").agg(F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)))
+    merged = sketches.groupBy(F.col("_outer").alias("_key")).agg(*(F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES))
 
     def limits(m: str, least: float) -> Column:
         sketch = F.when(F.col("_n") >= min_docs, F.col(m)).otherwise(F.col(f"_{m}"))
         low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
         return (middle + F.greatest(width * (middle - low), F.lit(least))).alias(m)
 
-    key = merged.select(F.col(outer).alias("_outer"), *(f"_{m}" for m in MEASURES))
-    return sketches.join(key, F.col(outer).eqNullSafe(F.col("_outer"))).select(
-        F.col(outer).alias("_outer"), F.col(inner).alias("_inner"), F.struct(*(limits(m, least) for m, (_, _, least) in MEASURES.items())).alias("_limits")
+    return sketches.join(merged, F.col("_outer").eqNullSafe(F.col("_key"))).select(
+        "_outer", "_inner", F.struct(*(limits(m, least) for m, (_, _, least) in MEASURES.items())).alias("_limits")
     )
 
 
@@ -101,16 +104,13 @@ def judge(
     null language or source is a group of its own.  A column already named ``result`` is replaced.
     """
     ranges = checked_broadcast(saved(usual_ranges(docs, text, groups, min_docs, width)))
-    outer, inner = groups
-    counts, limits = F.col(result), F.col("_limits")
+    counts, limits = F.col("_counts"), F.col("_limits")
+    outer, inner = (F.col("_row")[g] for g in groups)
     failed = F.array_compact(F.array(*(
         F.when(F.try_divide(counts[a], counts[b]) > limits[m], F.lit(m)) for m, (a, b, _) in MEASURES.items()
     )))
     base = _base_failed(counts)
-    return (
-        docs.withColumn(result, from_texts(F.col(text), COUNTS, lambda: lambda texts: [count_text(t) for t in texts]))
-        .join(ranges, F.col(outer).eqNullSafe(F.col("_outer")) & F.col(inner).eqNullSafe(F.col("_inner")), "left")
-        .withColumn(result, counts.withField("base_failed", base).withField("failed", failed))
-        .withColumn(result, counts.withField("kept", ~counts.base_failed & (F.size(counts.failed) == 0)))
-        .drop("_outer", "_inner", "_limits")
-    )
+    verdict = counts.withField("base_failed", base).withField("failed", failed).withField("kept", ~base & (F.size(failed) == 0))
+    # Packed into one column, the rows may have columns of any name.
+    rows = docs.drop(result).select(F.struct("*").alias("_row"), _counted(docs[text]).alias("_counts"))
+    return rows.join(ranges, outer.eqNullSafe(F.col("_outer")) & inner.eqNullSafe(F.col("_inner")), "left").select("_row.*", verdict.alias(result))
