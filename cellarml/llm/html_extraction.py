@@ -10,6 +10,7 @@ article.  Siblings that have a fair part of its points, or are prose themselves,
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
 
@@ -57,6 +58,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.dropped, self.link, self.article = ["#page"], [0], [False], [False], [False]
         self.open = [0]
+        self.times: Counter[str] = Counter()  # open elements by tag
         self.breaks = 0
         self.pieces: list[tuple[int, int, str]] = []  # element, breaks before it, text
 
@@ -78,6 +80,7 @@ class _Page(HTMLParser):
         self.dropped.append(self.dropped[above] or furniture)
         self.article.append(inside or tag in ARTICLE and not furniture)
         self.open.append(len(self.tag) - 1)
+        self.times[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -87,7 +90,7 @@ class _Page(HTMLParser):
             for depth in range(len(self.open) - 1, 0, -1):
                 name = self.tag[self.open[depth]]
                 if name == tag:
-                    del self.open[depth:]
+                    self._leave(depth)
                     return
                 if name not in INLINE:
                     return
@@ -100,11 +103,17 @@ class _Page(HTMLParser):
         if not self.dropped[at]:
             self.pieces.append((at, self.breaks, data))
 
+    def _leave(self, depth: int) -> None:
+        self.times.subtract(self.tag[i] for i in self.open[depth:])
+        del self.open[depth:]
+
     def _close(self, tags: set[str], barriers: set[str]) -> None:
+        if not any(self.times[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tag[self.open[depth]]
             if name in tags:
-                del self.open[depth:]
+                self._leave(depth)
                 return
             if name in barriers:
                 return

@@ -150,8 +150,10 @@ def fit_pieces(labelled: DataFrame, vocabulary: str | None = None, text: str = "
         if not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i)) and len(raw) <= PIECE_BYTES and "▁" not in piece[1:]:
             usable[i] = raw
     languages = sorted(counts)
-    table = np.array([counts[language] for language in languages]).reshape(len(languages), -1).T
-    return PieceModel(languages, list(usable.values()), table[list(usable)] if languages else np.zeros((len(usable), 0)))
+    table = np.zeros((tokenizer.vocab_size(), len(languages)))
+    for column, language in zip(table.T, languages, strict=True):
+        column[:] = counts[language]
+    return PieceModel(languages, list(usable.values()), table[list(usable)])
 
 
 def identify_language(docs: DataFrame, model: PieceModel, text: str = "text", result: str = "language") -> DataFrame:

@@ -79,8 +79,12 @@ def align(notice: np.ndarray, text: np.ndarray, begin: int, band: int) -> tuple[
     """Most words of ``notice`` found in order in ``text``, and the words of ``text`` they span.
 
     Word ``i`` of the notice may stand ``band`` words before or after word ``begin + i`` of the text.
-    Of alignments with as many matches, the one that starts last wins.
+    Of alignments with as many matches, the one that starts nearest to ``begin`` wins.
     """
+
+    def rank(state: tuple[int, int, int]) -> tuple[int, int, int]:
+        return state[0], -abs(state[1] - begin), -state[2]
+
     width = 2 * band + 1
     # Best (matches, first matched word, last matched word) that ends at or before each place of the band.
     row: list[tuple[int, int, int]] = [(0, 0, 0)] * (width + 1)
@@ -89,18 +93,14 @@ def align(notice: np.ndarray, text: np.ndarray, begin: int, band: int) -> tuple[
         left = (0, 0, 0)
         for k in range(width):
             at = begin + i + k - band
-            best = max(row[k + 1], left, key=_rank)  # leaves out this word of the notice, or of the text
+            best = max(row[k + 1], left, key=rank)  # leaves out this word of the notice, or of the text
             if 0 <= at < len(text) and int(text[at]) == word:
                 matches, first, _ = row[k]
-                best = max(best, (matches + 1, first if matches else at, at + 1), key=_rank)
+                best = max(best, (matches + 1, first if matches else at, at + 1), key=rank)
             new.append(best)
             left = best
         row = [*new, new[-1]]
-    return max(row, key=_rank)
-
-
-def _rank(state: tuple[int, int, int]) -> tuple[int, int, int]:
-    return state[0], state[1], -state[2]
+    return max(row, key=rank)
 
 
 def scan_licenses(
