@@ -86,24 +86,28 @@ def within_one_edit(pairs: Sequence[dict]) -> list[tuple[bool]]:
 
 
 def _near_copies(lines: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Lines (their hashes) that are one edit from an earlier line."""
+    """Lines (their hashes) that are one edit from an earlier line.
+
+    Most halves and variants occur once.  So keys alone are counted first, and the rows behind them are
+    looked up for the few that recur.
+    """
     halves = lines.select(F.explode("halves").alias("half"), "line")
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
-    suspects = halves.join(shared, "half", "left_semi").select("line").distinct().join(firsts.select("line", "first"), "line")
+    suspects = saved(halves.join(checked_broadcast(saved(shared)), "half", "left_semi").select("line").distinct())
+    placed = saved(firsts.select("line", "first").join(checked_broadcast(suspects), "line"))
     text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
     said = saved(
-        docs.join(checked_broadcast(saved(suspects)), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
+        docs.join(checked_broadcast(placed), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
         .select("line", "first", text.alias("said")).dropDuplicates(["line"])
     )
-    found = said.select("line", "first", F.inline(from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")))
-    # A line with a gap may meet any other with that gap; a whole line meets longer ones, and those meet only it.
+    neighbourhood = from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")
+    recurring = said.select(F.explode(neighbourhood.getField("key")).alias("key")).groupBy("key").count().where("count > 1").select("key")
+    met = saved(said.select("line", "first", F.inline(neighbourhood)).join(checked_broadcast(saved(recurring)), "key"))
+    # Lines with a gap meet others with that gap.  A whole line meets those that are longer by a word, and they meet only it.
     self = F.struct("first", "line")
-    groups = found.groupBy("key", (F.col("kind") == GAP).alias("gap")).agg(
-        F.min(F.when(F.col("kind") != WHOLE, self)).alias("others"), F.min(F.when(F.col("kind") == WHOLE, self)).alias("whole"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    met = found.withColumn("gap", F.col("kind") == GAP).join(groups.drop("n"), ["key", "gap"])
+    groups = met.groupBy("key").agg(F.min(F.when(F.col("kind") != WHOLE, self)).alias("others"), F.min(F.when(F.col("kind") == WHOLE, self)).alias("whole"))
     partner = F.when(F.col("kind") == SHORTENED, F.col("whole")).otherwise(F.col("others"))
-    pairs = met.select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
+    pairs = met.join(groups, "key").select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
     texts = pairs.join(said.select("line", F.col("said").alias("a")), "line").join(said.select(F.col("line").alias("earlier"), F.col("said").alias("b")), "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
     return checked.where("near").select("line").distinct()
@@ -124,17 +128,15 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     place = F.struct("_id", "_copy", "no")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     near = _near_copies(lines, firsts, named).withColumn("near", F.lit(True))
-    repeated = firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
+    repeated = saved(firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")))
     gone = (
-        lines.select("line", place.alias("place")).join(repeated, "line").where("near or place != first")
+        lines.select("line", place.alias("place")).join(checked_broadcast(repeated), "line").where("near or place != first")
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone"))
-        .select(F.col("_id").alias("_gone_id"), F.col("_copy").alias("_gone_copy"), "_gone")
-    )
-    kept = F.filter(F.split(F.col(text), "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))
-    return (
-        docs.withColumn("_copy", F.xxhash64(F.col(text).cast("string")))
-        .join(gone, F.col(key).eqNullSafe(F.col("_gone_id")) & (F.col("_copy") == F.col("_gone_copy")), "left")
-        .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-        .withColumn(result, F.coalesce(F.size("_gone"), F.lit(0)))
-        .drop("_copy", "_gone", "_gone_id", "_gone_copy")
     )
+    # Packed into one column, the rows may have columns of any name.
+    rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
+    kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))
+    left = F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n"))
+    return rows.join(gone, F.col("_key").eqNullSafe(F.col("_id")) & (F.xxhash64("_text") == F.col("_copy")), "left").select(
+        F.col("_row").withField(text, left).alias("_row"), F.coalesce(F.size("_gone"), F.lit(0)).alias("_count")
+    ).select("_row.*", F.col("_count").alias(result))
