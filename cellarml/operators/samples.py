@@ -34,7 +34,8 @@ def usable_samples(
     cond = all_present(measurements)
     if target is not None:
         cond = cond & F.col(target).isNotNull()
-    return distinct_samples(samples, key).where(cond)
+    # Copies are identical, so filtering first is exact and shuffles usable rows only.
+    return distinct_samples(samples.where(cond), key)
 
 
 def assemble(

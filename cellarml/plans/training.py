@@ -28,6 +28,8 @@ PIVOT_CLASSES = 10
 # nearly constant and there is no intercept), so a looser tolerance stops while single
 # weights are still visibly off; at most 500 iterations still apply.
 PIVOT_TOL = 1e-8
+# Measurements with at most so many values are categories: for classifiers, and for boosted grade trees.
+CLASS_CATEGORIES, GRADE_CATEGORIES = 11, 4
 
 
 def split_rows(spark: SparkSession, folder: str, weights=(0.9, 0.1), seed: int = 42):
@@ -96,10 +98,12 @@ def _family_scores(parts: DataFrame, dictionary: LabelDictionary, family: str) -
         m = models.fit_logistic(train, k, 0.01, 0.8, 500, True)
         return scoring.score(test.select("label", *MEASUREMENTS), m, MEASUREMENTS)
     if family == "decision_tree":
-        indexer, m = models.fit_decision_tree(train, k)
+        indexer = models.index_categories(parts, CLASS_CATEGORIES)
+        m = models.fit_decision_tree(train, k, indexer)
         return models.predict_with(m, test.select("label", "features"), indexer)
     if family == "random_forest":
-        indexer, m = models.fit_random_forest(train, k)
+        indexer = models.index_categories(parts, CLASS_CATEGORIES)
+        m = models.fit_random_forest(train, k, indexer)
         return models.predict_with(m, test.select("label", "features"), indexer)
     if family in ("mlp_classifier", "mlp_classifier_scaled"):
         if family == "mlp_classifier_scaled":
@@ -164,7 +168,8 @@ def gbt_regressor(spark: SparkSession, folder: str) -> DataFrame:
     try:
         counts = {r["split"]: r["n"] for r in parts.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         train = _train(parts).select(F.col(TARGET).cast("double").alias(TARGET), "features")
-        indexer, m = models.fit_gbt_regressor(train, TARGET)
+        indexer = models.index_categories(parts, GRADE_CATEGORIES)
+        m = models.fit_gbt_regressor(train, TARGET, indexer)
         scored = models.predict_with(m, _test(parts).select(TARGET, "features"), indexer)
         row = scored.agg(
             F.sqrt(F.avg((F.col("prediction") - F.col(TARGET)) ** 2)).alias("rmse"),
@@ -273,7 +278,8 @@ def tree_leaf_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each leaf of the 20-tree forest: its rule, predicted grade and holdout rows reaching it."""
     parts, dictionary = split_rows(spark, folder, (0.7, 0.3))
     try:
-        indexer, forest = models.fit_random_forest(_train(parts), len(dictionary))
+        indexer = models.index_categories(parts, CLASS_CATEGORIES)
+        forest = models.fit_random_forest(_train(parts), len(dictionary), indexer)
         forest.setLeafCol("leaves")
         back = {j: {float(i): float(v) for v, i in m.items()} for j, m in indexer.categoryMaps.items()}
         rules = trees.leaf_rules(spark, forest, new_job_folder(spark, "forest"), MEASUREMENTS, back)

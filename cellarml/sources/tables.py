@@ -17,6 +17,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where the files of a stored table lie, and the pattern of their names, for reading it as a stream.
+
+    A table is one Parquet file, or a folder of part files as Spark writes it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if system.getFileStatus(path).isDirectory():
+        return os.path.join(folder, f"{name}.parquet"), "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and durable job output.
 

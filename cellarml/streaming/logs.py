@@ -1,50 +1,41 @@
 """Running accuracy and weighted F1 of the models from the streamed prediction log.
 
-The log arrives in ``scored_at`` order and may repeat a row (same ``log_id`` and content).
-A streaming aggregate per (log_id, scored_at) under a watermark on ``scored_at`` emits each
-log row once (see :func:`cellarml.streaming.requests.first_copies` for the technique); every
-micro-batch then appends its confusion cells per model to a durable table, one partition per
-batch written with overwrite, so a replayed batch replaces its own cells.  The running
-figures are the metrics of the summed cells, equal to the batch figures over the whole log.
+The log arrives in ``scored_at`` order and may repeat a row (same ``log_id`` and content).  Every
+micro-batch counts the rows whose ``log_id`` no earlier one has written (see
+:func:`cellarml.streaming.requests.new_rows`) and appends its confusion cells per model to a durable
+table, one partition per batch written with overwrite, so a replayed batch replaces its own cells.
+The running figures are the metrics of the summed cells, equal to the batch figures over the whole log.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.operators import metrics
-from cellarml.sources.tables import new_job_folder
-from cellarml.streaming.requests import new_in_batch, parquet_stream
-
-
-def unique_log_rows(log: DataFrame, lateness: str = "21 days") -> DataFrame:
-    """Each log row once per (log_id, scored_at), with first/last micro-batch markers."""
-    return (
-        log.withWatermark("scored_at", lateness)
-        .withColumn("_seen", F.current_timestamp())
-        .groupBy("log_id", "scored_at")
-        .agg(
-            F.first("model_id").alias("model_id"), F.first("label").alias("label"),
-            F.first("prediction").alias("prediction"),
-            F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"),
-        )
-    )
+from cellarml.sources.tables import new_job_folder, table_files
+from cellarml.streaming.requests import new_rows, parquet_stream
 
 
 def _write_cells(batch: DataFrame, batch_id: int, out: str) -> None:
-    cells = metrics.confusion_cells(new_in_batch(batch), ["model_id"])
-    cells.write.mode("overwrite").parquet(os.path.join(out, "cells", f"batch_id={batch_id}"))
+    counted = os.path.join(out, "counted")
+    rows = new_rows(batch, batch_id, counted, "log_id", "scored_at").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics.confusion_cells(rows, ["model_id"]).write.mode("overwrite").parquet(os.path.join(out, "cells", f"batch_id={batch_id}"))
+        rows.select("log_id").write.mode("overwrite").parquet(os.path.join(counted, f"batch_id={batch_id}"))
+    finally:
+        rows.unpersist()
 
 
 def run_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str = "*.parquet",
-                   lateness: str = "21 days", available_now: bool = True):
+                   available_now: bool = True):
     """Start the stream of the log files in folder ``source``; returns the started query."""
     stream = parquet_stream(spark, source, file_glob).select("log_id", "model_id", "label", "prediction", "scored_at")
     writer = (
-        unique_log_rows(stream, lateness).writeStream.outputMode("update")
+        stream.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _write_cells(df, batch_id, out))
     )
@@ -63,7 +54,8 @@ def stream_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored prediction log to the end and return each model's running figures."""
     root = new_job_folder(spark, "log-stream")
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    query = run_log_stream(spark, folder, out, checkpoint, file_glob="prediction_log.parquet")
+    source, names = table_files(spark, folder, "prediction_log")
+    query = run_log_stream(spark, source, out, checkpoint, file_glob=names)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -3,11 +3,10 @@
 Requests arrive in ``received_at`` order; a request may be resent later with identical
 content.  One streaming query does all the work:
 
-1. **First copies.**  A streaming aggregate per request keeps the earliest ``received_at``
-   and marks the micro-batch that first saw the request, so each request is emitted once and
-   later resends are dropped, also across restarts, because the state lives in the
-   checkpoint.  The watermark on ``measured_at`` (21 days by default) bounds the state and
-   lets requests arrive up to that late.
+1. **First copies.**  Of the copies in a micro-batch the one received first counts, and requests
+   that an earlier micro-batch has written are left out.  The written predictions are the only
+   memory of what was seen: nothing is held as state, no clock or lateness drops a request, and
+   a restarted or repeated micro-batch comes to the same rows.
 2. **Scoring.**  The saved models are read once when the job starts and compiled into one
    expression; each request is scored with the model it names, or rejected when the model is
    unknown or a measurement is missing.
@@ -17,7 +16,7 @@ content.  One streaming query does all the work:
    failure replaces its own output and nothing is lost or counted twice.
 
 Readers sum the partial counts, so the final figures equal a batch computation over all
-rows however the stream was cut into batches; no request is dropped for arriving late.
+rows however the stream was cut into batches.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from cellarml.functions.columns import all_present
 from cellarml.layout import MEASUREMENTS
 from cellarml.operators import scoring
 from cellarml.sources import model_store
-from cellarml.sources.tables import new_job_folder, read_table
+from cellarml.sources.tables import new_job_folder, read_table, table_files
 
 LATE_AFTER_SECONDS = 3600
 HOUR_SECONDS = 3600
@@ -54,41 +53,18 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def first_copies(
-    requests: DataFrame,
-    key: str = "request_id",
-    event_time: str = "measured_at",
-    arrival: str = "received_at",
-    lateness: str = "21 days",
-) -> DataFrame:
-    """Each request once, with the arrival time of its first copy.  ``requests`` is a stream.
-
-    Copies of a request share ``key`` and ``event_time``, so the stream is aggregated per
-    (key, event time) under a watermark on the event time; every other column is taken from
-    the earliest copy, even if a later copy differs: the state of a request is dropped
-    once the watermark passes its event time, and rows later than ``lateness`` are ignored.
-    The aggregate keeps the earliest ``arrival`` and, through ``current_timestamp()`` (fixed
-    per micro-batch and kept on replay), the first and last micro-batch that touched the key.
-    Run in update mode, a key is new in a micro-batch exactly when both are equal;
-    :func:`new_in_batch` selects those rows, so a resend never yields a second row.
-    """
-    others = [c for c in requests.columns if c not in (key, event_time, arrival)]
-    return (
-        requests.withWatermark(event_time, lateness)
-        .withColumn("_seen", F.current_timestamp())
-        .groupBy(key, event_time)
-        .agg(
-            F.min(arrival).alias(arrival),
-            *[F.min_by(c, arrival).alias(c) for c in others],
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
-        )
-    )
+def new_rows(batch: DataFrame, batch_id: int, written: str, key: str, order: str) -> DataFrame:
+    """The first copy, by ``order``, of each ``key`` in a micro-batch that no earlier one has written.
 
-
-def new_in_batch(batch: DataFrame) -> DataFrame:
-    """Rows of an update-mode micro-batch of :func:`first_copies` seen for the first time."""
-    return batch.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+    ``written`` is a folder with one ``batch_id=...`` partition for each earlier micro-batch.  Only its
+    keys are read.  What a failed attempt of this very batch has left there doesn't count.
+    """
+    others = [c for c in batch.columns if c != key]
+    firsts = batch.groupBy(key).agg(F.min_by(F.struct(*others), order).alias("_first")).select(key, "_first.*")
+    if not batch_id:
+        return firsts
+    before = batch.sparkSession.read.parquet(written).where(F.col("batch_id") < batch_id).select(key)
+    return firsts.join(before, key, "left_anti")
 
 
 def score_requests(requests: DataFrame, models: Sequence[model_store.LinearModel]) -> DataFrame:
@@ -114,11 +90,9 @@ def hour_start(ts: str) -> F.Column:
 
 
 def _write_batch(batch: DataFrame, batch_id: int, out: str, models) -> None:
-    scored = score_requests(new_in_batch(batch), models).persist(StorageLevel.MEMORY_AND_DISK)
+    first = new_rows(batch, batch_id, os.path.join(out, "predictions"), "request_id", "received_at")
+    scored = score_requests(first, models).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if batch_id > 0 and scored.isEmpty():
-            # A batch that only advanced the watermark adds no rows to any output.
-            return
         late = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("measured_at")) > LATE_AFTER_SECONDS * 1_000_000
         outputs = {
             "predictions": scored.select(
@@ -148,7 +122,6 @@ def run_request_stream(
     models: Sequence[model_store.LinearModel],
     out: str,
     checkpoint: str,
-    lateness: str = "21 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str = "*.parquet",
@@ -160,9 +133,8 @@ def run_request_stream(
     catch-up run); otherwise it keeps running.  Returns the started query.
     """
     stream = parquet_stream(spark, source, file_glob, max_files_per_trigger)
-    firsts = first_copies(stream, lateness=lateness)
     writer = (
-        firsts.writeStream.outputMode("update")
+        stream.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, out, models))
     )
@@ -208,7 +180,8 @@ def _run_over_tables(spark: SparkSession, folder: str) -> str:
     )
     root = new_job_folder(spark, "request-stream")
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    query = run_request_stream(spark, folder, models, out, checkpoint, file_glob="score_requests.parquet")
+    source, names = table_files(spark, folder, "score_requests")
+    query = run_request_stream(spark, source, models, out, checkpoint, file_glob=names)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -68,3 +68,29 @@ def test_log_stream_counts_repeats_once(spark, small, tmp_path):
     logs.run_log_stream(spark, landing, out, ck).awaitTermination()
     got = rows_of(logs.running_metrics(spark, out).collect())
     assert got == rows_of(duck(small).execute(logs.STREAM_MODEL_ACCURACY_SQL).fetchall())
+
+
+def test_no_request_is_lost_to_clocks_or_lateness(spark, small, tmp_path):
+    src = spark.read.parquet(os.path.join(small, "score_requests.parquet")).dropDuplicates(["request_id"]).limit(60).persist()
+    ids = sorted(r[0] for r in src.select("request_id").collect())
+    # Made up: one clock runs years ahead, and one request arrives 60 days after its measurement.
+    ahead = F.when(F.col("request_id") == ids[0], F.lit("2030-01-01").cast("timestamp")).otherwise(F.col("measured_at"))
+    late = F.when(F.col("request_id") == ids[-1], F.col("received_at") - F.expr("INTERVAL 60 DAYS")).otherwise(ahead)
+    src = src.withColumn("measured_at", late)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    models = _models(spark, small)
+    for name, part in (("a", src.where(F.col("request_id") < ids[30])), ("b", src.where(F.col("request_id") != ids[5]))):
+        part.write.parquet(os.path.join(landing, name))
+        requests.run_request_stream(spark, landing, models, out, ck).awaitTermination()
+    once = [r[0] for r in requests.predictions(spark, out).select("request_id").orderBy("request_id").collect()]
+    assert once == ids
+    # The last micro-batch runs again, as after a failure before its end was recorded.
+    requests._write_batch(src.where(F.col("request_id") != ids[5]), 1, out, models)
+    assert requests.predictions(spark, out).count() == len(ids)
+
+
+def test_streams_read_tables_of_many_files(spark, small, tmp_path):
+    for name in ("score_requests", "prediction_log", "saved_models", "label_maps"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (requests.stream_score_job, requests.stream_late_requests, logs.stream_model_accuracy):
+        assert rows_of(job(spark, str(tmp_path)).collect()) == rows_of(job(spark, small).collect())
