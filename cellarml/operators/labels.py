@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarml.functions.columns import grade_text, literal_map
+from cellarml.operators.joins import checked_broadcast
+from cellarml.sources.tables import saved
 
 # A label dictionary is collected to the driver to be applied as a literal map; this bounds it.
 MAX_LABELS = 10000
@@ -53,17 +55,6 @@ class LabelDictionary:
             raise ValueError(f"more than {max_labels} distinct values in {target!r}; not a class label")
         return cls(tuple(r["value"] for r in got), tuple(int(r["n"]) for r in got))
 
-    @classmethod
-    def from_frame(cls, frame: DataFrame, max_labels: int = MAX_LABELS) -> "LabelDictionary":
-        """Read a stored dictionary ``(value, label)`` whose labels are 0..K-1."""
-        got = frame.select("value", "label").orderBy("label").limit(max_labels + 1).collect()
-        if len(got) > max_labels:
-            raise ValueError(f"label dictionary larger than {max_labels} entries")
-        labels = [int(r["label"]) for r in got]
-        if labels != list(range(len(labels))):
-            raise ValueError(f"label dictionary indices must be 0..K-1 without gaps, got {labels}")
-        return cls(tuple(r["value"] for r in got))
-
     def __len__(self) -> int:
         return len(self.values)
 
@@ -90,11 +81,14 @@ class LabelDictionary:
         )
         return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.try_element_at(mapping, c.cast("double")))
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The dictionary as a table ``(label, value)``."""
-        return spark.createDataFrame(
-            [(float(i), v) for i, v in enumerate(self.values)], "label double, value string"
-        )
+
+def with_labels(rows: DataFrame, dictionary: DataFrame, target: str) -> DataFrame:
+    """Append ``label``, the class index of ``target`` in the table ``dictionary`` (see :func:`label_frame`).
+
+    The dictionary is joined, so it may have any size.  A null or unseen grade has a null label.
+    """
+    entries = checked_broadcast(saved(dictionary.select(F.col("value").alias("_value"), "label")))
+    return rows.join(entries, grade_text(target) == F.col("_value"), "left").drop("_value")
 
 
 def rank_shift(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.functions.columns import argmax_index, literal_map
+from cellarml.functions.columns import argmax_index
+from cellarml.operators.joins import checked_broadcast
 from cellarml.sources.model_store import LinearModel
 
 
@@ -45,14 +46,6 @@ def margins(model: LinearModel, features: Sequence[str] | None = None) -> Column
     return F.array(*margin_columns(model, features))
 
 
-def prediction(model: LinearModel, features: Sequence[str] | None = None) -> Column:
-    """Predicted class index as one expression: the largest margin, the lowest index on ties.
-
-    Prefer :func:`with_predictions` in plans, which computes the margin array once per row.
-    """
-    return argmax_index(margins(model, features))
-
-
 def with_predictions(
     rows: DataFrame, named: dict[str, LinearModel], features: Sequence[str] | None = None
 ) -> DataFrame:
@@ -120,43 +113,19 @@ def score(
     return out
 
 
-def score_per_row_model(
-    rows: DataFrame,
-    models: Sequence[LinearModel],
-    model_col: str,
-    features: Sequence[str] | None = None,
-) -> DataFrame:
+def score_per_row_model(rows: DataFrame, models: DataFrame, features: Sequence[str], model_col: str = "model_id") -> DataFrame:
     """Append ``_known`` (the row names a known model), ``_pred`` and ``_grade`` for rows that
     each name their model in ``model_col``.
 
-    The bounded set of models is compiled into one ``CASE`` over the model id that yields the
-    margin array of the named model; the arg-max and the grade lookup (a literal map from
-    model id to that model's dictionary) follow in later projections.  Rows mixing models are
-    thus scored in narrow projections with no join against the model table.
+    ``models`` comes from :func:`cellarml.sources.model_store.scoring_table`.  It is joined, so any number
+    of models may be in use; up to a checked size it is sent to every executor and no row is shuffled.
     """
-    keep = [F.col(c) for c in rows.columns]
-    key = F.col(model_col)
-    arr = None
-    for m in models:
-        hit = key == F.lit(m.model_id)
-        arr = F.when(hit, margins(m, features)) if arr is None else arr.when(hit, margins(m, features))
-    ids = [m.model_id for m in models]
-    known = key.isin(ids) if ids else F.lit(False)
-    staged = rows.select(*keep, F.coalesce(known, F.lit(False)).alias("_known"),
-                         (arr if arr is not None else F.lit(None).cast("array<double>")).alias("_m"))
-    with_pred = staged.select(*keep, "_known", argmax_index(F.col("_m")).alias("_pred"))
-    grades = {}
-    for m in models:
-        if m.dictionary is not None:
-            grades[m.model_id] = {float(i): v for i, v in enumerate(m.dictionary.values) if v is not None}
-    if grades:
-        inner = [F.lit(mid).cast("bigint") for mid in grades]
-        maps = [literal_map(g, "double", "string") for g in grades.values()]
-        outer = F.map_from_arrays(F.array(*inner), F.array(*maps))
-        grade = F.try_element_at(F.try_element_at(outer, key.cast("bigint")), F.col("_pred"))
-    else:
-        grade = F.lit(None).cast("string")
-    return with_pred.select(*keep, "_known", "_pred", grade.alias("_grade"))
+    table = checked_broadcast(models.select(F.col("model_id").alias("_model"), "classes", "grades"))
+    margin = F.transform("classes", lambda w: sum((w[j] * F.col(c) for j, c in enumerate(features[1:], 1)), w[0] * F.col(features[0])))
+    staged = rows.join(table, F.col(model_col) == F.col("_model"), "left").select(
+        *rows.columns, F.col("_model").isNotNull().alias("_known"), "grades", margin.alias("_m")
+    ).withColumn("_pred", argmax_index(F.col("_m")))
+    return staged.select(*rows.columns, "_known", "_pred", F.try_element_at("grades", F.col("_pred")).alias("_grade"))
 
 
 def class_probability_rows(

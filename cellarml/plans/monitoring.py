@@ -70,7 +70,7 @@ def producer_calibration(spark: SparkSession, folder: str, model_id: int = DEFAU
     """
     model = stored_model(spark, folder, model_id)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"))
-    scored = scoring.score(rows.select("producer_id", TARGET, *MEASUREMENTS), model, MEASUREMENTS)
+    scored = scoring.score(rows.select("producer_id", TARGET, *MEASUREMENTS), model)
     decoded = scored.select(
         "producer_id", TARGET, model.dictionary.decode("prediction").cast("double").alias("predicted")
     ).where(F.col("predicted").isNotNull())
@@ -121,7 +121,7 @@ def probability_calibration(spark: SparkSession, folder: str, model_id: int = DE
     model = stored_model(spark, folder, model_id)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
     with_m = rows.select(
-        model.dictionary.label_of(TARGET).alias("label"), scoring.margins(model, MEASUREMENTS).alias("m")
+        model.dictionary.label_of(TARGET).alias("label"), scoring.margins(model).alias("m")
     ).where(F.col("label").isNotNull())
     top = with_m.select(
         "label", "m", F.array_max("m").alias("top")

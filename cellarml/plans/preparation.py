@@ -14,7 +14,7 @@ from cellarml.functions.columns import feature_array, grade_text
 from cellarml.layout import MEASUREMENTS, TARGET
 from cellarml.operators import features as feats
 from cellarml.operators import samples as smp
-from cellarml.operators.labels import LabelDictionary, label_frame, rank_shift
+from cellarml.operators.labels import LabelDictionary, label_frame, rank_shift, with_labels
 from cellarml.operators.splits import assign_split, split_counts as count_parts, split_label_balance
 from cellarml.operators.stages import FeatureStages
 from cellarml.sources.tables import new_job_folder, read_table
@@ -144,11 +144,9 @@ def label_index_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Validation and test samples indexed by the dictionary of training samples, never refitted."""
     # Copies of a sample are identical, so each dataset can be filtered before de-duplication.
     raw = samples(spark, folder)
-    dictionary = LabelDictionary.fit(smp.distinct_samples(raw.where(F.col("dataset") == "training")), TARGET)
+    dictionary = label_frame(smp.distinct_samples(raw.where(F.col("dataset") == "training")), TARGET)
     held = smp.distinct_samples(raw.where(F.col("dataset").isin("validation", "test")))
-    return held.select(
-        "sample_id", "dataset", grade_text(TARGET).alias("value"), dictionary.label_of(TARGET).alias("label")
-    )
+    return with_labels(held, dictionary, TARGET).select("sample_id", "dataset", grade_text(TARGET).alias("value"), "label")
 
 
 def label_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,8 +159,9 @@ def label_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_points(spark: SparkSession, folder: str) -> DataFrame:
     """(sample_id, label, features) of labelled samples."""
-    rows, _ = labeled_rows(spark, folder)
-    return rows.select("sample_id", "label", "features")
+    rows = labelled_samples(spark, folder)
+    labelled = with_labels(rows, label_frame(rows, TARGET), TARGET)
+    return labelled.select("sample_id", "label", feature_array(MEASUREMENTS).alias("features"))
 
 
 def random_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ over the distinct usable samples.  Metrics reduce the scored rows to confusion c
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def scored_samples(spark: SparkSession, folder: str, model_id: int = DEFAULT_MOD
     """Distinct usable samples (grade optional) with ``prediction`` and ``label`` under the model."""
     model = stored_model(spark, folder, model_id)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
-    return scoring.score(rows, model, MEASUREMENTS, target=TARGET)
+    return scoring.score(rows, model, target=TARGET)
 
 
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +55,7 @@ def class_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Raw margin of every class for every usable sample."""
     model = stored_model(spark, folder)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
-    with_m = rows.select("sample_id", scoring.margins(model, MEASUREMENTS).alias("m"))
+    with_m = rows.select("sample_id", scoring.margins(model).alias("m"))
     return scoring.class_rows(with_m, "sample_id", F.col("m"), "margin")
 
 
@@ -62,14 +63,14 @@ def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Class probabilities (softmax of margins) for every usable sample."""
     model = stored_model(spark, folder)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
-    return scoring.class_probability_rows(rows, "sample_id", model, MEASUREMENTS)
+    return scoring.class_probability_rows(rows, "sample_id", model)
 
 
 def score_with_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted grade beside the measured grade for every usable sample."""
     model = stored_model(spark, folder)
     rows = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None)
-    scored = scoring.score(rows.select("sample_id", TARGET, *MEASUREMENTS), model, MEASUREMENTS)
+    scored = scoring.score(rows.select("sample_id", TARGET, *MEASUREMENTS), model)
     out = scored.select(
         "sample_id", model.dictionary.decode("prediction").alias("predicted_grade"),
         grade_text(TARGET).alias("actual_grade"),
@@ -101,42 +102,36 @@ def metrics_by_producer(spark: SparkSession, folder: str) -> DataFrame:
     hot producer is pre-counted within every input partition and only one row per producer
     per partition crosses the shuffle.
     """
-    s = metrics.evaluate(scored_samples(spark, folder), ["producer_id"])
-    return s.select("producer_id", "rows", "correct", "accuracy")
+    counts = scored_samples(spark, folder).where(F.col("label").isNotNull()).groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")
+    )
+    return counts.withColumn("accuracy", F.col("correct") / F.col("rows"))
 
 
 def training_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of every saved model on the samples filed as training data.
 
-    All models are compiled into the same projection and counted in one global aggregate,
-    so the samples are read once however many models there are.
+    A block of models is compiled into the same projection and counted in one global aggregate, so the
+    samples are read once for each block however many models it has.
     """
-    models = model_store.load_stored_models(
-        read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps")
-    )
-    # Copies of a sample are identical, so filtering before de-duplication is exact and
-    # shuffles only the rows of that dataset.
     rows = smp.usable_samples(
         read_table(spark, folder, "wine_samples").where(F.col("dataset") == "training"), target=None
-    )
-    if not models:
-        return spark.createDataFrame([], "model_id bigint, rows bigint, correct bigint, accuracy double")
-    scored = scoring.with_predictions(
-        rows.select(TARGET, *MEASUREMENTS), {f"p{i}": m for i, m in enumerate(models)}, MEASUREMENTS
-    )
-    aggs = []
-    for i, m in enumerate(models):
-        label = m.dictionary.label_of(TARGET) if m.dictionary else F.lit(None).cast("double")
-        aggs += [F.count(label).alias(f"r{i}"), F.count_if(F.col(f"p{i}") == label).alias(f"c{i}")]
-    wide = scored.agg(*aggs)
-    stack = ", ".join(f"{m.model_id}L, r{i}, c{i}" for i, m in enumerate(models))
-    long = wide.selectExpr(f"stack({len(models)}, {stack}) as (model_id, rows, correct)")
-    return long.select(
-        F.col("model_id").cast("bigint").alias("model_id"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("correct").cast("bigint").alias("correct"),
-        F.try_divide(F.col("correct").cast("double"), F.col("rows")).alias("accuracy"),
-    )
+    ).select(TARGET, *MEASUREMENTS)
+    out = []
+    for models in _model_blocks(spark, folder):
+        scored = scoring.with_predictions(rows, {f"p{i}": m for i, m in enumerate(models)})
+        aggs = []
+        for i, m in enumerate(models):
+            label = m.dictionary.label_of(TARGET) if m.dictionary else F.lit(None).cast("double")
+            aggs += [F.count(label).alias(f"r{i}"), F.count_if(F.col(f"p{i}") == label).alias(f"c{i}")]
+        got = scored.agg(*aggs).first()
+        out += [(m.model_id, got[f"r{i}"], got[f"c{i}"]) for i, m in enumerate(models)]
+    counts = spark.createDataFrame(out, "model_id bigint, rows bigint, correct bigint")
+    return counts.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows")))
+
+
+def _model_blocks(spark: SparkSession, folder: str):
+    return model_store.stored_model_blocks(read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps"))
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,12 +145,9 @@ def model_save(spark: SparkSession, folder: str, out: str | None = None) -> Data
     Returns, per model, what the written bundles hold when read back: the path, class and
     feature counts, the number of weights and of dictionary entries.
     """
-    models = model_store.load_stored_models(
-        read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps")
-    )
     out = out or new_job_folder(spark, "model-bundles")
     rows = []
-    for m in models:
+    for m in chain.from_iterable(_model_blocks(spark, folder)):
         path = os.path.join(out, str(m.model_id))
         model_store.save_model(spark, m, path, overwrite=False)
         back = model_store.load_model(spark, path)
@@ -169,42 +161,26 @@ def model_save(spark: SparkSession, folder: str, out: str | None = None) -> Data
 def model_save_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save every stored model as a bundle, load it back and compare predictions on test samples.
 
-    The bundles go to ``out`` (default: a new folder under the shared checkpoint root).  Both
-    the original and the reloaded model of every model are compiled into one projection, and
-    one aggregate counts the rows and the agreeing rows per model.
+    The bundles go to ``out`` (default: a new folder under the shared checkpoint root).  The original
+    and the reloaded models of a block are compiled into one projection, and one aggregate counts the
+    rows and the agreeing rows per model.
     """
-    models = model_store.load_stored_models(
-        read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps")
-    )
     out = out or new_job_folder(spark, "model-bundles")
-    reloaded = []
-    for m in models:
-        path = os.path.join(out, str(m.model_id))
-        model_store.save_model(spark, m, path, overwrite=False)
-        reloaded.append(model_store.load_model(spark, path))
-    # Copies of a sample are identical, so filtering before de-duplication is exact and
-    # shuffles only the rows of that dataset.
     rows = smp.usable_samples(
         read_table(spark, folder, "wine_samples").where(F.col("dataset") == "test"), target=None
-    )
-    if not models:
-        return spark.createDataFrame([], "model_id bigint, rows bigint, same bigint")
-    named = {f"a{i}": m for i, m in enumerate(models)}
-    named.update({f"b{i}": m for i, m in enumerate(reloaded)})
-    scored = scoring.with_predictions(rows.select(*MEASUREMENTS), named, MEASUREMENTS)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, (a, b) in enumerate(zip(models, reloaded)):
-        pa, pb = F.col(f"a{i}"), F.col(f"b{i}")
-        ga = a.dictionary.decode(pa) if a.dictionary else F.lit(None).cast("string")
-        gb = b.dictionary.decode(pb) if b.dictionary else F.lit(None).cast("string")
-        aggs.append(F.count_if((pa == pb) & ga.eqNullSafe(gb)).alias(f"s{i}"))
-    wide = scored.agg(*aggs)
-    stack = ", ".join(f"{m.model_id}L, n, s{i}" for i, m in enumerate(models))
-    return wide.selectExpr(f"stack({len(models)}, {stack}) as (model_id, rows, same)").select(
-        F.col("model_id").cast("bigint").alias("model_id"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("same").cast("bigint").alias("same"),
-    )
+    ).select(*MEASUREMENTS)
+    result = []
+    for models in _model_blocks(spark, folder):
+        pairs = [(m, model_store.load_model(spark, model_store.save_model(spark, m, os.path.join(out, str(m.model_id))))) for m in models]
+        scored = scoring.with_predictions(rows, {f"{side}{i}": m for i, pair in enumerate(pairs) for side, m in zip("ab", pair)})
+        same = []
+        for i, pair in enumerate(pairs):
+            a, b = F.col(f"a{i}"), F.col(f"b{i}")
+            grades = [m.dictionary.decode(p) if m.dictionary else F.lit(None).cast("string") for m, p in zip(pair, (a, b))]
+            same.append(F.count_if((a == b) & grades[0].eqNullSafe(grades[1])))
+        n, *counts = scored.agg(F.count(F.lit(1)), *same).first()
+        result += [(m.model_id, n, count) for m, count in zip(models, counts)]
+    return spark.createDataFrame(result, "model_id bigint, rows bigint, same bigint")
 
 
 # Reference SQL (DuckDB).

@@ -93,10 +93,10 @@ def _family_scores(parts: DataFrame, dictionary: LabelDictionary, family: str) -
     k = len(dictionary)
     if family == "logreg_pivot":
         m = models.fit_pivot_logistic(train, pivot_classes(dictionary), tol=PIVOT_TOL)
-        return scoring.score(test.select("label", *MEASUREMENTS), m, MEASUREMENTS)
+        return scoring.score(test.select("label", *MEASUREMENTS), m)
     if family == "logreg_elastic_net":
         m = models.fit_logistic(train, k, 0.01, 0.8, 500, True)
-        return scoring.score(test.select("label", *MEASUREMENTS), m, MEASUREMENTS)
+        return scoring.score(test.select("label", *MEASUREMENTS), m)
     if family == "decision_tree":
         indexer = models.index_categories(parts, CLASS_CATEGORIES)
         m = models.fit_decision_tree(train, k, indexer)

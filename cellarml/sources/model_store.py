@@ -8,17 +8,17 @@ feature order and dictionary together, so a model can never be scored with the w
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.operators.labels import LabelDictionary
 
-# Models are brought to the driver to be compiled into expressions; these bound their size.
-MAX_MODELS_INLINE = 64
-MAX_WEIGHTS = 1_000_000
+# Models compiled into one plan at once; more are taken in several passes.
+MODELS_AT_ONCE = 64
 
 
 class ModelShapeError(ValueError):
@@ -81,9 +81,9 @@ def _from_stored_row(row) -> LinearModel:
     if len(names) != nf:
         raise ModelShapeError(f"model {row['model_id']}: {len(names)} feature names for {nf} features")
     full = [0.0] * nf + weights
-    intercept = float(row["intercept"] or 0.0)
+    # The layout stores an intercept, but its models were fitted without one and never add it.
     return LinearModel(
-        int(row["model_id"]), k, nf, names, tuple(full), tuple([0.0] + [intercept] * (k - 1)),
+        int(row["model_id"]), k, nf, names, tuple(full), (0.0,) * k,
         model_class=row["model_class"] or "logistic_pivot",
     )
 
@@ -95,7 +95,6 @@ def _dictionaries(label_maps: DataFrame | None, model_ids: list[int]) -> dict[in
         label_maps.where(F.col("model_id").isin(model_ids))
         .dropDuplicates(["model_id", "label"])
         .select("model_id", "label", "value")
-        .limit(MAX_MODELS_INLINE * 10000 + 1)
         .collect()
     )
     by_model: dict[int, dict[int, str]] = {}
@@ -110,73 +109,84 @@ def _dictionaries(label_maps: DataFrame | None, model_ids: list[int]) -> dict[in
 
 
 def load_stored_models(
-    saved_models: DataFrame,
-    label_maps: DataFrame | None = None,
-    model_ids: list[int] | None = None,
-    max_models: int = MAX_MODELS_INLINE,
+    saved_models: DataFrame, label_maps: DataFrame | None = None, model_ids: list[int] | None = None
 ) -> list[LinearModel]:
-    """Read older-layout models (and their dictionaries) to the driver, checking their shape.
+    """Read the older-layout models ``model_ids`` (default: all) and their dictionaries to the driver.
 
-    The number of models and weights is bounded before collecting; a model of the wrong
-    shape raises :class:`ModelShapeError`.
+    A model of the wrong shape raises :class:`ModelShapeError`.  To go through a table of any size use
+    :func:`stored_model_blocks`; to score rows that name their model, :func:`scoring_table`.
     """
-    rows_df = saved_models
-    if model_ids is not None:
-        rows_df = rows_df.where(F.col("model_id").isin(list(model_ids)))
-    rows = rows_df.limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} models selected; score them with score_with_model_table")
-    if model_ids is not None:
-        missing = set(model_ids) - {int(r["model_id"]) for r in rows}
-        if missing:
-            raise KeyError(f"no saved model with id {sorted(missing)}")
-    models = []
-    for row in rows:
-        if row["weights"] is not None and len(row["weights"]) > MAX_WEIGHTS:
-            raise ValueError(f"model {row['model_id']} has more than {MAX_WEIGHTS} weights")
-        models.append(_from_stored_row(row))
+    rows = (saved_models if model_ids is None else saved_models.where(F.col("model_id").isin(list(model_ids)))).collect()
+    if model_ids is not None and (missing := set(model_ids) - {int(r["model_id"]) for r in rows}):
+        raise KeyError(f"no saved model with id {sorted(missing)}")
+    return _with_dictionaries(rows, label_maps)
+
+
+def _with_dictionaries(rows, label_maps: DataFrame | None) -> list[LinearModel]:
+    models = [_from_stored_row(row) for row in rows]
     dicts = _dictionaries(label_maps, [m.model_id for m in models])
     return [m.with_dictionary(dicts[m.model_id]) if m.model_id in dicts else m for m in models]
 
 
+def stored_model_blocks(
+    saved_models: DataFrame, label_maps: DataFrame | None = None, size: int = MODELS_AT_ONCE
+) -> Iterator[list[LinearModel]]:
+    """All older-layout models in blocks of at most ``size``, so that a plan holds so many at once."""
+    rows = saved_models.toLocalIterator()
+    while block := list(islice(rows, size)):
+        yield _with_dictionaries(block, label_maps)
+
+
 def load_stored_model(saved_models: DataFrame, model_id: int, label_maps: DataFrame | None = None) -> LinearModel:
     """One older-layout model by id, with its dictionary when ``label_maps`` is given."""
-    return load_stored_models(saved_models, label_maps, [model_id], max_models=1)[0]
+    return load_stored_models(saved_models, label_maps, [model_id])[0]
+
+
+def scoring_table(saved_models: DataFrame, label_maps: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Models as rows to join: ``model_id``, ``classes`` (weights of each class) and ``grades`` by class index.
+
+    Weights are put in the order of ``features``, whatever the order a model was saved with.  Models of
+    the wrong shape, or with other features, are left out.
+    """
+    names = F.array(*map(F.lit, features))
+    n = F.col("num_features")
+    good = (F.size("weights") == (F.col("num_classes") - 1) * n) & (F.size("feature_names") == n) & (F.array_sort("feature_names") == F.array_sort(names))
+
+    def of_class(k: Column) -> Column:
+        return F.transform(names, lambda name: F.get("weights", ((k - 1) * n + F.array_position("feature_names", name) - 1).cast("int")))
+
+    pivot = F.array(*[F.lit(0.0)] * len(features))
+    classes = F.when(F.col("num_classes") > 1, F.transform(F.sequence(F.lit(1), F.col("num_classes") - 1), of_class)).otherwise(F.array().cast("array<array<double>>"))
+    entries = label_maps.dropDuplicates(["model_id", "label"]).groupBy("model_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("label").cast("double"), "value"))).alias("grades")
+    )
+    return saved_models.where(good).select("model_id", F.concat(F.array(pivot), classes).alias("classes")).join(entries, "model_id", "left")
 
 
 _BUNDLE_SCHEMA = (
     "model_id bigint, model_class string, num_classes int, num_features int, "
-    "feature_names array<string>, weights array<double>, intercepts array<double>"
+    "feature_names array<string>, weights array<double>, intercepts array<double>, labels array<string>"
 )
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str, overwrite: bool = False) -> str:
-    """Write ``model`` with its feature order and dictionary to ``path``.
+    """Write ``model`` with its feature order and dictionary to ``path``, as one row.
 
     An existing path is refused unless ``overwrite`` is true; with ``overwrite`` the bundle
     replaces what was there.  Uses Spark's writers, so any shared filesystem works.
     """
-    mode = "overwrite" if overwrite else "errorifexists"
-    params = spark.createDataFrame(
-        [(
-            int(model.model_id), model.model_class, int(model.num_classes), int(model.num_features),
-            list(model.feature_names), [float(w) for w in model.weights],
-            [float(b) for b in model.intercepts] if model.intercepts else None,
-        )],
-        _BUNDLE_SCHEMA,
-    )
-    labels = spark.createDataFrame(
-        [(float(i), v) for i, v in enumerate(model.dictionary.values)] if model.dictionary else [],
-        "label double, value string",
+    row = (
+        int(model.model_id), model.model_class, int(model.num_classes), int(model.num_features), list(model.feature_names),
+        [float(w) for w in model.weights], [float(b) for b in model.intercepts] if model.intercepts else None,
+        list(model.dictionary.values) if model.dictionary else None,
     )
-    params.coalesce(1).write.mode(mode).parquet(os.path.join(path, "model"))
-    labels.coalesce(1).write.mode(mode).parquet(os.path.join(path, "labels"))
+    spark.createDataFrame([row], _BUNDLE_SCHEMA).coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return path
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
     """Read a bundle written by :func:`save_model`."""
-    row = spark.read.parquet(os.path.join(path, "model")).limit(2).collect()
+    row = spark.read.parquet(path).limit(2).collect()
     if len(row) != 1:
         raise ValueError(f"{path} does not hold exactly one model")
     r = row[0]
@@ -184,10 +194,8 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
     weights = tuple(float(w) for w in r["weights"])
     if len(weights) != k * nf:
         raise ModelShapeError(f"{path}: {len(weights)} weights for {k} classes x {nf} features")
-    labels = spark.read.parquet(os.path.join(path, "labels"))
-    entries = {int(x["label"]): x["value"] for x in labels.limit(MAX_MODELS_INLINE * 10000).collect()}
-    dictionary = LabelDictionary(tuple(entries.get(i) for i in range(max(entries) + 1))) if entries else None
     return LinearModel(
         int(r["model_id"]), k, nf, tuple(r["feature_names"]), weights,
-        tuple(r["intercepts"]) if r["intercepts"] is not None else (), dictionary, r["model_class"],
+        tuple(r["intercepts"]) if r["intercepts"] is not None else (),
+        LabelDictionary(tuple(r["labels"])) if r["labels"] is not None else None, r["model_class"],
     )

@@ -7,8 +7,8 @@ content.  One streaming query does all the work:
    that an earlier micro-batch has written are left out.  The written predictions are the only
    memory of what was seen: nothing is held as state, no clock or lateness drops a request, and
    a restarted or repeated micro-batch comes to the same rows.
-2. **Scoring.**  The saved models are read once when the job starts and compiled into one
-   expression; each request is scored with the model it names, or rejected when the model is
+2. **Scoring.**  The saved models are prepared once when the job starts and joined to the
+   requests; each request is scored with the model it names, or rejected when the model is
    unknown or a measurement is missing.
 3. **Durable outputs** via ``foreachBatch``: predictions, late requests, and per-batch partial
    counts per (model, hour) and per (model, grade).  Every output of micro-batch ``b`` is
@@ -22,8 +22,6 @@ rows however the stream was cut into batches.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +65,9 @@ def new_rows(batch: DataFrame, batch_id: int, written: str, key: str, order: str
     return firsts.join(before, key, "left_anti")
 
 
-def score_requests(requests: DataFrame, models: Sequence[model_store.LinearModel]) -> DataFrame:
+def score_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Score each request with the model it names; unknown model or missing measurement rejects it."""
-    staged = scoring.score_per_row_model(requests, models, "model_id", MEASUREMENTS)
+    staged = scoring.score_per_row_model(requests, models, MEASUREMENTS)
     ok = F.col("_known") & all_present(MEASUREMENTS)
     return staged.select(
         *requests.columns,
@@ -119,7 +117,7 @@ def _write_batch(batch: DataFrame, batch_id: int, out: str, models) -> None:
 def run_request_stream(
     spark: SparkSession,
     source: str,
-    models: Sequence[model_store.LinearModel],
+    models: DataFrame,
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -174,11 +172,16 @@ def grade_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def saved_scoring_table(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """The stored models ready for joining, prepared once and kept at ``path`` while a stream runs."""
+    table = model_store.scoring_table(read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps"), MEASUREMENTS)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _run_over_tables(spark: SparkSession, folder: str) -> str:
-    models = model_store.load_stored_models(
-        read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps")
-    )
     root = new_job_folder(spark, "request-stream")
+    models = saved_scoring_table(spark, folder, os.path.join(root, "models"))
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
     source, names = table_files(spark, folder, "score_requests")
     query = run_request_stream(spark, source, models, out, checkpoint, file_glob=names)

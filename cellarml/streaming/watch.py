@@ -36,7 +36,7 @@ def _score_batch(files: DataFrame, batch_id: int, out: str, model: LinearModel)
     parsed = delimited.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         usable = delimited.kept_rows(parsed).where(all_present(MEASUREMENTS))
-        scored = scoring.score(usable, model, MEASUREMENTS, target=TARGET).select(
+        scored = scoring.score(usable, model, target=TARGET).select(
             "file_name", "line_no", "prediction", model.dictionary.decode("prediction").alias("grade"), "label"
         )
         scored.write.mode("overwrite").parquet(os.path.join(out, "predictions", f"batch_id={batch_id}"))

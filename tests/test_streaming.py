@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cellarml.layout import MEASUREMENTS
 from cellarml.sources import model_store
 from cellarml.streaming import logs, requests
 
@@ -11,10 +12,8 @@ from conftest import duck, rows_of
 
 
 def _models(spark, small):
-    return model_store.load_stored_models(
-        spark.read.parquet(os.path.join(small, "saved_models.parquet")),
-        spark.read.parquet(os.path.join(small, "label_maps.parquet")),
-    )
+    tables = (spark.read.parquet(os.path.join(small, f"{name}.parquet")) for name in ("saved_models", "label_maps"))
+    return model_store.scoring_table(*tables, MEASUREMENTS)
 
 
 def test_request_stream_restarts(spark, small, tmp_path):
