@@ -9,14 +9,16 @@ once and applied as literals, so the requests are read in one more pass with no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarml.functions.columns import all_present, grade_text
 from cellarml.layout import MEASUREMENTS, TARGET
 from cellarml.operators import samples as smp
 from cellarml.operators import scoring
-from cellarml.plans.scoring import DEFAULT_MODEL, stored_model
+from cellarml.plans.scoring import _SCORED as SCORED_SQL
+from cellarml.plans.scoring import DEFAULT_MODEL, scored_samples, stored_model
+from cellarml.sources.model_store import scoring_table
 from cellarml.sources.tables import read_table
 
 DRIFT_ACCURACY = 100000
@@ -160,3 +162,111 @@ SELECT least(floor(p * {CALIBRATION_BINS}), {CALIBRATION_BINS - 1})::INTEGER AS
        avg(p) AS mean_confidence, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM p GROUP BY 1
 """
+
+
+def grade_shift_by_month(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per UTC month of measurement and grade: how many samples were given it by tasters and by the model.
+
+    It shows seasons and vintages in what producers send, and whether the model follows them.  Shares
+    are of all samples of the month; a missing grade is a grade of its own.
+    """
+    model = stored_model(spark, folder, model_id)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("measured_at") / 86_400).cast("int"))
+    given = F.struct(grade_text(TARGET).alias("grade"), F.lit(1).alias("measured"), F.lit(0).alias("predicted"))
+    guessed = F.struct(model.dictionary.decode("prediction").alias("grade"), F.lit(0).alias("measured"), F.lit(1).alias("predicted"))
+    both = scored_samples(spark, folder, model_id).select(F.trunc(day, "month").alias("month"), F.inline(F.array(given, guessed)))
+    counts = both.groupBy("month", "grade").agg(F.sum("measured").alias("measured"), F.sum("predicted").alias("predicted"))
+    month = Window.partitionBy("month")
+    return counts.select("*", *((F.col(c) / F.sum(c).over(month)).alias(f"{c}_share") for c in ("measured", "predicted")))
+
+
+GRADE_SHIFT_BY_MONTH_SQL = SCORED_SQL + """
+, g AS (
+  SELECT date_trunc('month', measured_at)::DATE AS month, quality::VARCHAR AS given, maps.value AS guessed
+  FROM scored LEFT JOIN maps ON maps.label = scored.prediction
+),
+c AS (SELECT month, given AS grade, 1 AS m, 0 AS p FROM g UNION ALL SELECT month, guessed, 0, 1 FROM g),
+n AS (SELECT month, grade, sum(m)::BIGINT AS measured, sum(p)::BIGINT AS predicted FROM c GROUP BY 1, 2)
+SELECT *, measured / sum(measured) OVER (PARTITION BY month), predicted / sum(predicted) OVER (PARTITION BY month) FROM n
+"""
+
+
+def prediction_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged prediction made again with today's model and sample, and what has become of it.
+
+    ``finding`` is ``no_model``, ``no_sample``, ``unusable`` (a measurement is missing), ``changed`` or ``same``.
+    """
+    log = read_table(spark, folder, "prediction_log").select("log_id", "model_id", "sample_id", F.col("prediction").alias("logged"))
+    samples = smp.distinct_samples(read_table(spark, folder, "wine_samples").select("sample_id", *MEASUREMENTS))
+    found = log.dropDuplicates(["log_id"]).join(samples.withColumn("_found", F.lit(True)), "sample_id", "left")
+    models = scoring_table(read_table(spark, folder, "saved_models"), read_table(spark, folder, "label_maps"), MEASUREMENTS)
+    again = scoring.score_per_row_model(found, models, MEASUREMENTS)
+    finding = (
+        F.when(~F.col("_known"), "no_model").when(F.col("_found").isNull(), "no_sample").when(~all_present(MEASUREMENTS), "unusable")
+        .when(F.col("_pred") != F.col("logged"), "changed").otherwise("same")
+    )
+    replayed = F.when(finding.isin("changed", "same"), F.col("_pred"))
+    return again.select("log_id", "model_id", "sample_id", "logged", replayed.alias("replayed"), finding.alias("finding"))
+
+
+PREDICTION_REPLAY_JOB_SQL = f"""
+WITH log AS (SELECT DISTINCT ON (log_id) * FROM prediction_log),
+samples AS (SELECT DISTINCT ON (sample_id) * FROM wine_samples),
+j AS (
+  SELECT log.log_id, log.model_id, log.sample_id, log.prediction AS logged, m.model_id AS known, s.sample_id AS found,
+    ({_PRESENT}) AS usable, [CASE WHEN k = 0 THEN 0.0 ELSE list_reduce([m.weights[11 * (k - 1) + j + 1] * {_X}[j + 1]
+      for j in range(11)], lambda a, b: a + b) END for k in range(m.num_classes)] AS margins
+  FROM log LEFT JOIN samples s ON s.sample_id = log.sample_id LEFT JOIN saved_models m ON m.model_id = log.model_id
+),
+r AS (SELECT *, (list_position(margins, list_max(margins)) - 1)::DOUBLE AS again FROM j)
+SELECT log_id, model_id, sample_id, logged, CASE WHEN known IS NOT NULL AND found IS NOT NULL AND usable THEN again END AS replayed,
+  CASE WHEN known IS NULL THEN 'no_model' WHEN found IS NULL THEN 'no_sample' WHEN NOT usable THEN 'unusable'
+       WHEN again != logged THEN 'changed' ELSE 'same' END AS finding
+FROM r
+"""
+
+
+def measurement_importance(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL, seed: int = 42) -> DataFrame:
+    """Per measurement: how many correct predictions the model loses if that measurement is shuffled.
+
+    Samples are ordered by a hash of their id, and each takes the value of the next one, the last that
+    of the first.  The order is cut into ranges of the hash, so no task sorts all samples.
+    """
+    rows = scored_samples(spark, folder, model_id).where(F.col("label").isNotNull()).select("sample_id", "label", *MEASUREMENTS)
+    values = F.struct(*MEASUREMENTS)
+    keyed = rows.select("label", values.alias("own"), F.md5(F.concat(F.lit(f"{seed}:"), F.col("sample_id").cast("string"))).alias("hash"))
+    keyed = keyed.withColumn("range", F.substring("hash", 1, 3))
+    # At most 4,096 ranges: the first sample of each follows the last one of the range before.
+    firsts = keyed.groupBy("range").agg(F.min_by("own", "hash").alias("first"))
+    order = Window.orderBy("range")
+    after = firsts.select("range", F.coalesce(F.lead("first").over(order), F.first("first").over(order)).alias("after"))
+    following = F.lead("own").over(Window.partitionBy("range").orderBy("hash"))
+    pairs = keyed.withColumn("next", following).join(F.broadcast(after), "range").select("label", "own", F.coalesce("next", "after").alias("next"))
+    cases = [F.struct(F.lit(None).cast("string").alias("feature"), *(F.col("own")[c].alias(c) for c in MEASUREMENTS))]
+    cases += [
+        F.struct(F.lit(shuffled).alias("feature"), *(F.col("next" if c == shuffled else "own")[c].alias(c) for c in MEASUREMENTS)) for shuffled in MEASUREMENTS
+    ]
+    tried = scoring.score(pairs.select("label", F.inline(F.array(*cases))), stored_model(spark, folder, model_id), prediction_col="again")
+    counts = tried.groupBy("feature").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("again") == F.col("label")).alias("right"))
+    plain = F.max(F.when(F.col("feature").isNull(), F.col("right"))).over(Window.partitionBy(F.lit(0)))
+    return counts.withColumn("correct", plain).where("feature is not null").select(
+        "feature", "rows", "correct", F.col("right").alias("shuffled_correct"), ((F.col("correct") - F.col("right")) / F.col("rows")).alias("accuracy_drop")
+    )
+
+
+_SHUFFLED = ", ".join(f"('{c}', [{', '.join(f'next.{x}' if x == c else f'own.{x}' for x in MEASUREMENTS)}])" for c in MEASUREMENTS)
+MEASUREMENT_IMPORTANCE_SQL = SCORED_SQL + f"""
+, o AS (SELECT scored AS own, row_number() OVER (ORDER BY md5('42:' || sample_id)) AS place FROM scored WHERE label IS NOT NULL),
+n AS (SELECT count(*) AS n FROM o),
+pairs AS (SELECT a.own, b.own AS next FROM o a JOIN n ON true JOIN o b ON b.place = a.place % n.n + 1),
+x AS (SELECT own, unnest([{_SHUFFLED}]) AS t FROM pairs),
+tried AS (
+  SELECT own.label AS label, own.prediction AS plain, t[1] AS feature, [CASE WHEN k = 0 THEN 0.0 ELSE list_reduce([m.weights[11 * (k - 1) + j + 1] * t[2][j + 1]
+    for j in range(11)], lambda a, b: a + b) END for k in range(m.num_classes)] AS margins
+  FROM x, m
+)
+SELECT feature, count(*)::BIGINT AS rows, count(*) FILTER (plain = label)::BIGINT AS correct,
+  count(*) FILTER (list_position(margins, list_max(margins)) - 1 = label)::BIGINT AS shuffled_correct,
+  (count(*) FILTER (plain = label) - count(*) FILTER (list_position(margins, list_max(margins)) - 1 = label)) / count(*) AS accuracy_drop
+FROM tried GROUP BY feature
+"""
