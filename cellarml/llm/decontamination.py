@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellarml.llm.columns import from_texts
-from cellarml.llm.tables import saved
 from cellarml.llm.words import Words, chunks, letters_and_digits
+from cellarml.sources.tables import saved
 
 #: Words in a window and in a fingerprinted run.
 WINDOW, RUN = 10, 5
@@ -50,7 +50,7 @@ class Index:
     def __init__(self, ids: Sequence[str | None], texts: Sequence[str | None]) -> None:
         self.ids = list(ids)
         prints, whole = [np.zeros(0, np.uint64)], defaultdict(list)
-        for begin, end in chunks(texts):
+        for begin, end in chunks(len(t or "") for t in texts):
             words = Words(texts[begin:end], letters_and_digits())
             counts = np.diff(words.first)
             prints.append(fingerprints(words, WINDOW, RUN)[1])

@@ -21,7 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.tables import saved
+from cellarml.llm.tables import stored
+from cellarml.sources.tables import saved
 
 #: Words, and runs of other characters, as the classifier sees them.
 _PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -107,19 +108,23 @@ def fit_rates(members: DataFrame, domains: Sequence[str], targets: Mapping[str,
         steps.append((inverse @ (reached - wanted)).tolist())
 
 
-def mix_to_targets(docs: DataFrame, model: DomainModel, targets: Mapping[str, float], text: str = "text", result: str = "mixing") -> DataFrame:
-    """Add the column ``result`` to ``docs``: ``rate``, ``tokens`` and ``domains``, a map of probabilities.
+def mix_to_targets(
+    docs: DataFrame, model: DomainModel, targets: Mapping[str, float], text: str = "text", result: str = "mixing", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """``docs``, or some ``columns`` of it, with ``result``: ``rate``, ``tokens`` and ``domains``, a map of probabilities.
 
     ``rate`` is how often a document is to be used in a mixture with as many tokens as ``docs``: 0.2 is
     once in five passes.  ``targets`` are relative weights of domains; the model's other domains get 0.
     If no target domain is known or there is no text, every rate is 1.  Null texts count as empty.  Every
     row comes back once; a column already named ``result`` is replaced.
     """
-    rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[text].alias("_text"))  # packed, other columns may have any name
-    members = saved(model.apply(rows.select("_text"), "_text").select("_tokens", "_chances"))
+    kept = docs.drop(result) if columns is None else docs.select(*columns)
+    row = F.struct(*(docs[c] for c in kept.columns)).alias("_row")  # packed, other columns may have any name
+    # The texts are classified once; the steps and the result read what is stored here.
+    members = stored(model.apply(docs.select(row, docs[text].alias("_text")), "_text").select("_row", "_tokens", "_chances"), "mixing")
     rates = fit_rates(members, model.domains, targets)
     names = F.array(*map(F.lit, model.domains)).cast("array<string>")
     mixing = F.struct(
         rates.column(F.col("_chances")).alias("rate"), F.col("_tokens").cast("long").alias("tokens"), F.map_from_arrays(names, F.col("_chances").cast("array<double>")).alias("domains")
     )
-    return model.apply(rows, "_text").select("_row.*", mixing.alias(result))
+    return members.select("_row.*", mixing.alias(result))

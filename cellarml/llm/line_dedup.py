@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.llm.columns import from_texts, from_values
-from cellarml.llm.tables import saved, stored
+from cellarml.llm.tables import stored
 from cellarml.llm.words import Words, after, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
+from cellarml.sources.tables import saved
 
 #: Lines of fewer words are common phrases and stay; lines of fewer than ``NEAR_WORDS`` are removed if equal only.
 LEAST_WORDS, NEAR_WORDS = 5, 10

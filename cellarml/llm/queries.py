@@ -102,4 +102,4 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document so that languages and toxic text get their shares."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = fit_domains(domain_sample(docs, read_table(spark, folder, "labels")))
-    return mix_to_targets(docs.select("doc_id", "text"), model, MIXTURE).select("doc_id", "mixing.*")
+    return mix_to_targets(docs, model, MIXTURE, columns=["doc_id"]).select("doc_id", "mixing.*")

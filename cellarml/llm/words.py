@@ -8,7 +8,7 @@ the folded word, never on its position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -129,14 +129,14 @@ def after(sums: np.ndarray, words: np.ndarray) -> np.ndarray:
     return sums * _powers_up_to(int(words.max(initial=0)) + 1, _RUN_STEP)[0][words]
 
 
-def chunks(texts: Sequence[str | None], limit: int = CHUNK_BYTES // 2) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that have about ``limit`` characters together, or one text each."""
-    begin = size = 0
-    for i, text in enumerate(texts):
-        own = len(text or "")
-        if size and size + own > limit:
-            yield begin, i
-            begin, size = i, 0
-        size += own + 1
-    if size:
-        yield begin, len(texts)
+def chunks(sizes: Iterable[int], limit: int = CHUNK_BYTES // 2) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts that have about ``limit`` bytes together, or one text each."""
+    begin = end = total = 0
+    for size in sizes:
+        if end > begin and total + size > limit:
+            yield begin, end
+            begin, total = end, 0
+        end += 1
+        total += size + 1
+    if end > begin:
+        yield begin, end

@@ -15,9 +15,9 @@ from cellarml.llm.jaccard_join import link_near_duplicates
 from cellarml.llm.line_dedup import remove_repeated_lines
 from cellarml.llm.quality_rules import judge
 from cellarml.llm.queries import MIXTURE, domain_sample
-from cellarml.llm.tables import saved, stored
+from cellarml.llm.tables import stored
 from cellarml.operators.joins import checked_broadcast
-from cellarml.sources.tables import read_table
+from cellarml.sources.tables import read_table, saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

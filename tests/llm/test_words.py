@@ -45,7 +45,6 @@ def test_long_words_are_cut():
 
 
 def test_chunks_cover_all_texts_once():
-    texts = ["a" * 5, None, "b" * 50, "", "c"]
-    parts = list(chunks(texts, limit=10))
+    parts = list(chunks([5, 0, 50, 0, 1], limit=10))
     assert [i for a, b in parts for i in range(a, b)] == list(range(5)) and len(parts) > 1
     assert list(chunks([])) == []
