@@ -1,7 +1,7 @@
 """Scoring delimited files as they land in a folder.
 
-Each landed file is read whole (its line numbers are part of the output key), its lines are
-judged by the delivered-file rule, and the usable ones are scored with one saved model that
+Each landed file is read by line, a large one by several tasks, its lines are numbered (the numbers
+are part of the output key) and judged by the delivered-file rule, and the usable ones are scored with one saved model that
 is loaded once when the job starts.  The file source records every processed file in the
 checkpoint, so each file is scored exactly once, also after a restart.  Each micro-batch
 writes its predictions and its rejected lines to its own ``batch_id`` partition with
@@ -24,15 +24,8 @@ from cellarml.sources import delimited
 from cellarml.sources.model_store import LinearModel
 
 
-def base_name(path: Column) -> Column:
-    """Delivered file name: the last component of the landed file's path."""
-    return F.element_at(F.split(path, "/"), -1)
-
-
-def _score_batch(files: DataFrame, batch_id: int, out: str, model: LinearModel) -> None:
-    lines = delimited.lines_from_text(files, "path", "value").select(
-        F.lit(None).cast("bigint").alias("line_id"), "file_name", "line_no", "line"
-    )
+def _score_batch(text: DataFrame, batch_id: int, out: str, model: LinearModel, file_name: Callable[[Column], Column]) -> None:
+    lines = delimited.number_lines(text, file_name)
     parsed = delimited.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         usable = delimited.kept_rows(parsed).where(all_present(MEASUREMENTS))
@@ -53,7 +46,7 @@ def run_watch_folder(
     model: LinearModel,
     out: str,
     checkpoint: str,
-    file_name: Callable[[Column], Column] = base_name,
+    file_name: Callable[[Column], Column] = delimited.base_name,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -67,11 +60,8 @@ def run_watch_folder(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(landing, wholetext=True, recursiveFileLookup=True).select(
-        file_name(F.col("_metadata.file_path")).alias("path"), "value"
-    )
-    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: _score_batch(df, batch_id, out, model)
+    writer = delimited.text_lines(reader, landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: _score_batch(df, batch_id, out, model, file_name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

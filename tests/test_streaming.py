@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from cellarml.layout import MEASUREMENTS
+from cellarml.plans.scoring import DEFAULT_MODEL
 from cellarml.sources import model_store
-from cellarml.streaming import logs, requests
+from cellarml.streaming import logs, requests, watch
 
 from conftest import duck, rows_of
 
@@ -93,3 +94,19 @@ def test_streams_read_tables_of_many_files(spark, small, tmp_path):
         spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (requests.stream_score_job, requests.stream_late_requests, logs.stream_model_accuracy):
         assert rows_of(job(spark, str(tmp_path)).collect()) == rows_of(job(spark, small).collect())
+
+
+def test_watched_folder_scores_each_file_once(spark, small, tmp_path):
+    models, maps = (spark.read.parquet(os.path.join(small, f"{name}.parquet")) for name in ("saved_models", "label_maps"))
+    model = model_store.load_stored_model(models, DEFAULT_MODEL, maps)
+    landing, out, ck = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ck")
+    landing.mkdir()
+    line = ";".join(["7.4", "0.7", "0", "1.9", "0.076", "11", "34", "0.9978", "3.51", "0.56", "9.4", "5"])
+    for name, n in (("a.csv", 3), ("b.csv", 2)):
+        (landing / name).write_text("header\n" + f"{line}\n" * n + "broken\n")
+        # The second run starts anew from the checkpoint; the third finds nothing to do.
+        for _ in range(2):
+            watch.run_watch_folder(spark, str(landing), model, out, ck).awaitTermination()
+    got = sorted((r.file_name, r.line_no) for r in watch.landed_predictions(spark, out).collect())
+    assert got == [("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2), ("b.csv", 3)]
+    assert sorted((r.file_name, r.line_no) for r in watch.landed_rejects(spark, out).collect()) == [("a.csv", 5), ("b.csv", 4)]
