@@ -12,9 +12,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from cellarml.layout import MEASUREMENTS
 from cellarml.operators.labels import LabelDictionary
 
 # Models compiled into one plan at once; more are taken in several passes.
@@ -142,6 +145,27 @@ def load_stored_model(saved_models: DataFrame, model_id: int, label_maps: DataFr
     return load_stored_models(saved_models, label_maps, [model_id])[0]
 
 
+def read_model_directories(spark: SparkSession, path: str) -> DataFrame:
+    """All models saved in the older layout below ``path``, one directory each, as rows of the stored table.
+
+    ``model_id`` is the directory's name.  ``metadata`` holds one line of JSON and ``data`` one row.  The
+    layout names no features: they are the measurements in their usual order.
+    """
+    def directory(part: str) -> Column:
+        return F.regexp_extract("_metadata.file_path", rf"([^/]+)/{part}/[^/]+$", 1).alias("directory")
+
+    about = spark.read.schema("`class` string, version string, numFeatures int, numClasses int").json(f"{path}/*/metadata").select(
+        directory("metadata"), F.col("class").alias("model_class"), "version", F.col("numFeatures").alias("num_features"), F.col("numClasses").alias("num_classes")
+    )
+    rows = spark.read.parquet(f"{path}/*/data")
+    weights = F.col("weights") if isinstance(rows.schema["weights"].dataType, ArrayType) else vector_to_array("weights")
+    data = rows.select(directory("data"), weights.alias("weights"), "intercept", "threshold")
+    return about.join(data, "directory").select(
+        F.col("directory").cast("bigint").alias("model_id"), "model_class", "version", "num_features", "num_classes", "weights", "intercept", "threshold",
+        F.array(*map(F.lit, MEASUREMENTS)).alias("feature_names"),
+    )
+
+
 def scoring_table(saved_models: DataFrame, label_maps: DataFrame, features: Sequence[str]) -> DataFrame:
     """Models as rows to join: ``model_id``, ``classes`` (weights of each class) and ``grades`` by class index.
 

@@ -1,7 +1,9 @@
 """Saved models: any number of them, any feature order, and dictionaries of any size."""
 
+import json
 import os
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cellarml.layout import MEASUREMENTS, TARGET
@@ -62,3 +64,16 @@ def test_dictionaries_of_many_grades(spark):
     rows = spark.range(20_000).select((F.col("id") / 4).alias(TARGET))
     labelled = with_labels(rows, label_frame(rows, TARGET), TARGET)
     assert labelled.select("label").distinct().count() == 20_000 and labelled.where("label is null").count() == 0
+
+
+def test_models_from_directories(spark, small, tmp_path):
+    saved, maps = _tables(spark, small)
+    for row in saved.collect():
+        path = str(tmp_path / str(row.model_id))
+        about = {"class": row.model_class, "version": row.version, "numFeatures": row.num_features, "numClasses": row.num_classes}
+        spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+        data = saved.where(F.col("model_id") == row.model_id).select(array_to_vector("weights").alias("weights"), "intercept", "threshold")
+        data.coalesce(1).write.parquet(f"{path}/data")
+    loaded = model_store.read_model_directories(spark, str(tmp_path))
+    models = [{m.model_id: m for m in model_store.load_stored_models(table, maps)} for table in (saved, loaded)]
+    assert len(models[0]) == 5 and models[0] == models[1]
