@@ -133,14 +133,13 @@ def class_probability_rows(
 ) -> DataFrame:
     """One row per (key, class) with the class probability, computed without overflow.
 
-    The margin array is computed once per row; ``posexplode`` then yields one row per class,
-    and each probability is ``1 / sum_j exp(m_j - m_k)``: every term is finite or +inf (which
-    gives probability 0), and the sum is at least 1, so nothing overflows or divides by zero.
+    Margins, their maximum and the sum of ``exp(m_j - max)`` are computed once per row and shared by its
+    classes.  The largest term is 1, so nothing overflows or divides by zero.
     """
-    with_m = rows.select(key, margins(model, features).alias("m"))
-    per_class = with_m.select(key, "m", F.posexplode("m").alias("class", "margin"))
-    total = F.aggregate("m", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("margin")))
-    return per_class.select(key, F.col("class").cast("int").alias("class"), (F.lit(1.0) / total).alias("probability"))
+    with_m = rows.select(key, margins(model, features).alias("m")).withColumn("top", F.array_max("m"))
+    summed = with_m.withColumn("total", F.aggregate("m", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("top"))))
+    per_class = summed.select(key, "top", "total", F.posexplode("m").alias("class", "margin"))
+    return per_class.select(key, F.col("class").cast("int").alias("class"), (F.exp(F.col("margin") - F.col("top")) / F.col("total")).alias("probability"))
 
 
 def class_rows(rows: DataFrame, key: str, values: Column, value_name: str) -> DataFrame:

@@ -100,12 +100,10 @@ def metrics_by_grade_decoded(spark: SparkSession, folder: str) -> DataFrame:
     maps = _label_maps(spark, folder)
     as_grade = maps.select("model_id", F.col("label"), F.col("value").alias("grade"))
     as_pred = maps.select("model_id", F.col("label").alias("prediction"), F.col("value").alias("predicted_grade"))
-    log = distinct_log(spark, folder).where(F.col("label").isNotNull())
-    decoded = log.join(as_grade, ["model_id", "label"], "left").join(as_pred, ["model_id", "prediction"], "left")
+    # Only the few cells of the confusion matrix are decoded, not every logged row.
+    decoded = log_cells(spark, folder).join(as_grade, ["model_id", "label"], "left").join(as_pred, ["model_id", "prediction"], "left")
     hit = F.coalesce(F.col("predicted_grade") == F.col("grade"), F.lit(False))
-    out = decoded.groupBy("model_id", "grade").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(hit).cast("bigint").alias("correct")
-    )
+    out = decoded.groupBy("model_id", "grade").agg(F.sum("n").alias("rows"), F.sum(F.when(hit, F.col("n")).otherwise(0)).alias("correct"))
     return out.select("model_id", "grade", "rows", "correct", (F.col("correct") / F.col("rows")).alias("recall"))
 
 

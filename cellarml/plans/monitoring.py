@@ -21,7 +21,8 @@ from cellarml.plans.scoring import DEFAULT_MODEL, scored_samples, stored_model
 from cellarml.sources.model_store import scoring_table
 from cellarml.sources.tables import read_table
 
-DRIFT_ACCURACY = 100000
+# A rank error of 1 in 5,000; finer sketches would only be larger to merge.
+DRIFT_ACCURACY = 5000
 
 
 def first_requests(spark: SparkSession, folder: str) -> DataFrame:

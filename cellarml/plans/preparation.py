@@ -21,7 +21,7 @@ from cellarml.sources.tables import new_job_folder, read_table
 
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # Rank accuracy of the quantile sketch: the rank error is at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 100000
+QUANTILE_ACCURACY = 5000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Columns whose sketch estimate is at most this many values are recounted exactly.
