@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarml.functions.columns import all_present
 from cellarml.layout import MEASUREMENTS, TARGET
