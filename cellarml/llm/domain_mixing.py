@@ -26,7 +26,8 @@ from cellarml.sources.tables import saved
 
 #: Words, and runs of other characters, as the classifier sees them.
 _PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
-FEATURES = 2**15
+FEATURES = 2**14
+SAMPLE_PARTITIONS = 8
 #: Largest miss of a target, as a share of all tokens, and most steps taken to get there.
 MISS, STEPS = 1e-4, 60
 
@@ -72,7 +73,9 @@ def _featured(docs: DataFrame, text: str) -> DataFrame:
 
 def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain") -> DomainModel:
     """Fit the classifier on ``labelled``, a bounded sample; rows without a domain are left out."""
-    rows = saved(_featured(labelled.where(F.col(domain).isNotNull()).select(F.col(text).alias("_text"), F.col(domain).cast("string").alias("_domain")), "_text").select("_features", "_domain"))
+    known = labelled.where(F.col(domain).isNotNull()).select(F.col(text).alias("_text"), F.col(domain).cast("string").alias("_domain"))
+    # Every pass over the sample sends one gradient per partition, so a bounded sample has few.
+    rows = saved(_featured(known, "_text").select("_features", "_domain").repartition(SAMPLE_PARTITIONS))
     domains = [r[0] for r in rows.select("_domain").distinct().orderBy("_domain").collect()]
     if len(domains) < 2:
         return DomainModel(domains)

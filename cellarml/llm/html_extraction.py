@@ -38,10 +38,10 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar status".split())
 #: Words in class and id names that mark furniture.
 FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
+    """ad adbox ads adsbygoogle adsense adslot adunit advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus
     footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination paywall popup
-    promo promotion related replies respond search share sharing shoutbox sidebar signup skip social sponsor sponsored
-    subscribe subscription toolbar topbar widget widgets""".split()
+    promo promotion related replies respond search share sharing shoutbox sidebar sidenav signup skip social sponsor sponsored
+    subscribe subscription toolbar topbar topnav widget widgets""".split()
 )
 #: The same, unless they stand inside an article, where they hold its title.
 HEADER_NAMES = frozenset("header pageheader siteheader".split())

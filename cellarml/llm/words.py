@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 
 #: Bytes of text that are hashed at once; it bounds the working memory of a task.  A longer text is taken alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _STEP = 0x9E3779B97F4A7C15
 _RUN_STEP = 0xD6E8FEB86659FD93
