@@ -13,7 +13,7 @@ and one node that it hangs together with.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from math import comb
 
@@ -152,25 +152,25 @@ def _links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[found], "with": nodes[root[found]], "links": links[found]})
 
 
-def _links_of_groups(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
-    """Handles rows that come group by group, a group's rows possibly in several batches."""
+def each_group(batches: Iterator[pd.DataFrame], compare: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compares rows that come group by group, a group's rows possibly in several batches."""
     group = ["bucket", "low", "high"]
     rest: list[pd.DataFrame] = []
     for batch in batches:
         ends = np.flatnonzero((batch[group].to_numpy()[1:] != batch[group].to_numpy()[:-1]).any(axis=1)) + 1
         parts = [batch.iloc[a:b] for a, b in zip([0, *ends], [*ends, len(batch)], strict=True)]
         if rest and len(batch) and (rest[-1][group].iloc[-1] != batch[group].iloc[0]).any():
-            yield _links(pd.concat(rest, ignore_index=True), similarity)
+            yield compare(pd.concat(rest, ignore_index=True))
             rest = []
         for part in parts[:-1]:
-            yield _links(pd.concat([*rest, part], ignore_index=True), similarity)
+            yield compare(pd.concat([*rest, part], ignore_index=True))
             rest = []
         rest.append(parts[-1])
     if rest:
-        yield _links(pd.concat(rest, ignore_index=True), similarity)
+        yield compare(pd.concat(rest, ignore_index=True))
 
 
-def _compared_groups(nodes: DataFrame) -> DataFrame:
+def compared_groups(nodes: DataFrame) -> DataFrame:
     """Groups of nodes that share a band: ``bucket``, ``low``, ``high`` name the group, with ``band``, ``side`` and ``node``."""
     rows = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -208,7 +208,7 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         .agg(F.count(F.lit(1)).alias("copies"), F.min("_id").alias("least"), F.min(F.struct("_id", "_hash")).alias("one"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    groups = saved(_compared_groups(nodes))
+    groups = saved(compared_groups(nodes))
     compared = groups.select("node").distinct().join(nodes.select("node", "copies", "one"), "node")
     details = from_texts(F.col("_text"), "hashes binary, runs binary", lambda: features)
     texts = named.join(checked_broadcast(saved(compared)), F.col("_id").eqNullSafe(F.col("one._id")) & F.col("_hash").eqNullSafe(F.col("one._hash")))
@@ -216,7 +216,7 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     by = ["bucket", "low", "high"]
     found = saved(
         groups.join(detailed, "node").repartition(*by).sortWithinPartitions(*by)
-        .mapInPandas(lambda batches: _links_of_groups(batches, similarity), "node long, with long, links long")
+        .mapInPandas(lambda batches: each_group(batches, lambda group: _links(group, similarity)), "node long, with long, links long")
     )
     component = connected_components(found.select(F.col("node").alias("a"), F.col("with").alias("b")))
     linked = nodes.select("copy", "copies", "least", "node").join(component, "node", "left").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

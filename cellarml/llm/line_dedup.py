@@ -1,4 +1,4 @@
-"""Removing lines that repeat across documents, exactly or with one word changed.
+"""Removing lines that repeat across documents, exactly or with few words changed.
 
 Two lines are one edit apart if they become equal by leaving out a word of one or of both.  So every
 line emits its deletion neighbourhood, the hashes of the line without each of its words, and lines
@@ -6,7 +6,9 @@ that meet in a hash are near copies.  One word apart also means that one half of
 unchanged; only lines that share a half with another line emit neighbourhoods, which for most
 collections is a few lines in a hundred.  Each group keeps its earliest line.
 
-Nothing grows with the square of a group: lines are compared with the earliest of their group only.
+Long lines may differ in more words, one in ``WORDS_PER_EDIT``.  So few edits leave a run of
+``UNCHANGED`` words as it is, and of each such run both lines choose the same fingerprint.  Long lines
+that share one are compared whole, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,10 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.llm.columns import from_texts, from_values
+from cellarml.llm.decontamination import fingerprints
+from cellarml.llm.jaccard_join import compared_groups, each_group
 from cellarml.llm.tables import stored
 from cellarml.llm.words import Words, after, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
@@ -26,16 +31,23 @@ from cellarml.sources.tables import saved
 #: Lines of fewer words are common phrases and stay; lines of fewer than ``NEAR_WORDS`` are removed if equal only.
 LEAST_WORDS, NEAR_WORDS = 5, 10
 
-LINES = "lines array<struct<no: int, line: long, halves: array<long>>>"
+#: Lines may differ in one word of so many in the shorter one, and in one word anyway; from ``LONG_WORDS`` on that is two or more.
+WORDS_PER_EDIT = 20
+LONG_WORDS = 2 * WORDS_PER_EDIT
+#: Words in a row that so few edits leave unchanged somewhere in a long line (38 words in 3 runs), and words in a fingerprint.
+UNCHANGED, RUN = 13, 6
+
+LINES = "lines array<struct<no: int, line: long, parts: array<long>>>"
 #: Kinds of variants: a line with a gap at some word, a whole line, a line from which a word was taken.
 GAP, WHOLE, SHORTENED = 0, 1, 2
 
 
 def line_keys(texts: Sequence[str | None]) -> list[tuple[list[tuple]]]:
-    """For each text, the number, hash and half hashes of its lines that have ``LEAST_WORDS`` words.
+    """For each text, the number, hash and part hashes of its lines that have ``LEAST_WORDS`` words.
 
     A line of ``n`` words has halves of ``n // 2`` and ``(n - 1) // 2`` words at either end, so that it
-    shares one with every line that is one word longer, shorter or different.
+    shares one with every line that is one word longer, shorter or different.  The parts of a long line
+    are its fingerprints.
     """
     lines = [(t or "").split("\n") for t in texts]
     words = Words([line for text in lines for line in text], letters_and_digits())
@@ -46,20 +58,41 @@ def line_keys(texts: Sequence[str | None]) -> list[tuple[list[tuple]]]:
     for half in (count // 2, np.maximum(count - 1, 0) // 2):
         size = half.astype(np.uint64) * np.uint64(2)
         halves += [mix(words.sums(first, first + half) + size), mix(words.sums(last - half, last) + size + np.uint64(1))]
-    keys = np.stack(halves, axis=1).view(np.int64)
+    keys, prints = np.stack(halves, axis=1).view(np.int64), _fingerprints(words)
+
+    def parts(i: int) -> list[int]:
+        return sorted({*(keys[i].tolist() if NEAR_WORDS <= count[i] <= LONG_WORDS else []), *prints[i]})
+
     out, at = [], 0
     for text in lines:
-        rows = [i for i in range(at, at + len(text)) if count[i] >= LEAST_WORDS]
-        out.append(([(i - at, int(whole[i]), sorted(set(keys[i].tolist())) if count[i] >= NEAR_WORDS else []) for i in rows],))
+        out.append(([(i - at, int(whole[i]), parts(i)) for i in range(at, at + len(text)) if count[i] >= LEAST_WORDS],))
         at += len(text)
     return out
 
 
+def _fingerprints(words: Words) -> list[list[int]]:
+    """Fingerprints of each line that is long; any ``UNCHANGED`` words that two lines share have a common one."""
+    at, prints = fingerprints(words, UNCHANGED, RUN)
+    bounds, count = np.searchsorted(at, words.first), np.diff(words.first)
+    return [np.unique(prints[a:b]).view(np.int64).tolist() if n >= LONG_WORDS else [] for a, b, n in zip(bounds, bounds[1:], count, strict=False)]
+
+
+def long_parts(lines: Sequence[str | None]) -> list[tuple[list[int]]]:
+    """The fingerprints of each line, none for a line that is not long."""
+    return [(prints,) for prints in _fingerprints(Words([(line or "").replace("\n", " ") for line in lines], letters_and_digits()))]
+
+
 def variants(lines: Sequence[str | None]) -> list[tuple[list[tuple[int, int]]]]:
-    """The deletion neighbourhood of each line: hashes and kinds.  Equal hashes mean at most one edit."""
+    """The deletion neighbourhood of each line: hashes and kinds.  Equal hashes mean at most one edit.
+
+    Lines of more than ``LONG_WORDS`` words have none, they are compared by their fingerprints.
+    """
     words = Words([(line or "").replace("\n", " ") for line in lines], letters_and_digits())
     out = []
     for a, b in zip(words.first, words.first[1:], strict=False):
+        if b - a > LONG_WORDS:
+            out.append(([],))
+            continue
         gap = np.arange(a, b)
         left = words.sums(np.full_like(gap, a), gap) + after(words.sums(gap + 1, np.full_like(gap, b)), gap - a)
         n = int(b - a)
@@ -86,15 +119,76 @@ def within_one_edit(pairs: Sequence[dict]) -> list[tuple[bool]]:
     return out
 
 
+def within_edits(words: Words, i: int, j: int, most: int) -> bool:
+    """Whether the texts ``i`` and ``j`` become equal by adding, leaving out or changing ``most`` words.
+
+    ``far[most + 1 + k]`` is how many words of ``i`` can be matched by the edits so far with ``k`` fewer of ``j``.
+    """
+    a, b = int(words.first[i]), int(words.first[j])
+    n, m = int(words.first[i + 1]) - a, int(words.first[j + 1]) - b
+    if abs(n - m) > most:
+        return False
+    k = np.arange(-most - 1, most + 2)
+    end = np.minimum(n, m + k)
+    far = np.where(k == 0, 0, -n - m - most - 2)
+    for edits in range(most + 1):
+        if edits:
+            far[1:-1] = np.maximum(np.maximum(far[1:-1], far[:-2]) + 1, far[2:])
+            far = np.minimum(far, end)
+        on = np.flatnonzero(far >= 0)
+        x = far[on]
+        for step in (1 << s for s in reversed(range(min(n, m).bit_length()))):
+            fits = np.flatnonzero(x + step <= end[on])
+            p, q = a + x[fits], b + x[fits] - k[on][fits]
+            x[fits[words.sums(p, p + step) == words.sums(q, q + step)]] += step
+        far[on] = x
+        if far[most + 1 + n - m] >= n:
+            return True
+    return False
+
+
+def _later_copies(group: pd.DataFrame) -> pd.DataFrame:
+    """Nodes of a group whose lines are near an earlier one, that is one of a lower number.
+
+    If the group has two sides, only lines of different sides are compared.
+    """
+    group = group.sort_values("node", ignore_index=True)
+    words, side = Words(group["said"].tolist(), letters_and_digits()), group["side"].to_numpy()
+    count, codes = np.diff(words.first), np.unique(words.hashes, return_inverse=True)[1]
+    said = [np.unique(codes[a:b]) for a, b in zip(words.first, words.first[1:], strict=False)]
+    seen, near = np.zeros(len(codes), bool), []
+    for i in range(1, len(group)):
+        most = np.maximum(np.minimum(count[:i], count[i]) // WORDS_PER_EDIT, 1)
+        others = np.flatnonzero((np.abs(count[:i] - count[i]) <= most) & ((side[:i] != side[i]) | (not side.any())))
+        seen[said[i]] = True
+        # Every edit takes away one word at most.
+        others = [j for j in others if len(said[j]) - np.count_nonzero(seen[said[j]]) <= most[j]]
+        seen[said[i]] = False
+        if any(within_edits(words, i, j, int(most[j])) for j in others):
+            near.append(i)
+    return group.loc[near, ["node"]]
+
+
+def _near_long_copies(said: DataFrame) -> DataFrame:
+    """Long lines (their hashes) that are near an earlier one."""
+    parts = from_texts(F.col("said"), "p array<long>", lambda: long_parts).getField("p")
+    # Numbers in the order of the lines.
+    nodes = saved(said.select("line", "first", "said", parts.alias("bands")).where(F.size("bands") > 0).orderBy("first").withColumn("node", F.monotonically_increasing_id()))
+    by = ["bucket", "low", "high"]
+    groups = compared_groups(nodes).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by)
+    near = groups.mapInPandas(lambda batches: each_group(batches, _later_copies), "node long").distinct()
+    return nodes.join(near, "node").select("line")
+
+
 def _near_copies(lines: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Lines (their hashes) that are one edit from an earlier line.
+    """Lines (their hashes) that are near an earlier line.
 
-    Most halves and variants occur once.  So keys alone are counted first, and the rows behind them are
+    Most parts and variants occur once.  So keys alone are counted first, and the rows behind them are
     looked up for the few that recur.
     """
-    halves = lines.select(F.explode("halves").alias("half"), "line")
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
-    suspects = saved(halves.join(checked_broadcast(saved(shared)), "half", "left_semi").select("line").distinct())
+    parts = lines.select(F.explode("parts").alias("part"), "line")
+    shared = parts.groupBy("part").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("part")
+    suspects = saved(parts.join(checked_broadcast(saved(shared)), "part", "left_semi").select("line").distinct())
     placed = saved(firsts.select("line", "first").join(checked_broadcast(suspects), "line"))
     text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
     said = saved(
@@ -111,7 +205,7 @@ def _near_copies(lines: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFr
     pairs = met.join(groups, "key").select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
     texts = pairs.join(said.select("line", F.col("said").alias("a")), "line").join(said.select(F.col("line").alias("earlier"), F.col("said").alias("b")), "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
-    return checked.where("near").select("line").distinct()
+    return checked.where("near").select("line").union(_near_long_copies(said)).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", result: str = "removed_lines") -> DataFrame:
@@ -120,7 +214,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     Earlier means a lower ``key`` (null first), then an earlier line of the same text.  Lines are split
     at newlines and compared without case and punctuation.  Lines of ``LEAST_WORDS`` words are removed if
     they equal an earlier one, lines of ``NEAR_WORDS`` words also if one word is added, left out or
-    changed.  Other lines stay as they are.  Every row comes back once, with an empty text if nothing is
+    changed, or one in ``WORDS_PER_EDIT`` words of a long line.  Other lines stay as they are.  Every row comes back once, with an empty text if nothing is
     left.  Null and empty texts stay.  Rows with equal key and equal text are one document: both keep
     the same lines.  A column already named ``result`` is replaced.
     """

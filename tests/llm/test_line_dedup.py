@@ -1,6 +1,7 @@
 import random
 
-from cellarml.llm.line_dedup import remove_repeated_lines, within_one_edit
+from cellarml.llm.line_dedup import remove_repeated_lines, within_edits, within_one_edit
+from cellarml.llm.words import Words, letters_and_digits
 
 
 def near(a, b):
@@ -18,6 +19,46 @@ def test_one_edit():
         assert within_one_edit([{"a": " ".join(a), "b": " ".join(b)}]) == [(near(a, b),)]
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        left, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            left, row[j] = row[j], min(left + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_several_edits():
+    random.seed(3)
+    for _ in range(500):
+        a, b = ([random.choice("xyz") for _ in range(random.randint(0, 9))] for _ in range(2))
+        words = Words([" ".join(a), " ".join(b)], letters_and_digits())
+        assert [within_edits(words, 0, 1, most) for most in range(6)] == [distance(a, b) <= most for most in range(6)]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    random.seed(4)
+    docs, lines = [], []
+    for _ in range(60):
+        n = random.choice([38, 39, 40, 41, 60, 100])
+        first = [f"w{random.randrange(5000)}" for _ in range(n)]
+        for _ in range(6):
+            line = list(first)
+            for _ in range(random.randint(0, n // 20 + 2)):
+                i = random.randrange(len(line))
+                line[i : i + random.randint(0, 1)] = random.choice([[], ["x"], ["y"]])
+            lines.append(line)
+    # One beginning that more lines share than are compared at once.
+    lines += [[*"abcdefghijklmnopqrstuvw", *(f"v{random.randrange(900)}" for _ in range(18))] for _ in range(300)]
+    random.shuffle(lines)
+    docs = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    most = lambda a, b: max(1, min(len(a), len(b)) // 20)
+    alike = lambda a, b: abs(len(a) - len(b)) <= most(a, b) and len(set(a) - set(b)) <= most(a, b) and distance(a, b) <= most(a, b)
+    left = {i for i, line in enumerate(lines) if not any(alike(line, e) for e in lines[:i])}
+    got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("text != ''").collect()
+    assert {r.doc_id for r in got} == left
+
+
 def expected(docs):
     places = sorted((d, n, line.lower().replace(".", "").split()) for d, t in docs for n, line in enumerate(t.split("\n")))
     gone = {
