@@ -28,8 +28,8 @@ from cellarml.llm.words import Words, after, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
 from cellarml.sources.tables import saved
 
-#: Lines of fewer words are common phrases and stay; lines of fewer than ``NEAR_WORDS`` are removed if equal only.
-LEAST_WORDS, NEAR_WORDS = 5, 10
+#: Lines of fewer words are removed only if they equal a line of an earlier document; within a document they are refrains and list items.
+NEAR_WORDS = 5
 
 #: Lines may differ in one word of so many in the shorter one, and in one word anyway; from ``LONG_WORDS`` on that is two or more.
 WORDS_PER_EDIT = 20
@@ -37,13 +37,13 @@ LONG_WORDS = 2 * WORDS_PER_EDIT
 #: Words in a row that so few edits leave unchanged somewhere in a long line (38 words in 3 runs), and words in a fingerprint.
 UNCHANGED, RUN = 13, 6
 
-LINES = "lines array<struct<no: int, line: long, parts: array<long>>>"
+LINES = "lines array<struct<no: int, line: long, short: boolean, parts: array<long>>>"
 #: Kinds of variants: a line with a gap at some word, a whole line, a line from which a word was taken.
 GAP, WHOLE, SHORTENED = 0, 1, 2
 
 
 def line_keys(texts: Sequence[str | None]) -> list[tuple[list[tuple]]]:
-    """For each text, the number, hash and part hashes of its lines that have ``LEAST_WORDS`` words.
+    """For each text, the number and hash of its lines that have words, whether they are short, and their part hashes.
 
     A line of ``n`` words has halves of ``n // 2`` and ``(n - 1) // 2`` words at either end, so that it
     shares one with every line that is one word longer, shorter or different.  The parts of a long line
@@ -65,7 +65,7 @@ def line_keys(texts: Sequence[str | None]) -> list[tuple[list[tuple]]]:
 
     out, at = [], 0
     for text in lines:
-        out.append(([(i - at, int(whole[i]), parts(i)) for i in range(at, at + len(text)) if count[i] >= LEAST_WORDS],))
+        out.append(([(i - at, int(whole[i]), bool(count[i] < NEAR_WORDS), parts(i)) for i in range(at, at + len(text)) if count[i]],))
         at += len(text)
     return out
 
@@ -212,9 +212,10 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     """``docs`` without lines that an earlier line repeats, and the number of lines removed in ``result``.
 
     Earlier means a lower ``key`` (null first), then an earlier line of the same text.  Lines are split
-    at newlines and compared without case and punctuation.  Lines of ``LEAST_WORDS`` words are removed if
-    they equal an earlier one, lines of ``NEAR_WORDS`` words also if one word is added, left out or
-    changed, or one in ``WORDS_PER_EDIT`` words of a long line.  Other lines stay as they are.  Every row comes back once, with an empty text if nothing is
+    at newlines and compared without case and punctuation.  Lines of ``NEAR_WORDS`` words are removed if
+    they equal an earlier one, also with one word added, left out or changed, or one in ``WORDS_PER_EDIT``
+    words of a long line.  Shorter lines are removed if they equal a line of an earlier document.  Lines
+    without words stay.  Every row comes back once, with an empty text if nothing is
     left.  Null and empty texts stay.  Rows with equal key and equal text are one document: both keep
     the same lines.  A column already named ``result`` is replaced.
     """
@@ -224,8 +225,10 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     near = _near_copies(lines, firsts, named).withColumn("near", F.lit(True))
     repeated = saved(firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")))
+    document = lambda at: F.struct(f"{at}._id", f"{at}._copy")
     gone = (
-        lines.select("line", place.alias("place")).join(checked_broadcast(repeated), "line").where("near or place != first")
+        lines.select("line", "short", place.alias("place")).join(checked_broadcast(repeated), "line")
+        .where(F.col("near") | F.when(F.col("short"), document("place") != document("first")).otherwise(F.col("place") != F.col("first")))
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone"))
     )
     # Packed into one column, the rows may have columns of any name.

@@ -62,8 +62,8 @@ def test_long_lines_may_differ_in_more_words(spark):
 def expected(docs):
     places = sorted((d, n, line.lower().replace(".", "").split()) for d, t in docs for n, line in enumerate(t.split("\n")))
     gone = {
-        (d, n) for i, (d, n, line) in enumerate(places) if len(line) >= 5
-        and any(line == e or min(len(line), len(e)) >= 10 and near(line, e) for _, _, e in places[:i])
+        (d, n) for i, (d, n, line) in enumerate(places)
+        if line and any(line == e and (len(line) >= 5 or d != o) or min(len(line), len(e)) >= 5 and near(line, e) for o, _, e in places[:i])
     }
     return {d: "\n".join(line for n, line in enumerate(t.split("\n")) if (d, n) not in gone) for d, t in docs}
 
@@ -94,6 +94,12 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(docs.limit(0)).columns == ["doc_id", "text", "_gone", "removed_lines"]
 
 
+def test_short_lines_of_earlier_documents_go(spark, texts):
+    docs = texts(["Home page\n\nfirst\nfirst", "home page.\n\nsecond\n---", "one two three four five\nthird\n---", "one two 3 four five\nHome page"])
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == {0: "Home page\n\nfirst\nfirst", 1: "\nsecond\n---", 2: "one two three four five\nthird\n---", 3: ""}
+
+
 def test_repeated_rows_keep_the_same_lines(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 2, "doc_id long, text string")
     assert [r.text for r in remove_repeated_lines(docs).collect()] == ["a b c d e f"] * 2
