@@ -32,9 +32,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each class of near duplicates."""
-    copies = saved(link_near_duplicates(docs).where("doc_id != class_id").select("doc_id"))
-    return docs.join(checked_broadcast(copies), "doc_id", "left_anti").select(docs.columns)
+    """The first document of each class of near duplicates.
+
+    Ids may be missing or repeated, so rows are told apart by a number of their own, which is stored with
+    them.  The first row is the one with the lowest id; rows without an id come last.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    linked = link_near_duplicates(rows.select(key.alias("key"), "doc.text"), key="key")
+    copies = saved(linked.where("key.row != class_id.row").select("key.row"))
+    return rows.join(checked_broadcast(copies), "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
