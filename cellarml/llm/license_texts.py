@@ -17,12 +17,42 @@ NOTICES: dict[str, list[str]] = {
         subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.""",
     ],
+    "MIT-0": [
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+        (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.""",
+    ],
     "BSD-2-Clause": [
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
         conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following
         disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
         disclaimer in the documentation and/or other materials provided with the distribution.""",
     ],
+    "BSD-3-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution. Neither the name of the copyright holder
+        nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written
+        permission.""",
+    ],
+    "BSD-4-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution. All advertising materials mentioning
+        features or use of this software must display the following acknowledgement: This product includes software developed by the
+        organization. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.""",
+    ],
+    "ISC": [
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that
+        the above copyright notice and this permission notice appear in all copies.""",
+    ],
+    "0BSD": [
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS
+        PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE""",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as
@@ -49,4 +79,59 @@ NOTICES: dict[str, list[str]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC0-1.0": [
+        "This work is licensed under a Creative Commons Zero v1.0 Universal License.",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the
+        public domain worldwide. This software is distributed without any warranty.""",
+    ],
+    "Unlicense": [
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or
+        distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+        means.""",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as
+        published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    ],
+    "LGPL-2.0": [
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as
+        published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as
+        published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as
+        published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    ],
+    "EPL-2.0": [
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at
+        https://www.eclipse.org/legal/epl-2.0/.""",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
+}
+
+# Earlier versions of the Creative Commons licenses have the same notices but for the version.
+NOTICES |= {
+    name.replace("4.0", version): [n.replace("4.0 International", f"{version} {scope}").replace("4.0", version) for n in notices]
+    for name, notices in NOTICES.items() if name.startswith("CC-BY")
+    for version, scope in (("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
 }

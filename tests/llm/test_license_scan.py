@@ -15,3 +15,9 @@ def test_notices_are_found_where_they_stand(spark, texts):
     first = got[1][0]
     assert 0.8 <= first.coverage < 1 and docs[1][first.start : first.end].startswith("This program")
     assert scan_licenses(texts(["a"]).limit(0)).count() == 0
+
+
+def test_each_notice_is_told_from_similar_ones(spark, texts):
+    known = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
+    got = {r.doc_id: r.license_matches for r in scan_licenses(texts([f"Some program.\n{notice}\nMore." for _, notice in known])).collect()}
+    assert [[m.license for m in got[i]] for i in range(len(known))] == [[name] for name, _ in known]
