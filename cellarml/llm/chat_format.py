@@ -11,18 +11,21 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from cellarml.llm.columns import from_values
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Turn = tuple[str, str]  # role and text
 SPANS = "array<struct<start: int, end: int>>"
 SAMPLES = f"array<struct<text: string, turns: {SPANS}, loss: {SPANS}>>"
 #: A character that stands in for a turn's text to find where the template puts it.
 MARK = "\ue000"
+#: Turns that the report formats at once.  Its template writes every turn by itself, so few turns only save time.
+REPORT_TURNS = 50
 
 
 class MarkedTemplate:
@@ -89,23 +92,45 @@ def format_conversations(
     turns: DataFrame, render: Callable[[Sequence[Turn]], str], conversation: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text",
     turns_at_once: int = 1000,
 ) -> DataFrame:
-    """One row for each conversation, or each ``turns_at_once`` turn numbers of a longer one.
+    """One row for each conversation, or each ``turns_at_once`` turns of a longer one.
 
     Columns: ``conversation``, ``part`` (0 for the first turns) and ``samples``, the formatted texts with
     the spans of their turns and of the text to learn, in characters from 0.  Rows count by ``order``, a
     missing one first; rows equal in it count by role and text, and repeated rows are turns of their
     own.  A null role or text is empty.  A conversation id may be null.  Other columns are left out.
+    The parts of a conversation follow each other in one partition; only one part is held at a time.
     """
-
-    def format_all(conversations: Sequence[list[dict]]) -> list[tuple[list[dict]]]:
-        return [(render_samples([(t["role"], t["text"]) for t in c], render),) for c in conversations]
-
     rows = turns.select(
-        F.col(conversation), F.coalesce(F.floor(F.col(order) / turns_at_once), F.lit(0)).alias("part"),
-        F.struct(F.col(order).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text")).alias("_row"),
+        F.col(conversation).alias("id"), F.col(order).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
-    grouped = rows.groupBy(conversation, "part").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
-    return grouped.select(conversation, "part", from_values(F.col("_rows"), f"samples {SAMPLES}", lambda: format_all).getField("samples").alias("samples"))
+    made = StructType([rows.schema["id"], *StructType.fromDDL(f"part long, samples {SAMPLES}")])
+
+    def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema, out, size = to_arrow_schema(made), [], 0
+        for key, part, said in _parts(batches, turns_at_once):
+            out.append({"id": key, "part": part, "samples": render_samples(said, render)})
+            size += len(said)
+            if size >= turns_at_once:
+                yield pa.RecordBatch.from_pylist(out, schema)
+                out, size = [], 0
+        yield pa.RecordBatch.from_pylist(out, schema)
+
+    ordered = rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text")
+    return ordered.mapInArrow(format_all, made).withColumnRenamed("id", conversation)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[object, int, list[Turn]]]:
+    """Id, number and turns of each part, of ordered rows."""
+    key, part, said = None, 0, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if said and (row["id"] != key or len(said) == most):
+                yield key, part, said
+                part, said = part + 1 if row["id"] == key else 0, []
+            key = row["id"]
+            said.append((row["role"], row["text"]))
+    if said:
+        yield key, part, said
 
 
 def format_report(turns: DataFrame, template: MarkedTemplate | None = None) -> DataFrame:
@@ -115,22 +140,48 @@ def format_report(turns: DataFrame, template: MarkedTemplate | None = None) -> D
     other one the text to learn, both without the template's marks and escapes.
     """
     template = template or MarkedTemplate()
-
-    def read(conversations: Sequence[list[list[dict]]]) -> list[tuple]:
-        out = []
-        for parts in conversations:
-            samples = [s for part in parts for s in part["samples"]]
-            said = [t for s in samples for t in template.turns(s["text"])]
-            learned = "".join(template.unescape(s["text"][x["start"] : x["end"]]) for s in samples for x in s["loss"])
-            out.append((
-                len(said), _sha256("".join(f"{role}\n{text}\n" for role, text in said)), len(learned), _sha256(learned), sum(len(s["text"]) for s in samples),
-            ))
-        return out
-
+    parts = format_conversations(turns, template, turns_at_once=REPORT_TURNS)
     fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    parts = format_conversations(turns, template).groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "samples"))).alias("_parts"))
-    return parts.select("conv_id", from_values(F.col("_parts"), fields, lambda: read).alias("_read")).select("conv_id", "_read.*")
-
-
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+    made = StructType([parts.schema["conv_id"], *StructType.fromDDL(fields)])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema, digest = to_arrow_schema(made), None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if row["part"] == 0:
+                    if digest:
+                        out.append(digest.row())
+                    digest = _Digest(row["conv_id"])
+                digest.add(row["samples"], template)
+            yield pa.RecordBatch.from_pylist(out, schema)
+        if digest:
+            yield pa.RecordBatch.from_pylist([digest.row()], schema)
+
+    return parts.mapInArrow(read, made)
+
+
+class _Digest:
+    """Running counts and hashes of one conversation."""
+
+    def __init__(self, conversation: object) -> None:
+        self.conversation, self.turns, self.learned, self.formatted = conversation, 0, 0, 0
+        self.said_hash, self.learned_hash = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, samples: Sequence[dict], template: MarkedTemplate) -> None:
+        for sample in samples:
+            text = sample["text"]
+            self.formatted += len(text)
+            for role, said in template.turns(text):
+                self.turns += 1
+                self.said_hash.update(f"{role}\n{said}\n".encode("utf-8", "surrogatepass"))
+            for span in sample["loss"]:
+                learned = template.unescape(text[span["start"] : span["end"]])
+                self.learned += len(learned)
+                self.learned_hash.update(learned.encode("utf-8", "surrogatepass"))
+
+    def row(self) -> dict:
+        return {
+            "conv_id": self.conversation, "n_turns": self.turns, "turns_sha256": self.said_hash.hexdigest(), "loss_chars": self.learned,
+            "loss_sha256": self.learned_hash.hexdigest(), "formatted_chars": self.formatted,
+        }

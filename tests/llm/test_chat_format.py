@@ -52,3 +52,13 @@ def test_long_conversations_are_formatted_in_parts(spark):
     turns = spark.createDataFrame([(1, i, "user", str(i)) for i in range(25)], "conv_id long, turn long, role string, text string")
     parts = format_conversations(turns, TEMPLATE, turns_at_once=10).orderBy("part").collect()
     assert [len(p.samples[0].turns) for p in parts] == [10, 10, 5]
+
+
+def test_turns_without_numbers_are_formatted_in_parts(spark):
+    rows = [(None, None, "assistant", f"{i:03}") for i in range(125)] + [(1, 7, "assistant", "x")] * 15
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = format_conversations(turns, TEMPLATE, turns_at_once=50).orderBy("conv_id", "part").collect()
+    assert [(p.conv_id, p.part, len(p.samples[0].turns)) for p in parts] == [(None, 0, 50), (None, 1, 50), (None, 2, 25), (1, 0, 15)]
+    got = {r.conv_id: r for r in format_report(turns).collect()}
+    assert got[None].n_turns == 125 and got[None].loss_sha256 == hashlib.sha256("".join(f"{i:03}" for i in range(125)).encode()).hexdigest()
+    assert got[1].n_turns == 15 and got[1].loss_chars == 15
