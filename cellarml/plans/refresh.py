@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +22,16 @@ NO_GRADE = -1.0
 
 
 def compare_with_saved_models(
-    spark: SparkSession, samples: DataFrame, models_path: str, label_maps: DataFrame, since: str, new_model_path: str
+    spark: SparkSession, samples: DataFrame, models_path: str, label_maps: DataFrame, since: str, new_model_path: str,
+    model_ids: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Fit a model on the samples measured before ``since`` (UTC) and judge it and all saved models on the later ones.
 
-    The saved models are the directories below ``models_path``; those of a wrong shape have no row and
-    are listed by :func:`rejected_directories`.  The new model is saved at ``new_model_path``.  Every model's
+    The saved models are the directories below ``models_path``, whatever their names; ``model_ids`` says which
+    model's dictionary in ``label_maps`` a named one uses.  Those of a wrong shape have no row and are listed
+    by :func:`rejected_directories`.  The new model is saved at ``new_model_path``.  Every model's
     predictions are compared as grades, by its own dictionary.  ``chosen`` is the model with the highest
-    weighted F1, on ties the one with the lowest id, the new one last.
+    weighted F1, on ties the one with the lowest number, then the first name, the new one last.
     """
     rows = usable_samples(samples)
     early = F.unix_seconds("measured_at") < F.unix_seconds(F.lit(f"{since}T00:00:00Z").cast("timestamp"))
@@ -40,13 +42,13 @@ def compare_with_saved_models(
     try:
         new = models.fit_pivot_logistic(labelled, pivot_classes(dictionary), tol=PIVOT_TOL).with_dictionary(dictionary)
         model_store.save_model(spark, new, new_model_path)
-        out = [figures for block in _blocks(spark, models_path, label_maps, new) for figures in _judged(later, block)]
+        out = [figures for block in _blocks(spark, models_path, label_maps, new, model_ids) for figures in _judged(later, block)]
     finally:
         labelled.unpersist()
         later.unpersist()
-    best = min(out, key=lambda r: (-r[3], r[0] is None, r[0] or 0))
+    best = min(out, key=lambda r: (-r[3], r[0] is None, not (r[0] or "").isdecimal(), int(r[0]) if (r[0] or "").isdecimal() else 0, r[0] or ""))
     return spark.createDataFrame(
-        [("new" if r[0] is None else str(r[0]), *r[1:], r is best) for r in out], "model string, rows bigint, accuracy double, weighted_f1 double, chosen boolean"
+        [(r[0] or "new", *r[1:], r is best) for r in out], "model string, rows bigint, accuracy double, weighted_f1 double, chosen boolean"
     )
 
 
@@ -55,19 +57,21 @@ def _well_shaped() -> Column:
 
 
 def rejected_directories(spark: SparkSession, models_path: str) -> DataFrame:
-    """``model_id`` and sizes of saved models whose weights don't fit their classes and features."""
+    """``name`` and sizes of saved models whose weights don't fit their classes and features."""
     saved = model_store.read_model_directories(spark, models_path)
-    return saved.where(~_well_shaped()).select("model_id", "num_classes", "num_features", F.size("weights").alias("weights"))
+    return saved.where(~_well_shaped()).select("name", "num_classes", "num_features", F.size("weights").alias("weights"))
 
 
-def _blocks(spark: SparkSession, path: str, label_maps: DataFrame, new: LinearModel) -> Iterator[list[tuple[int | None, LinearModel]]]:
+def _blocks(
+    spark: SparkSession, path: str, label_maps: DataFrame, new: LinearModel, model_ids: Mapping[str, int] | None
+) -> Iterator[list[tuple[str | None, LinearModel]]]:
     yield [(None, new)]
-    saved = model_store.read_model_directories(spark, path)
+    saved = model_store.read_model_directories(spark, path, model_ids)
     for block in model_store.stored_model_blocks(saved.where(_well_shaped()), label_maps):
-        yield [(m.model_id, m) for m in block]
+        yield [(m.name, m) for m in block]
 
 
-def _judged(later: DataFrame, block: list[tuple[int | None, LinearModel]]) -> list[tuple[int | None, int, float, float]]:
+def _judged(later: DataFrame, block: list[tuple[str | None, LinearModel]]) -> list[tuple[str | None, int, float, float]]:
     scored = scoring.with_predictions(later, {f"p{i}": m for i, (_, m) in enumerate(block)})
     grades = [
         F.struct(F.lit(i).alias("at"), F.coalesce(m.dictionary.decode(f"p{i}").cast("double") if m.dictionary else F.lit(None), F.lit(NO_GRADE)).alias("prediction"))

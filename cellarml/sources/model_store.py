@@ -8,7 +8,7 @@ feature order and dictionary together, so a model can never be scored with the w
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cellarml.functions.columns import literal_map
 from cellarml.layout import MEASUREMENTS
 from cellarml.operators.labels import LabelDictionary
 
@@ -35,7 +36,7 @@ class LinearModel:
     ``weights`` is row-major ``num_classes x num_features``.  For a pivot model row 0 is zero.
     """
 
-    model_id: int
+    model_id: int | None
     num_classes: int
     num_features: int
     feature_names: tuple[str, ...]
@@ -44,6 +45,8 @@ class LinearModel:
     dictionary: LabelDictionary | None = None
     model_class: str = "logistic_pivot"
     extra: dict = field(default_factory=dict, compare=False)
+    #: Name of the directory that the model was read from.
+    name: str | None = field(default=None, compare=False)
 
     def weight(self, k: int, j: int) -> float:
         return self.weights[k * self.num_features + j]
@@ -51,7 +54,7 @@ class LinearModel:
     def with_dictionary(self, dictionary: LabelDictionary) -> "LinearModel":
         return LinearModel(
             self.model_id, self.num_classes, self.num_features, self.feature_names,
-            self.weights, self.intercepts, dictionary, self.model_class,
+            self.weights, self.intercepts, dictionary, self.model_class, name=self.name,
         )
 
 
@@ -86,8 +89,8 @@ def _from_stored_row(row) -> LinearModel:
     full = [0.0] * nf + weights
     # The layout stores an intercept, but its models were fitted without one and never add it.
     return LinearModel(
-        int(row["model_id"]), k, nf, names, tuple(full), (0.0,) * k,
-        model_class=row["model_class"] or "logistic_pivot",
+        None if row["model_id"] is None else int(row["model_id"]), k, nf, names, tuple(full), (0.0,) * k,
+        model_class=row["model_class"] or "logistic_pivot", name=row["name"] if "name" in row else None,
     )
 
 
@@ -127,7 +130,7 @@ def load_stored_models(
 
 def _with_dictionaries(rows, label_maps: DataFrame | None) -> list[LinearModel]:
     models = [_from_stored_row(row) for row in rows]
-    dicts = _dictionaries(label_maps, [m.model_id for m in models])
+    dicts = _dictionaries(label_maps, [m.model_id for m in models if m.model_id is not None])
     return [m.with_dictionary(dicts[m.model_id]) if m.model_id in dicts else m for m in models]
 
 
@@ -145,14 +148,19 @@ def load_stored_model(saved_models: DataFrame, model_id: int, label_maps: DataFr
     return load_stored_models(saved_models, label_maps, [model_id])[0]
 
 
-def read_model_directories(spark: SparkSession, path: str) -> DataFrame:
+def read_model_directories(spark: SparkSession, path: str, model_ids: Mapping[str, int] | None = None) -> DataFrame:
     """All models saved in the older layout below ``path``, one directory each, as rows of the stored table.
 
-    ``model_id`` is the directory's name.  ``metadata`` holds one line of JSON and ``data`` one row.  The
-    layout names no features: they are the measurements in their usual order.
+    ``name`` is the directory's name, whatever it is.  ``model_id`` says whose label dictionary the model
+    uses: the number that ``model_ids`` gives for the name, else the name itself if it is a number, else
+    null.  ``metadata`` holds one line of JSON and ``data`` one row.  The layout names no features: they are
+    the measurements in their usual order.
     """
+    given = literal_map(dict(model_ids or {}), "string", "bigint")
     def directory(part: str) -> Column:
-        return F.regexp_extract("_metadata.file_path", rf"([^/]+)/{part}/[^/]+$", 1).alias("directory")
+        # Paths are percent-encoded; the decoder would take a plus sign for a blank.
+        name = F.regexp_extract("_metadata.file_path", rf"([^/]+)/{part}/[^/]+$", 1)
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("directory")
 
     about = spark.read.schema("`class` string, version string, numFeatures int, numClasses int").json(f"{path}/*/metadata").select(
         directory("metadata"), F.col("class").alias("model_class"), "version", F.col("numFeatures").alias("num_features"), F.col("numClasses").alias("num_classes")
@@ -161,7 +169,7 @@ def read_model_directories(spark: SparkSession, path: str) -> DataFrame:
     weights = F.col("weights") if isinstance(rows.schema["weights"].dataType, ArrayType) else vector_to_array("weights")
     data = rows.select(directory("data"), weights.alias("weights"), "intercept", "threshold")
     return about.join(data, "directory").select(
-        F.col("directory").cast("bigint").alias("model_id"), "model_class", "version", "num_features", "num_classes", "weights", "intercept", "threshold",
+        F.coalesce(F.try_element_at(given, F.col("directory")), F.col("directory").try_cast("bigint")).alias("model_id"), F.col("directory").alias("name"), "model_class", "version", "num_features", "num_classes", "weights", "intercept", "threshold",
         F.array(*map(F.lit, MEASUREMENTS)).alias("feature_names"),
     )
 

@@ -1,12 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["wine_samples", "dataset_lines", "prediction_log", "score_requests", "saved_models", "label_maps", "tuning_grid"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,29 +30,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm(v):
-    import math
-
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(records) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in records), key=repr)

@@ -42,7 +42,7 @@ def test_tune_job_one_winner(spark, small):
 
 
 def test_request_drift_counts_against_bounds(spark, small):
-    from conftest import duck
+    from reference_tables import duck
 
     from cellarml.plans import monitoring
 

@@ -170,7 +170,7 @@ def test_vector_index_recodes_small_slots(spark):
 
 
 def test_approximate_sketches(spark, small):
-    from conftest import duck
+    from reference_tables import duck
 
     con = duck(small)
     est = {r["feature"]: r["distinct_estimate"] for r in preparation.feature_distinct_approx(spark, small).collect()}

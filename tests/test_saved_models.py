@@ -12,7 +12,7 @@ from cellarml.operators.labels import label_frame, with_labels
 from cellarml.plans import scoring as plans
 from cellarml.sources import model_store
 
-from conftest import rows_of
+from reference_tables import rows_of
 
 
 def _tables(spark, folder):
@@ -77,3 +77,16 @@ def test_models_from_directories(spark, small, tmp_path):
     loaded = model_store.read_model_directories(spark, str(tmp_path))
     models = [{m.model_id: m for m in model_store.load_stored_models(table, maps)} for table in (saved, loaded)]
     assert len(models[0]) == 5 and models[0] == models[1]
+
+
+def test_model_directories_may_have_any_name(spark, small, tmp_path):
+    saved, maps = _tables(spark, small)
+    row = saved.orderBy("model_id").first()
+    for name in ("pivotLogisticModel", "second model"):
+        about = {"class": row.model_class, "version": row.version, "numFeatures": row.num_features, "numClasses": row.num_classes}
+        spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(str(tmp_path / name / "metadata"))
+        saved.where(F.col("model_id") == row.model_id).select("weights", "intercept", "threshold").coalesce(1).write.parquet(str(tmp_path / name / "data"))
+    loaded = model_store.read_model_directories(spark, str(tmp_path), {"pivotLogisticModel": row.model_id})
+    models = {m.name: m for m in model_store.load_stored_models(loaded, maps)}
+    assert models["pivotLogisticModel"] == model_store.load_stored_model(saved, row.model_id, maps)
+    assert models["second model"].model_id is None and models["second model"].dictionary is None

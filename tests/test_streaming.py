@@ -9,7 +9,7 @@ from cellarml.plans.scoring import DEFAULT_MODEL
 from cellarml.sources import model_store
 from cellarml.streaming import logs, requests, watch
 
-from conftest import duck, rows_of
+from reference_tables import duck, rows_of
 
 
 def _models(spark, small):
