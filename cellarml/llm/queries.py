@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarml.llm.centroid_clusters import cluster_vectors
 from cellarml.llm.decontamination import mark_benchmark_passages
 from cellarml.llm.domain_mixing import fit_domains, mix_to_targets
 from cellarml.llm.html_extraction import extract_main_text
@@ -15,6 +16,7 @@ from cellarml.llm.line_dedup import remove_repeated_lines
 from cellarml.llm.quality_model import fit_compression_model, score_quality
 from cellarml.llm.quality_rules import judge
 from cellarml.llm.samples import sampled
+from cellarml.llm.sharding import shard_documents
 from cellarml.sources.tables import read_table
 
 #: Documents of each language that the piece model is fitted on.
@@ -25,6 +27,9 @@ QUALITY_ROWS, GOOD_SCORE = 8000, 0.3
 MIXING_ROWS = 8000
 MIXTURE = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.14, "toxic": 0.02}
 
+#: Number of shards that the documents are dealt into.
+SHARDS = 40
+
 
 def _part(key: str, parts: int) -> Column:
     """Repeatable part of a row, 0 to ``parts - 1``, from the CRC-32 of its key as text."""
@@ -103,3 +108,20 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = fit_domains(domain_sample(docs, read_table(spark, folder, "labels")))
     return mix_to_targets(docs, model, MIXTURE, columns=["doc_id"]).select("doc_id", "mixing.*")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in ``SHARDS`` shards of even size that keep equal texts together."""
+    docs = read_table(spark, folder, "documents")
+    named = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    place = F.col("placement")
+    return shard_documents(named, SHARDS, columns=["doc_id", "text_crc32"]).select(
+        "doc_id", place["size"].alias("size"), "text_crc32", F.lit("bytes").alias("law"), place.shard.alias("shard"), place.slot.cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components around one of 40 centroids."""
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return cluster_vectors(read_table(spark, folder, "embeddings")).withColumn("centroid_sha256", digest).drop("centroid")

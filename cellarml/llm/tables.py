@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cellarml.sources.tables import new_job_folder
 
@@ -12,3 +14,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_job_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one run, in a new shared folder.  Each can be removed once nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self._spark = spark
+        self._folder = new_job_folder(spark, job)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as the table ``name`` and read again; later steps never compute it anew."""
+        path = os.path.join(self._folder, name)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that ``store`` wrote."""
+        for name in names:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self._folder, name))
+            path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
