@@ -1,30 +1,31 @@
 """Removing lines that repeat across documents, exactly or with few words changed.
 
-Two lines are one edit apart if they become equal by leaving out a word of one or of both.  So every
-line emits its deletion neighbourhood, the hashes of the line without each of its words, and lines
-that meet in a hash are near copies.  One word apart also means that one half of the line is
-unchanged; only lines that share a half with another line emit neighbourhoods, which for most
-collections is a few lines in a hundred.  Each group keeps its earliest line.
-
-Long lines may differ in more words, one in ``WORDS_PER_EDIT``.  So few edits leave a run of
-``UNCHANGED`` words as it is, and of each such run both lines choose the same fingerprint.  Long lines
-that share one are compared whole, in blocks of bounded size.
+Only lines that share a rare pair of neighbouring words with another line can have a near copy; for most
+collections that is a few lines in a hundred.  Two of them are one edit apart if they become equal by leaving out a
+word of one or of both.  So each emits its deletion neighbourhood, the hashes of the line without each of its
+words, and lines that meet in a hash are near copies.  Each group keeps its earliest line.
+
+Long lines may differ in more words, one in ``WORDS_PER_EDIT``.  So few edits leave a run of ``UNCHANGED`` words from
+which nothing need be left out, and of each such run both lines choose the same fingerprint.  Long lines that share one are
+compared whole, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.llm.columns import from_texts, from_values
 from cellarml.llm.decontamination import fingerprints
 from cellarml.llm.jaccard_join import compared_groups, each_group
-from cellarml.llm.tables import stored
-from cellarml.llm.words import Words, after, letters_and_digits, mix
+from cellarml.llm.tables import Workspace
+from cellarml.llm.words import Words, after, chunks, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
 from cellarml.sources.tables import saved
 
@@ -37,37 +38,73 @@ LONG_WORDS = 2 * WORDS_PER_EDIT
 #: Words in a row that so few edits leave unchanged somewhere in a long line (38 words in 3 runs), and words in a fingerprint.
 UNCHANGED, RUN = 13, 6
 
-LINES = "lines array<struct<no: int, line: long, short: boolean, parts: array<long>>>"
+#: Counters of how often words occur; words share them by their hash.
+COUNTERS = 2**17
+
 #: Kinds of variants: a line with a gap at some word, a whole line, a line from which a word was taken.
 GAP, WHOLE, SHORTENED = 0, 1, 2
 
 
-def line_keys(texts: Sequence[str | None]) -> list[tuple[list[tuple]]]:
-    """For each text, the number and hash of its lines that have words, whether they are short, and their part hashes.
+class Lines:
+    """The lines of some texts: which text each is from, its number there, its words, their count and a hash of all."""
+
+    def __init__(self, texts: Sequence[str | None]) -> None:
+        lines = [(t or "").split("\n") for t in texts]
+        sizes = np.array([len(of) for of in lines], np.int64)
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.words = Words([line for of in lines for line in of], letters_and_digits())
+        first, last = self.words.first[:-1], self.words.first[1:]
+        self.count = last - first
+        self.hash = mix(self.words.sums(first, last) + self.count.astype(np.uint64)).view(np.int64)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
+    for batch in batches:
+        for begin, end in chunks(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_pylist()):
+            part = batch.slice(begin, end - begin)
+            yield part, Lines(part["_text"].to_pylist())
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each line that has words, and a last row with how often words occur."""
+    names, seen, empty = ["_id", "_copy", "no", "line", "short", "seen"], np.zeros(COUNTERS, np.int64), None
+    for part, lines in _parts(batches):
+        at = np.flatnonzero(lines.count)
+        of = pa.array(lines.text[at])
+        made = [pa.array(lines.number[at], pa.int32()), pa.array(lines.hash[at]), pa.array(lines.count[at] < NEAR_WORDS), pa.nulls(len(at), pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([part["_id"].take(of), part["_copy"].take(of), *made], names=names)
+        seen += np.bincount((lines.words.hashes % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        empty = part["_id"].slice(0, 0)
+    if empty is not None:
+        types = [empty.type, pa.int64(), pa.int32(), pa.int64(), pa.bool_()]
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in types), pa.array([seen], pa.list_(pa.int64()))], names=names)
+
 
-    A line of ``n`` words has halves of ``n // 2`` and ``(n - 1) // 2`` words at either end, so that it
-    shares one with every line that is one word longer, shorter or different.  The parts of a long line
-    are its fingerprints.
+def rare_pairs(lines: Lines, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of a line and hash of one of its rarest pairs of neighbouring words, for all lines that may have near copies.
+
+    An edit takes away two pairs at most.  So of two lines within ``e`` edits, the ``2e + 1`` rarest pairs have one in
+    common, whatever order counts as rare, if it is the same for all lines.  A pair that a line has twice is two pairs.
     """
-    lines = [(t or "").split("\n") for t in texts]
-    words = Words([line for text in lines for line in text], letters_and_digits())
-    first, last = words.first[:-1], words.first[1:]
-    count = last - first
-    whole = mix(words.sums(first, last) + count.astype(np.uint64)).view(np.int64)
-    halves = []
-    for half in (count // 2, np.maximum(count - 1, 0) // 2):
-        size = half.astype(np.uint64) * np.uint64(2)
-        halves += [mix(words.sums(first, first + half) + size), mix(words.sums(last - half, last) + size + np.uint64(1))]
-    keys, prints = np.stack(halves, axis=1).view(np.int64), _fingerprints(words)
-
-    def parts(i: int) -> list[int]:
-        return sorted({*(keys[i].tolist() if NEAR_WORDS <= count[i] <= LONG_WORDS else []), *prints[i]})
-
-    out, at = [], 0
-    for text in lines:
-        out.append(([(i - at, int(whole[i]), bool(count[i] < NEAR_WORDS), parts(i)) for i in range(at, at + len(text)) if count[i]],))
-        at += len(text)
-    return out
+    line = np.repeat(np.arange(len(lines.count)), lines.count)
+    at = np.flatnonzero((line[:-1] == line[1:]) & (lines.count[line[:-1]] >= NEAR_WORDS))
+    hashes, line, place = lines.words.hashes, line[at], np.arange(len(at))
+    rarity = seen[(hashes % COUNTERS).astype(np.int64)]
+    rarity, pair = np.minimum(rarity[at], rarity[at + 1]), mix(hashes[at] * np.uint64(3) + hashes[at + 1])
+    order = np.lexsort((pair, rarity, line))
+    line, pair = line[order], pair[order]
+    new_line = np.append(True, line[1:] != line[:-1])[: len(line)]
+    new_pair = new_line | np.append(True, pair[1:] != pair[:-1])[: len(line)]
+    rank, again = (place - np.maximum.accumulate(np.where(new, place, 0)) for new in (new_line, new_pair))
+    chosen = rank <= 2 * np.maximum(lines.count[line] // WORDS_PER_EDIT, 1)
+    return line[chosen], mix(pair[chosen] + again[chosen].astype(np.uint64)).view(np.int64)
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for _, lines in _parts(batches):
+        at, keys = rare_pairs(lines, seen)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(lines.hash[at])], names=["key", "line"])
 
 
 def _fingerprints(words: Words) -> list[list[int]]:
@@ -162,10 +199,9 @@ def _later_copies(group: pd.DataFrame) -> pd.DataFrame:
         others = np.flatnonzero((np.abs(count[:i] - count[i]) <= most) & ((side[:i] != side[i]) | (not side.any())))
         seen[said[i]] = True
         # Every edit takes away one word at most.
-        others = [j for j in others if len(said[j]) - np.count_nonzero(seen[said[j]]) <= most[j]]
-        seen[said[i]] = False
-        if any(within_edits(words, i, j, int(most[j])) for j in others):
+        if any(len(said[j]) - np.count_nonzero(seen[said[j]]) <= most[j] and within_edits(words, i, j, int(most[j])) for j in others):
             near.append(i)
+        seen[said[i]] = False
     return group.loc[near, ["node"]]
 
 
@@ -180,19 +216,20 @@ def _near_long_copies(said: DataFrame) -> DataFrame:
     return nodes.join(near, "node").select("line")
 
 
-def _near_copies(lines: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Lines (their hashes) that are near an earlier line.
+def _suspects(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
+    """Lines (their hashes) that share a rare pair of words with another line.  All near copies are among them."""
+    keys = work.store(docs.mapInArrow(lambda batches: _keyed(batches, seen), "key long, line long"), "keys")
+    shared = keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("key")
+    found = work.store(keys.join(checked_broadcast(work.store(shared, "shared")), "key", "left_semi").select("line").distinct(), "suspects")
+    work.remove("keys", "shared")
+    return found
 
-    Most parts and variants occur once.  So keys alone are counted first, and the rows behind them are
-    looked up for the few that recur.
-    """
-    parts = lines.select(F.explode("parts").alias("part"), "line")
-    shared = parts.groupBy("part").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("part")
-    suspects = saved(parts.join(checked_broadcast(saved(shared)), "part", "left_semi").select("line").distinct())
-    placed = saved(firsts.select("line", "first").join(checked_broadcast(suspects), "line"))
+
+def _near_copies(firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Lines (their hashes) that are near an earlier line, of those with a place in ``firsts``."""
     text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
     said = saved(
-        docs.join(checked_broadcast(placed), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
+        docs.join(checked_broadcast(firsts.select("line", "first")), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
         .select("line", "first", text.alias("said")).dropDuplicates(["line"])
     )
     neighbourhood = from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")
@@ -220,17 +257,31 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     the same lines.  A column already named ``result`` is replaced.
     """
     named = docs.select(F.col(key).alias("_id"), F.col(text).cast("string").alias("_text")).withColumn("_copy", F.xxhash64("_text"))
-    lines = stored(named.select("_id", "_copy", F.inline(from_texts(F.col("_text"), LINES, lambda: line_keys).getField("lines"))), "lines")
+    work = Workspace(docs.sparkSession, "lines")
+    schema = f"_id {named.schema['_id'].dataType.simpleString()}, _copy long, no int, line long, short boolean, seen array<long>"
+    table = work.store(named.select("_id", "_copy", "_text").mapInArrow(_split, schema), "lines")
+    lines = table.where("line is not null").drop("seen")
+    counts = table.where("line is null").select(F.posexplode("seen").alias("counter", "times")).groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    seen = np.zeros(COUNTERS, np.int64)
+    seen[counts["counter"].to_numpy()] = counts["times"].to_numpy()
+    suspects = _suspects(named.select("_text"), seen, work)
+    # Most lines occur once and are like no other; only the others are looked at again.
+    often = lines.groupBy("line").count().where("count > 1").select("line")
+    some = work.store(often.union(suspects).distinct(), "some")
     place = F.struct("_id", "_copy", "no")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-    near = _near_copies(lines, firsts, named).withColumn("near", F.lit(True))
-    repeated = saved(firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")))
+    placed = work.store(lines.select("line", "short", place.alias("place")).join(checked_broadcast(some), "line"), "placed")
+    work.remove("lines", "some")
+    firsts = work.store(placed.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
+    near = _near_copies(firsts.join(checked_broadcast(suspects), "line"), named).withColumn("near", F.lit(True))
+    repeated = work.store(firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated")
     document = lambda at: F.struct(f"{at}._id", f"{at}._copy")
-    gone = (
-        lines.select("line", "short", place.alias("place")).join(checked_broadcast(repeated), "line")
+    gone = work.store(
+        placed.join(checked_broadcast(repeated), "line")
         .where(F.col("near") | F.when(F.col("short"), document("place") != document("first")).otherwise(F.col("place") != F.col("first")))
-        .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone"))
+        .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
+        "gone",
     )
+    work.remove("suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))

@@ -59,6 +59,14 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert {r.doc_id for r in got} == left
 
 
+def test_long_lines_of_few_words(spark):
+    random.seed(10)
+    lines = [[*"abcdefghijklmnopqrstuvw", *(random.choice("xyz") for _ in range(18))] for _ in range(300)]
+    left = {i for i, line in enumerate(lines) if not any(distance(line, e) <= 2 for e in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in remove_repeated_lines(docs).where("text != ''").collect()} == left
+
+
 def expected(docs):
     places = sorted((d, n, line.lower().replace(".", "").split()) for d, t in docs for n, line in enumerate(t.split("\n")))
     gone = {
