@@ -1,17 +1,18 @@
 """Removing lines that repeat across documents, exactly or with few words changed.
 
-Only lines that share a rare pair of neighbouring words with another line can have a near copy; for most
-collections that is a few lines in a hundred.  Two of them are one edit apart if they become equal by leaving out a
-word of one or of both.  So each emits its deletion neighbourhood, the hashes of the line without each of its
-words, and lines that meet in a hash are near copies.  Each group keeps its earliest line.
-
-Long lines may differ in more words, one in ``WORDS_PER_EDIT``.  So few edits leave a run of ``UNCHANGED`` words from
-which nothing need be left out, and of each such run both lines choose the same fingerprint.  Long lines that share one are
-compared whole, in blocks of bounded size.
+Two lines are one edit apart if they become equal by leaving out a word of one or of both.  So lines emit their deletion
+neighbourhood, the hashes of the line without each of its words, and lines that meet in a hash are near copies.  One
+word apart also means that one half of the line is unchanged; only lines that share a half with another line
+emit neighbourhoods, which for most collections is a few lines in a hundred.  Each group keeps its earliest line.
+
+Long lines may differ in more words, one in ``WORDS_PER_EDIT``, which makes too many variants.  But near copies always share
+one of their rarest pairs of neighbouring words.  Long lines of about the same length that share one are compared
+whole, in blocks of bounded size, the earliest first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.llm.columns import from_texts, from_values
-from cellarml.llm.decontamination import fingerprints
-from cellarml.llm.jaccard_join import compared_groups, each_group
+from cellarml.llm.jaccard_join import compared_groups
 from cellarml.llm.tables import Workspace
 from cellarml.llm.words import Words, after, chunks, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
@@ -35,12 +35,15 @@ NEAR_WORDS = 5
 #: Lines may differ in one word of so many in the shorter one, and in one word anyway; from ``LONG_WORDS`` on that is two or more.
 WORDS_PER_EDIT = 20
 LONG_WORDS = 2 * WORDS_PER_EDIT
-#: Words in a row that so few edits leave unchanged somewhere in a long line (38 words in 3 runs), and words in a fingerprint.
-UNCHANGED, RUN = 13, 6
+#: Long lines are compared with those of about their length: lengths in one class differ by a factor of up to this one.
+LENGTHS = 1.12
 
 #: Counters of how often words occur; words share them by their hash.
 COUNTERS = 2**17
 
+#: Up to so many edits are looked for word by word.
+SLIDES = 12
+
 #: Kinds of variants: a line with a gap at some word, a whole line, a line from which a word was taken.
 GAP, WHOLE, SHORTENED = 0, 1, 2
 
@@ -82,13 +85,13 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rare_pairs(lines: Lines, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of a line and hash of one of its rarest pairs of neighbouring words, for all lines that may have near copies.
+    """Number of a long line and hash of one of its rarest pairs of neighbouring words.
 
     An edit takes away two pairs at most.  So of two lines within ``e`` edits, the ``2e + 1`` rarest pairs have one in
     common, whatever order counts as rare, if it is the same for all lines.  A pair that a line has twice is two pairs.
     """
     line = np.repeat(np.arange(len(lines.count)), lines.count)
-    at = np.flatnonzero((line[:-1] == line[1:]) & (lines.count[line[:-1]] >= NEAR_WORDS))
+    at = np.flatnonzero((line[:-1] == line[1:]) & (lines.count[line[:-1]] >= LONG_WORDS))
     hashes, line, place = lines.words.hashes, line[at], np.arange(len(at))
     rarity = seen[(hashes % COUNTERS).astype(np.int64)]
     rarity, pair = np.minimum(rarity[at], rarity[at + 1]), mix(hashes[at] * np.uint64(3) + hashes[at + 1])
@@ -97,26 +100,30 @@ def rare_pairs(lines: Lines, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     new_line = np.append(True, line[1:] != line[:-1])[: len(line)]
     new_pair = new_line | np.append(True, pair[1:] != pair[:-1])[: len(line)]
     rank, again = (place - np.maximum.accumulate(np.where(new, place, 0)) for new in (new_line, new_pair))
-    chosen = rank <= 2 * np.maximum(lines.count[line] // WORDS_PER_EDIT, 1)
+    chosen = rank <= 2 * (lines.count[line] // WORDS_PER_EDIT)
     return line[chosen], mix(pair[chosen] + again[chosen].astype(np.uint64)).view(np.int64)
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for _, lines in _parts(batches):
-        at, keys = rare_pairs(lines, seen)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(lines.hash[at])], names=["key", "line"])
-
+def halves(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Number of a line that is not long and hash of one of its halves.
 
-def _fingerprints(words: Words) -> list[list[int]]:
-    """Fingerprints of each line that is long; any ``UNCHANGED`` words that two lines share have a common one."""
-    at, prints = fingerprints(words, UNCHANGED, RUN)
-    bounds, count = np.searchsorted(at, words.first), np.diff(words.first)
-    return [np.unique(prints[a:b]).view(np.int64).tolist() if n >= LONG_WORDS else [] for a, b, n in zip(bounds, bounds[1:], count, strict=False)]
+    A line of ``n`` words has halves of ``n // 2`` and ``(n - 1) // 2`` words at either end, so that it
+    shares one with every line that is one word longer, shorter or different.
+    """
+    line = np.flatnonzero((lines.count >= NEAR_WORDS) & (lines.count <= LONG_WORDS))
+    first, last, count = lines.words.first[line], lines.words.first[line + 1], lines.count[line]
+    keys = []
+    for half in (count // 2, (count - 1) // 2):
+        size = half.astype(np.uint64) * np.uint64(2)
+        keys += [mix(lines.words.sums(first, first + half) + size), mix(lines.words.sums(last - half, last) + size + np.uint64(1))]
+    return np.tile(line, 4), np.concatenate(keys).view(np.int64)
 
 
-def long_parts(lines: Sequence[str | None]) -> list[tuple[list[int]]]:
-    """The fingerprints of each line, none for a line that is not long."""
-    return [(prints,) for prints in _fingerprints(Words([(line or "").replace("\n", " ") for line in lines], letters_and_digits()))]
+def _keyed(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for _, lines in _parts(batches):
+        (a, halved), (b, rare) = halves(lines), rare_pairs(lines, seen)
+        at = np.concatenate([a, b])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([halved, rare])), pa.array(lines.hash[at]), pa.array(lines.count[at], pa.int32())], names=["key", "line", "words"])
 
 
 def variants(lines: Sequence[str | None]) -> list[tuple[list[tuple[int, int]]]]:
@@ -156,11 +163,32 @@ def within_one_edit(pairs: Sequence[dict]) -> list[tuple[bool]]:
     return out
 
 
+def _few_edits(a: list[int], b: list[int], most: int) -> bool:
+    """The same for few edits, without arrays, which is faster then."""
+    n, m = len(a), len(b)
+    far = {0: -1}
+    for edits in range(most + 1):
+        before, far = far, {}
+        for k in range(-edits, edits + 1):
+            # A word of both, of a or of b is passed by an edit.
+            x = max(before.get(k, -2) + 1, before.get(k - 1, -2) + 1, before.get(k + 1, -2))
+            if x < 0 or x > n or not 0 <= x - k <= m:
+                continue
+            while x < n and x - k < m and a[x] == b[x - k]:
+                x += 1
+            far[k] = x
+        if far.get(n - m, -1) >= n:
+            return True
+    return False
+
+
 def within_edits(words: Words, i: int, j: int, most: int) -> bool:
     """Whether the texts ``i`` and ``j`` become equal by adding, leaving out or changing ``most`` words.
 
     ``far[most + 1 + k]`` is how many words of ``i`` can be matched by the edits so far with ``k`` fewer of ``j``.
     """
+    if most <= SLIDES:
+        return _few_edits(*(words.hashes[words.first[k] : words.first[k + 1]].tolist() for k in (i, j)), most)
     a, b = int(words.first[i]), int(words.first[j])
     n, m = int(words.first[i + 1]) - a, int(words.first[j + 1]) - b
     if abs(n - m) > most:
@@ -184,48 +212,60 @@ def within_edits(words: Words, i: int, j: int, most: int) -> bool:
     return False
 
 
-def _later_copies(group: pd.DataFrame) -> pd.DataFrame:
-    """Nodes of a group whose lines are near an earlier one, that is one of a lower number.
+def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines.
 
-    If the group has two sides, only lines of different sides are compared.
+    If a group has two sides (``low`` and ``high`` differ), only lines of different sides are compared.
     """
-    group = group.sort_values("node", ignore_index=True)
-    words, side = Words(group["said"].tolist(), letters_and_digits()), group["side"].to_numpy()
-    count, codes = np.diff(words.first), np.unique(words.hashes, return_inverse=True)[1]
-    said = [np.unique(codes[a:b]) for a, b in zip(words.first, words.first[1:], strict=False)]
-    seen, near = np.zeros(len(codes), bool), []
-    for i in range(1, len(group)):
-        most = np.maximum(np.minimum(count[:i], count[i]) // WORDS_PER_EDIT, 1)
-        others = np.flatnonzero((np.abs(count[:i] - count[i]) <= most) & ((side[:i] != side[i]) | (not side.any())))
-        seen[said[i]] = True
-        # Every edit takes away one word at most.
-        if any(len(said[j]) - np.count_nonzero(seen[said[j]]) <= most[j] and within_edits(words, i, j, int(most[j])) for j in others):
-            near.append(i)
-        seen[said[i]] = False
-    return group.loc[near, ["node"]]
-
-
-def _near_long_copies(said: DataFrame) -> DataFrame:
-    """Long lines (their hashes) that are near an earlier one."""
-    parts = from_texts(F.col("said"), "p array<long>", lambda: long_parts).getField("p")
+    group, earlier = None, []
+    for batch in batches:
+        texts, near = batch["said"].tolist(), []
+        words = Words(texts, letters_and_digits())
+        for i, (*place, side, node) in enumerate(zip(*(batch[c].tolist() for c in ("bucket", "low", "high", "side", "node")), strict=True)):
+            if place != group:
+                group, earlier = place, []
+            said = words.hashes[words.first[i] : words.first[i + 1]].tolist()
+            line = (texts[i], said, set(said))
+            if any(_alike(line, other) for at, other in earlier if at != side or place[1] == place[2]):
+                near.append(node)
+            earlier.append((side, line))
+        yield pd.DataFrame({"node": near}, dtype="int64")
+
+
+def _alike(a: tuple[str, list[int], set[int]], b: tuple[str, list[int], set[int]]) -> bool:
+    """Whether two long lines, each with its text, words and different words, are near copies."""
+    most = min(len(a[1]), len(b[1])) // WORDS_PER_EDIT
+    # Every edit takes away one word at most.
+    if abs(len(a[1]) - len(b[1])) > most or len(a[2] - b[2]) > most:
+        return False
+    return _few_edits(a[1], b[1], most) if most <= SLIDES else within_edits(Words([a[0], b[0]], letters_and_digits()), 0, 1, most)
+
+
+def _near_long_copies(said: DataFrame, met: DataFrame) -> DataFrame:
+    """Long lines (their hashes) that are near an earlier one, of those that share a key in ``met``."""
+    # Lines within a factor of LENGTHS ** 0.5 of each other's length share one of two overlapping classes.
+    length = F.log("words") / math.log(LENGTHS)
+    classes = F.explode(F.array(F.floor(length) * 2, F.floor(length + 0.5) * 2 + 1))
+    buckets = met.where(F.col("words") >= LONG_WORDS).select("line", "key", classes.alias("class")).select("line", F.xxhash64("key", "class").alias("bucket"))
+    bands = buckets.groupBy("line").agg(F.sort_array(F.collect_set("bucket")).alias("bands"))
     # Numbers in the order of the lines.
-    nodes = saved(said.select("line", "first", "said", parts.alias("bands")).where(F.size("bands") > 0).orderBy("first").withColumn("node", F.monotonically_increasing_id()))
+    nodes = saved(said.join(bands, "line").orderBy("first").withColumn("node", F.monotonically_increasing_id()))
     by = ["bucket", "low", "high"]
-    groups = compared_groups(nodes).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by)
-    near = groups.mapInPandas(lambda batches: each_group(batches, _later_copies), "node long").distinct()
+    groups = compared_groups(nodes).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by, "node")
+    near = groups.mapInPandas(_later_copies, "node long").distinct()
     return nodes.join(near, "node").select("line")
 
 
-def _suspects(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
-    """Lines (their hashes) that share a rare pair of words with another line.  All near copies are among them."""
-    keys = work.store(docs.mapInArrow(lambda batches: _keyed(batches, seen), "key long, line long"), "keys")
+def _met(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
+    """Lines (their hashes) with the keys that they share with other lines.  All near copies are among them."""
+    keys = work.store(docs.mapInArrow(lambda batches: _keyed(batches, seen), "key long, line long, words int"), "keys")
     shared = keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("key")
-    found = work.store(keys.join(checked_broadcast(work.store(shared, "shared")), "key", "left_semi").select("line").distinct(), "suspects")
+    met = work.store(keys.join(checked_broadcast(work.store(shared, "shared")), "key", "left_semi").distinct(), "met")
     work.remove("keys", "shared")
-    return found
+    return met
 
 
-def _near_copies(firsts: DataFrame, docs: DataFrame) -> DataFrame:
+def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame) -> DataFrame:
     """Lines (their hashes) that are near an earlier line, of those with a place in ``firsts``."""
     text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
     said = saved(
@@ -242,7 +282,7 @@ def _near_copies(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = met.join(groups, "key").select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
     texts = pairs.join(said.select("line", F.col("said").alias("a")), "line").join(said.select(F.col("line").alias("earlier"), F.col("said").alias("b")), "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
-    return checked.where("near").select("line").union(_near_long_copies(said)).distinct()
+    return checked.where("near").select("line").union(_near_long_copies(said, keyed)).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", result: str = "removed_lines") -> DataFrame:
@@ -264,7 +304,8 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     counts = table.where("line is null").select(F.posexplode("seen").alias("counter", "times")).groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
     seen = np.zeros(COUNTERS, np.int64)
     seen[counts["counter"].to_numpy()] = counts["times"].to_numpy()
-    suspects = _suspects(named.select("_text"), seen, work)
+    met = _met(named.select("_text"), seen, work)
+    suspects = work.store(met.select("line").distinct(), "suspects")
     # Most lines occur once and are like no other; only the others are looked at again.
     often = lines.groupBy("line").count().where("count > 1").select("line")
     some = work.store(often.union(suspects).distinct(), "some")
@@ -272,7 +313,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     placed = work.store(lines.select("line", "short", place.alias("place")).join(checked_broadcast(some), "line"), "placed")
     work.remove("lines", "some")
     firsts = work.store(placed.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
-    near = _near_copies(firsts.join(checked_broadcast(suspects), "line"), named).withColumn("near", F.lit(True))
+    near = _near_copies(firsts.join(checked_broadcast(suspects), "line"), named, met).withColumn("near", F.lit(True))
     repeated = work.store(firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated")
     document = lambda at: F.struct(f"{at}._id", f"{at}._copy")
     gone = work.store(
@@ -281,7 +322,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
         "gone",
     )
-    work.remove("suspects", "placed", "firsts", "repeated")
+    work.remove("met", "suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))
