@@ -27,7 +27,6 @@ from cellarml.llm.jaccard_join import compared_groups
 from cellarml.llm.tables import Workspace
 from cellarml.llm.words import Words, after, chunks, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
-from cellarml.sources.tables import saved
 
 #: Lines of fewer words are removed only if they equal a line of an earlier document; within a document they are refrains and list items.
 NEAR_WORDS = 5
@@ -241,7 +240,7 @@ def _alike(a: tuple[str, list[int], set[int]], b: tuple[str, list[int], set[int]
     return _few_edits(a[1], b[1], most) if most <= SLIDES else within_edits(Words([a[0], b[0]], letters_and_digits()), 0, 1, most)
 
 
-def _near_long_copies(said: DataFrame, met: DataFrame) -> DataFrame:
+def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataFrame:
     """Long lines (their hashes) that are near an earlier one, of those that share a key in ``met``."""
     # Lines within a factor of LENGTHS ** 0.5 of each other's length share one of two overlapping classes.
     length = F.log("words") / math.log(LENGTHS)
@@ -249,7 +248,7 @@ def _near_long_copies(said: DataFrame, met: DataFrame) -> DataFrame:
     buckets = met.where(F.col("words") >= LONG_WORDS).select("line", "key", classes.alias("class")).select("line", F.xxhash64("key", "class").alias("bucket"))
     bands = buckets.groupBy("line").agg(F.sort_array(F.collect_set("bucket")).alias("bands"))
     # Numbers in the order of the lines.
-    nodes = saved(said.join(bands, "line").orderBy("first").withColumn("node", F.monotonically_increasing_id()))
+    nodes = work.store(said.join(bands, "line").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "nodes")
     by = ["bucket", "low", "high"]
     groups = compared_groups(nodes).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by, "node")
     near = groups.mapInPandas(_later_copies, "node long").distinct()
@@ -265,16 +264,17 @@ def _met(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
     return met
 
 
-def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame) -> DataFrame:
+def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Workspace) -> DataFrame:
     """Lines (their hashes) that are near an earlier line, of those with a place in ``firsts``."""
     text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
-    said = saved(
+    said = work.store(
         docs.join(checked_broadcast(firsts.select("line", "first")), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
-        .select("line", "first", text.alias("said")).dropDuplicates(["line"])
+        .select("line", "first", text.alias("said")).dropDuplicates(["line"]),
+        "said",
     )
     neighbourhood = from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")
     recurring = said.select(F.explode(neighbourhood.getField("key")).alias("key")).groupBy("key").count().where("count > 1").select("key")
-    met = saved(said.select("line", "first", F.inline(neighbourhood)).join(checked_broadcast(saved(recurring)), "key"))
+    met = work.store(said.select("line", "first", F.inline(neighbourhood)).join(checked_broadcast(work.store(recurring, "recurring")), "key"), "variants")
     # Lines with a gap meet others with that gap.  A whole line meets those that are longer by a word, and they meet only it.
     self = F.struct("first", "line")
     groups = met.groupBy("key").agg(F.min(F.when(F.col("kind") != WHOLE, self)).alias("others"), F.min(F.when(F.col("kind") == WHOLE, self)).alias("whole"))
@@ -282,7 +282,7 @@ def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame) -> DataFr
     pairs = met.join(groups, "key").select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
     texts = pairs.join(said.select("line", F.col("said").alias("a")), "line").join(said.select(F.col("line").alias("earlier"), F.col("said").alias("b")), "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
-    return checked.where("near").select("line").union(_near_long_copies(said, keyed)).distinct()
+    return checked.where("near").select("line").union(_near_long_copies(said, keyed, work)).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", result: str = "removed_lines") -> DataFrame:
@@ -313,7 +313,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     placed = work.store(lines.select("line", "short", place.alias("place")).join(checked_broadcast(some), "line"), "placed")
     work.remove("lines", "some")
     firsts = work.store(placed.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
-    near = _near_copies(firsts.join(checked_broadcast(suspects), "line"), named, met).withColumn("near", F.lit(True))
+    near = _near_copies(firsts.join(checked_broadcast(suspects), "line"), named, met, work).withColumn("near", F.lit(True))
     repeated = work.store(firsts.join(near, "line", "left").where("times > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated")
     document = lambda at: F.struct(f"{at}._id", f"{at}._copy")
     gone = work.store(
@@ -322,7 +322,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
         "gone",
     )
-    work.remove("met", "suspects", "placed", "firsts", "repeated")
+    work.remove("said", "nodes", "recurring", "variants", "met", "suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))

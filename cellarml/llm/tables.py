@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarml.sources.tables import new_job_folder
 
 
+#: With this setting Spark deletes a job's shuffle files when the job ends, not when the driver forgets its plan.
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _tidy(spark: SparkSession) -> Iterator[None]:
+    """Writes within leave no shuffle files behind; what they wrote makes those useless."""
+    before = spark.conf.get(TIDY, "false")
+    spark.conf.set(TIDY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(TIDY, before)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read again, for large intermediate tables."""
     path = new_job_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    with _tidy(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -26,7 +44,8 @@ class Workspace:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` written as the table ``name`` and read again; later steps never compute it anew."""
         path = os.path.join(self._folder, name)
-        df.write.parquet(path)
+        with _tidy(self._spark):
+            df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self, *names: str) -> None:
