@@ -114,3 +114,19 @@ def preview(samples: DataFrame, n: int = 20, key: str = "sample_id") -> DataFram
     partition keeps its own n smallest keys, so only ``n`` rows per partition move.
     """
     return distinct_samples(samples, key).orderBy(key).limit(n)
+
+
+def first_copies(requests: DataFrame, columns: Sequence[str], measurements: Sequence[str] = (), skip_missing: bool = True) -> DataFrame:
+    """``request_id`` and ``columns`` of each request, as it was first received.
+
+    Requests that lack one of ``measurements`` are skipped, or are an error unless ``skip_missing``.
+    """
+    first = requests.groupBy("request_id").agg(F.min_by(F.struct(*columns), "received_at").alias("_first")).select("request_id", "_first.*")
+    return require_present(first, measurements, skip_missing) if measurements else first
+
+
+def require_present(rows: DataFrame, measurements: Sequence[str], skip_missing: bool = False) -> DataFrame:
+    """``rows`` with all measurements; others are skipped, or an error unless ``skip_missing``."""
+    if not skip_missing and rows.where(~all_present(measurements)).limit(1).count():
+        raise ValueError("a measurement is missing; allow skipping such rows or repair them")
+    return rows.where(all_present(measurements))

@@ -147,3 +147,11 @@ def class_rows(rows: DataFrame, key: str, values: Column, value_name: str) -> Da
     return rows.select(key, F.posexplode(values).alias("class", value_name)).select(
         key, F.col("class").cast("int").alias("class"), value_name
     )
+
+
+def with_probabilities(rows: DataFrame, model: LinearModel, keep: Sequence[str | Column], features: Sequence[str] | None = None) -> DataFrame:
+    """``keep`` and the ``probabilities`` of all classes, as one array."""
+    with_m = rows.select(*keep, margins(model, features).alias("_m")).withColumn("_top", F.array_max("_m"))
+    terms = with_m.withColumn("_m", F.transform("_m", lambda x: F.exp(x - F.col("_top")))).drop("_top")
+    total = F.aggregate("_m", F.lit(0.0), lambda acc, x: acc + x)
+    return terms.withColumn("_total", total).withColumn("probabilities", F.transform("_m", lambda x: x / F.col("_total"))).drop("_m", "_total")
