@@ -249,6 +249,7 @@ def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataF
     bands = buckets.groupBy("line").agg(F.sort_array(F.collect_set("bucket")).alias("bands"))
     # Numbers in the order of the lines.
     nodes = work.store(said.join(bands, "line").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "nodes")
+    work.remove("said")
     by = ["bucket", "low", "high"]
     groups = compared_groups(nodes).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by, "node")
     near = groups.mapInPandas(_later_copies, "node long").distinct()
@@ -282,7 +283,9 @@ def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Wor
     pairs = met.join(groups, "key").select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
     texts = pairs.join(said.select("line", F.col("said").alias("a")), "line").join(said.select(F.col("line").alias("earlier"), F.col("said").alias("b")), "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
-    return checked.where("near").select("line").union(_near_long_copies(said, keyed, work)).distinct()
+    short = work.store(checked.where("near").select("line"), "near")
+    work.remove("recurring", "variants")
+    return short.union(_near_long_copies(said, keyed, work)).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", result: str = "removed_lines") -> DataFrame:
@@ -322,7 +325,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
         "gone",
     )
-    work.remove("said", "nodes", "recurring", "variants", "met", "suspects", "placed", "firsts", "repeated")
+    work.remove("near", "nodes", "met", "suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))
