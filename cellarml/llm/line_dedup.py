@@ -211,31 +211,47 @@ def within_edits(words: Words, i: int, j: int, most: int) -> bool:
     return False
 
 
+def _marks(words: Words) -> np.ndarray:
+    """A row of 256 bits for each text; each word sets one, so an edit changes one bit to 0 at most."""
+    line = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    bits = np.zeros((len(words.first) - 1, 256), bool)
+    bits[line, (words.hashes % 256).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines.
 
     If a group has two sides (``low`` and ``high`` differ), only lines of different sides are compared.
     """
-    group, earlier = None, []
+    group, earlier, known = None, [], np.zeros((64, 6), np.uint64)
     for batch in batches:
         texts, near = batch["said"].tolist(), []
         words = Words(texts, letters_and_digits())
-        for i, (*place, side, node) in enumerate(zip(*(batch[c].tolist() for c in ("bucket", "low", "high", "side", "node")), strict=True)):
+        # What a line is compared by first: its marks, length and side.
+        about = np.column_stack([_marks(words), np.diff(words.first).astype(np.uint64), batch["side"].to_numpy(np.uint64)])
+        for i, (*place, node) in enumerate(zip(*(batch[c].tolist() for c in ("bucket", "low", "high", "node")), strict=True)):
             if place != group:
                 group, earlier = place, []
             said = words.hashes[words.first[i] : words.first[i + 1]].tolist()
-            line = (texts[i], said, set(said))
-            if any(_alike(line, other) for at, other in earlier if at != side or place[1] == place[2]):
+            others, mine = known[: len(earlier)], about[i]
+            most = np.minimum(others[:, 4], mine[4]) // np.uint64(WORDS_PER_EDIT)
+            likely = np.bitwise_count(mine[:4] & ~others[:, :4]).sum(axis=1) <= most
+            if place[1] != place[2]:
+                likely &= others[:, 5] != mine[5]
+            if any(_alike((texts[i], said), earlier[j]) for j in np.flatnonzero(likely)):
                 near.append(node)
-            earlier.append((side, line))
+            if len(earlier) == len(known):
+                known = np.concatenate([known, np.zeros_like(known)])
+            known[len(earlier)] = mine
+            earlier.append((texts[i], said))
         yield pd.DataFrame({"node": near}, dtype="int64")
 
 
-def _alike(a: tuple[str, list[int], set[int]], b: tuple[str, list[int], set[int]]) -> bool:
-    """Whether two long lines, each with its text, words and different words, are near copies."""
+def _alike(a: tuple[str, list[int]], b: tuple[str, list[int]]) -> bool:
+    """Whether two long lines, each with its text and words, are near copies."""
     most = min(len(a[1]), len(b[1])) // WORDS_PER_EDIT
-    # Every edit takes away one word at most.
-    if abs(len(a[1]) - len(b[1])) > most or len(a[2] - b[2]) > most:
+    if abs(len(a[1]) - len(b[1])) > most:
         return False
     return _few_edits(a[1], b[1], most) if most <= SLIDES else within_edits(Words([a[0], b[0]], letters_and_digits()), 0, 1, most)
 
