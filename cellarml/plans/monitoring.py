@@ -36,9 +36,7 @@ def first_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per measurement: training quantiles, the requests' median and the shares outside training range."""
-    train = smp.usable_samples(read_table(spark, folder, "wine_samples"), target=None).where(
-        F.col("dataset") == "training"
-    )
+    train = smp.usable_samples(read_table(spark, folder, "wine_samples").where(F.col("dataset") == "training"), target=None)
     probs = F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))
     q = train.agg(*[F.percentile_approx(c, probs, DRIFT_ACCURACY).alias(c) for c in MEASUREMENTS]).first()
     req = first_requests(spark, folder)
