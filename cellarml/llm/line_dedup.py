@@ -7,7 +7,8 @@ emit neighbourhoods, which for most collections is a few lines in a hundred.  Ea
 
 Long lines may differ in more words, one in ``WORDS_PER_EDIT``, which makes too many variants.  But near copies always share
 one of their rarest pairs of neighbouring words.  Long lines of about the same length that share one are compared
-whole, in blocks of bounded size, the earliest first.
+whole.  In large groups most lines are copies of the first ones, so they are compared with these; only the
+others are then compared with all earlier lines, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.llm.columns import from_texts, from_values
-from cellarml.llm.jaccard_join import compared_groups
 from cellarml.llm.tables import Workspace
 from cellarml.llm.words import Words, after, chunks, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
@@ -40,9 +40,16 @@ LENGTHS = 1.12
 #: Counters of how often words occur; words share them by their hash.
 COUNTERS = 2**17
 
-#: Up to so many edits are looked for word by word.
+#: Up to so many edits are looked for one by one.
 SLIDES = 12
 
+#: Groups of more lines than ``SMALL`` are first compared with ``LEADERS`` of their first lines, then in blocks of about ``BLOCK_WORDS`` words.
+SMALL, LEADERS, BLOCK_WORDS = 64, 8, 200_000
+#: Most text of first lines that is sent to every executor; more is joined by a shuffle.
+BROADCAST_BYTES = 50_000_000
+#: What a line does in a group: it looks for earlier ones, others find it, or both.  A line that does so in two rows looks first.
+BOTH, ASKED, KNOWN = 0, 1, 2
+
 #: Kinds of variants: a line with a gap at some word, a whole line, a line from which a word was taken.
 GAP, WHOLE, SHORTENED = 0, 1, 2
 
@@ -163,7 +170,7 @@ def within_one_edit(pairs: Sequence[dict]) -> list[tuple[bool]]:
 
 
 def _few_edits(a: list[int], b: list[int], most: int) -> bool:
-    """The same for few edits, without arrays, which is faster then."""
+    """Whether ``a`` and ``b`` become equal by ``most`` edits; fast if these are few."""
     n, m = len(a), len(b)
     far = {0: -1}
     for edits in range(most + 1):
@@ -181,34 +188,47 @@ def _few_edits(a: list[int], b: list[int], most: int) -> bool:
     return False
 
 
-def within_edits(words: Words, i: int, j: int, most: int) -> bool:
-    """Whether the texts ``i`` and ``j`` become equal by adding, leaving out or changing ``most`` words.
+def _edits(a: list[int], b: list[int]) -> int:
+    """How many edits make ``a`` equal to ``b``.
 
-    ``far[most + 1 + k]`` is how many words of ``i`` can be matched by the edits so far with ``k`` fewer of ``j``.
+    Each word of ``b`` adds a column to the table of distances between all beginnings of both.  Bit ``i`` of ``up`` and
+    ``down`` tells whether the distance grows or falls from ``i`` to ``i + 1`` words of ``a``.
     """
-    if most <= SLIDES:
-        return _few_edits(*(words.hashes[words.first[k] : words.first[k + 1]].tolist() for k in (i, j)), most)
-    a, b = int(words.first[i]), int(words.first[j])
-    n, m = int(words.first[i + 1]) - a, int(words.first[j + 1]) - b
-    if abs(n - m) > most:
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(a)) - 1
+    last, up, down, edits = 1 << len(a) >> 1, every, 0, len(a)
+    for word in b:
+        same = places.get(word, 0)
+        level = (((same & up) + up) ^ up) | same
+        more, less = down | every & ~(level | up), up & level
+        edits += bool(more & last) - bool(less & last)
+        more, less, same = more << 1 | 1, less << 1, same | down
+        up, down = (less | ~(same | more)) & every, more & same & every
+    return edits
+
+
+def near_words(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether the words ``a`` become ``b`` by adding, leaving out or changing ``most`` of them."""
+    # What both begin and end with takes no edit.
+    for _ in range(2):
+        n = min(len(a), len(b))
+        same = int(np.argmin(np.append(a[:n] == b[:n], False)))
+        a, b = a[same:][::-1], b[same:][::-1]
+    if max(len(a), len(b)) <= most or abs(len(a) - len(b)) > most or not len(a) or not len(b):
+        return max(len(a), len(b)) <= most
+    # An edit takes away one word at most, wherever it stands.
+    more = np.bincount((a % 64).astype(np.int64), minlength=64) - np.bincount((b % 64).astype(np.int64), minlength=64)
+    if max(more[more > 0].sum(), -more[more < 0].sum()) > most:
         return False
-    k = np.arange(-most - 1, most + 2)
-    end = np.minimum(n, m + k)
-    far = np.where(k == 0, 0, -n - m - most - 2)
-    for edits in range(most + 1):
-        if edits:
-            far[1:-1] = np.maximum(np.maximum(far[1:-1], far[:-2]) + 1, far[2:])
-            far = np.minimum(far, end)
-        on = np.flatnonzero(far >= 0)
-        x = far[on]
-        for step in (1 << s for s in reversed(range(min(n, m).bit_length()))):
-            fits = np.flatnonzero(x + step <= end[on])
-            p, q = a + x[fits], b + x[fits] - k[on][fits]
-            x[fits[words.sums(p, p + step) == words.sums(q, q + step)]] += step
-        far[on] = x
-        if far[most + 1 + n - m] >= n:
-            return True
-    return False
+    return _few_edits(a.tolist(), b.tolist(), most) if most <= SLIDES else _edits(a.tolist(), b.tolist()) <= most
+
+
+def within_edits(words: Words, i: int, j: int, most: int) -> bool:
+    """The same for the texts ``i`` and ``j``."""
+    a, b = (words.hashes[words.first[k] : words.first[k + 1]] for k in (i, j))
+    return near_words(a, b, most)
 
 
 def _marks(words: Words) -> np.ndarray:
@@ -220,40 +240,51 @@ def _marks(words: Words) -> np.ndarray:
 
 
 def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines.
-
-    If a group has two sides (``low`` and ``high`` differ), only lines of different sides are compared.
-    """
-    group, earlier, known = None, [], np.zeros((64, 6), np.uint64)
+    """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines."""
+    group, earlier, known = None, [], np.zeros((64, 5), np.uint64)
     for batch in batches:
-        texts, near = batch["said"].tolist(), []
-        words = Words(texts, letters_and_digits())
-        # What a line is compared by first: its marks, length and side.
-        about = np.column_stack([_marks(words), np.diff(words.first).astype(np.uint64), batch["side"].to_numpy(np.uint64)])
-        for i, (*place, node) in enumerate(zip(*(batch[c].tolist() for c in ("bucket", "low", "high", "node")), strict=True)):
+        words, near = Words(batch["said"].tolist(), letters_and_digits()), []
+        # What a line is compared by first: its marks and length.
+        about = np.column_stack([_marks(words), np.diff(words.first).astype(np.uint64)])
+        for i, (*place, node, role) in enumerate(zip(*(batch[c].tolist() for c in ("bucket", "low", "high", "node", "role")), strict=True)):
             if place != group:
                 group, earlier = place, []
-            said = words.hashes[words.first[i] : words.first[i + 1]].tolist()
-            others, mine = known[: len(earlier)], about[i]
-            most = np.minimum(others[:, 4], mine[4]) // np.uint64(WORDS_PER_EDIT)
-            likely = np.bitwise_count(mine[:4] & ~others[:, :4]).sum(axis=1) <= most
-            if place[1] != place[2]:
-                likely &= others[:, 5] != mine[5]
-            if any(_alike((texts[i], said), earlier[j]) for j in np.flatnonzero(likely)):
-                near.append(node)
-            if len(earlier) == len(known):
-                known = np.concatenate([known, np.zeros_like(known)])
-            known[len(earlier)] = mine
-            earlier.append((texts[i], said))
+            said = words.hashes[words.first[i] : words.first[i + 1]].copy()
+            if role != KNOWN:
+                others, mine = known[: len(earlier)], about[i]
+                most = np.minimum(others[:, 4], mine[4]) // np.uint64(WORDS_PER_EDIT)
+                apart = np.maximum(others[:, 4], mine[4]) - np.minimum(others[:, 4], mine[4])
+                likely = np.flatnonzero((apart <= most) & (np.bitwise_count(mine[:4] & ~others[:, :4]).sum(axis=1) <= most))
+                if any(near_words(said, earlier[j], int(most[j])) for j in likely[np.argsort(apart[likely], kind="stable")]):
+                    near.append(node)
+            if role != ASKED:
+                if len(earlier) == len(known):
+                    known = np.concatenate([known, np.zeros_like(known)])
+                known[len(earlier)] = about[i]
+                earlier.append(said)
         yield pd.DataFrame({"node": near}, dtype="int64")
 
 
-def _alike(a: tuple[str, list[int]], b: tuple[str, list[int]]) -> bool:
-    """Whether two long lines, each with its text and words, are near copies."""
-    most = min(len(a[1]), len(b[1])) // WORDS_PER_EDIT
-    if abs(len(a[1]) - len(b[1])) > most:
-        return False
-    return _few_edits(a[1], b[1], most) if most <= SLIDES else within_edits(Words([a[0], b[0]], letters_and_digits()), 0, 1, most)
+def near_copies(pairs: Sequence[dict]) -> list[tuple[bool]]:
+    """Whether the long lines ``a`` and ``b`` differ in few words for their length."""
+    out = []
+    for pair in pairs:
+        texts = pair["a"], pair["b"]
+        words = Words(texts, letters_and_digits())
+        out.append((within_edits(words, 0, 1, int(np.diff(words.first).min()) // WORDS_PER_EDIT),))
+    return out
+
+
+def _near_leaders(large: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Nodes of large groups that are near one of the first lines there.  Most copies of a line are found so, with few comparisons."""
+    place = F.pmod("node", F.lit(LEADERS)).alias("place")
+    first = work.store(large.groupBy("bucket", place).agg(F.min("node").alias("leader")), "leaders")
+    pairs = large.join(checked_broadcast(first), "bucket").groupBy("node", "place").agg(F.min("leader").alias("leader")).where("leader < node").select("node", "leader").distinct()
+    said = work.store(nodes.join(checked_broadcast(first.select(F.col("leader").alias("node")).distinct()), "node", "left_semi").select(F.col("node").alias("leader"), F.col("said").alias("b")), "leading")
+    size = said.agg(F.sum(F.octet_length("b"))).first()[0] or 0
+    texts = pairs.join(nodes.select("node", F.col("said").alias("a")), "node").join(F.broadcast(said) if size <= BROADCAST_BYTES else said, "leader")
+    near = from_values(F.struct("a", "b"), "near boolean", lambda: near_copies).getField("near")
+    return work.store(texts.select("node", near.alias("near")).where("near").select("node").distinct(), "led")
 
 
 def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataFrame:
@@ -261,15 +292,31 @@ def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataF
     # Lines within a factor of LENGTHS ** 0.5 of each other's length share one of two overlapping classes.
     length = F.log("words") / math.log(LENGTHS)
     classes = F.explode(F.array(F.floor(length) * 2, F.floor(length + 0.5) * 2 + 1))
-    buckets = met.where(F.col("words") >= LONG_WORDS).select("line", "key", classes.alias("class")).select("line", F.xxhash64("key", "class").alias("bucket"))
-    bands = buckets.groupBy("line").agg(F.sort_array(F.collect_set("bucket")).alias("bands"))
+    buckets = met.where(F.col("words") >= LONG_WORDS).select("line", "key", "words", classes.alias("class")).select("line", "words", F.xxhash64("key", "class").alias("bucket"))
+    bands = buckets.groupBy("line").agg(F.max("words").alias("words"), F.collect_set("bucket").alias("bands"))
     # Numbers in the order of the lines.
     nodes = work.store(said.join(bands, "line").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "nodes")
-    work.remove("said")
+    rows = nodes.select("node", "words", F.explode("bands").alias("bucket"))
+    # Groups of the same lines are one group; two hashes over its nodes tell which are.
+    nodes_of = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"nodes{seed}") for seed in (1, 2)]
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("words").alias("size"), *nodes_of).where("n > 1")
+    sizes = sizes.groupBy("n", "size", "nodes1", "nodes2").agg(F.min("bucket").alias("bucket")).select("bucket", "n", "size")
+    members = work.store(rows.join(checked_broadcast(work.store(sizes, "sizes")), "bucket"), "members")
+    zero = F.lit(0)
+    small = members.where(F.col("n") <= SMALL).select("bucket", zero.alias("low"), zero.alias("high"), F.lit(BOTH).alias("role"), "node")
+    large = members.where(F.col("n") > SMALL)
+    led = _near_leaders(large, nodes, work)
+    # The lines left are compared with all earlier ones, a block of the ones with a block of the others.
+    left = large.join(checked_broadcast(led), "node", "left_anti")
+    asked = work.store(left.groupBy("bucket").agg(F.ceil(F.sum("words") / BLOCK_WORDS).cast("int").alias("asking")), "asked")
+    own, blocks = lambda n: F.pmod(F.xxhash64("node"), n).cast("int"), F.ceil(F.col("size") / BLOCK_WORDS).cast("int")
+    each = lambda n: F.explode(F.sequence(zero, n - 1))
+    asking = left.join(checked_broadcast(asked), "bucket").select("bucket", each(blocks).alias("low"), own(F.col("asking")).alias("high"), F.lit(ASKED).alias("role"), "node")
+    known = large.join(checked_broadcast(asked), "bucket").select("bucket", own(blocks).alias("low"), each(F.col("asking")).alias("high"), F.lit(KNOWN).alias("role"), "node")
     by = ["bucket", "low", "high"]
-    groups = compared_groups(nodes).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by, "node")
-    near = groups.mapInPandas(_later_copies, "node long").distinct()
-    return nodes.join(near, "node").select("line")
+    groups = small.union(asking).union(known).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by, "node", "role")
+    near = work.store(groups.mapInPandas(_later_copies, "node long").union(led).distinct(), "later")
+    return nodes.join(checked_broadcast(near), "node").select("line")
 
 
 def _met(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
@@ -341,7 +388,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
         "gone",
     )
-    work.remove("near", "nodes", "met", "suspects", "placed", "firsts", "repeated")
+    work.remove("near", "said", "nodes", "sizes", "members", "leaders", "leading", "led", "asked", "later", "met", "suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))
