@@ -239,6 +239,24 @@ def _marks(words: Words) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def marked(texts: Sequence[str | None]) -> list[tuple[bytes]]:
+    """The marks of each text, as bytes."""
+    return [(row.tobytes(),) for row in _marks(Words(texts, letters_and_digits()))]
+
+
+def likely_near(groups: Sequence[list[dict]]) -> list[tuple[list[int]]]:
+    """Nodes of each group that another one there may be near to, by marks and length.  None that is near to another is left out."""
+    out = []
+    for group in groups:
+        marks = np.frombuffer(b"".join(line["marks"] for line in group), np.uint64).reshape(len(group), -1)
+        count = np.array([line["words"] for line in group])
+        lost = np.bitwise_count(marks[:, None] & ~marks).sum(axis=2, dtype=np.int64)
+        likely = np.maximum(np.maximum(lost, lost.T), abs(count[:, None] - count)) <= np.minimum(count[:, None], count) // WORDS_PER_EDIT
+        np.fill_diagonal(likely, False)
+        out.append(([group[i]["node"] for i in np.flatnonzero(likely.any(axis=1))],))
+    return out
+
+
 def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines."""
     group, earlier, known = None, [], np.zeros((64, 5), np.uint64)
@@ -275,14 +293,16 @@ def near_copies(pairs: Sequence[dict]) -> list[tuple[bool]]:
     return out
 
 
-def _near_leaders(large: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+def _near_leaders(large: DataFrame, said: DataFrame, work: Workspace) -> DataFrame:
     """Nodes of large groups that are near one of the first lines there.  Most copies of a line are found so, with few comparisons."""
-    place = F.pmod("node", F.lit(LEADERS)).alias("place")
-    first = work.store(large.groupBy("bucket", place).agg(F.min("node").alias("leader")), "leaders")
-    pairs = large.join(checked_broadcast(first), "bucket").groupBy("node", "place").agg(F.min("leader").alias("leader")).where("leader < node").select("node", "leader").distinct()
-    said = work.store(nodes.join(checked_broadcast(first.select(F.col("leader").alias("node")).distinct()), "node", "left_semi").select(F.col("node").alias("leader"), F.col("said").alias("b")), "leading")
-    size = said.agg(F.sum(F.octet_length("b"))).first()[0] or 0
-    texts = pairs.join(nodes.select("node", F.col("said").alias("a")), "node").join(F.broadcast(said) if size <= BROADCAST_BYTES else said, "leader")
+    places = [f"leader{i}" for i in range(LEADERS)]
+    firsts = large.groupBy("bucket").agg(*(F.min(F.when(F.col("node") % LEADERS == i, F.col("node"))).alias(p) for i, p in enumerate(places)))
+    leaders = large.join(checked_broadcast(work.store(firsts, "leaders")), "bucket").groupBy("node").agg(*(F.min(p).alias(p) for p in places))
+    pairs = work.store(leaders.select("node", F.explode(F.array(*places)).alias("leader")).where("leader < node"), "led_by")
+    leading = said.join(checked_broadcast(pairs.select(F.col("leader").alias("node")).distinct()), "node", "left_semi")
+    leading = work.store(leading.select(F.col("node").alias("leader"), F.col("said").alias("b")), "leading")
+    size = leading.agg(F.sum(F.octet_length("b"))).first()[0] or 0
+    texts = said.select("node", F.col("said").alias("a")).join(checked_broadcast(pairs), "node").join(F.broadcast(leading) if size <= BROADCAST_BYTES else leading, "leader")
     near = from_values(F.struct("a", "b"), "near boolean", lambda: near_copies).getField("near")
     return work.store(texts.select("node", near.alias("near")).where("near").select("node").distinct(), "led")
 
@@ -294,18 +314,20 @@ def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataF
     classes = F.explode(F.array(F.floor(length) * 2, F.floor(length + 0.5) * 2 + 1))
     buckets = met.where(F.col("words") >= LONG_WORDS).select("line", "key", "words", classes.alias("class")).select("line", "words", F.xxhash64("key", "class").alias("bucket"))
     bands = buckets.groupBy("line").agg(F.max("words").alias("words"), F.collect_set("bucket").alias("bands"))
-    # Numbers in the order of the lines.
-    nodes = work.store(said.join(bands, "line").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "nodes")
-    rows = nodes.select("node", "words", F.explode("bands").alias("bucket"))
+    marks = from_texts(F.col("said"), "marks binary", lambda: marked).getField("marks")
+    nodes = work.store(said.select("line", "node", marks.alias("marks")).join(bands, "line"), "nodes")
+    rows = nodes.select("node", "words", "marks", F.explode("bands").alias("bucket"))
     # Groups of the same lines are one group; two hashes over its nodes tell which are.
     nodes_of = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"nodes{seed}") for seed in (1, 2)]
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("words").alias("size"), *nodes_of).where("n > 1")
     sizes = sizes.groupBy("n", "size", "nodes1", "nodes2").agg(F.min("bucket").alias("bucket")).select("bucket", "n", "size")
     members = work.store(rows.join(checked_broadcast(work.store(sizes, "sizes")), "bucket"), "members")
     zero = F.lit(0)
-    small = members.where(F.col("n") <= SMALL).select("bucket", zero.alias("low"), zero.alias("high"), F.lit(BOTH).alias("role"), "node")
+    grouped = members.where(F.col("n") <= SMALL).groupBy("bucket").agg(F.collect_list(F.struct("node", "words", "marks")).alias("lines"))
+    likely = grouped.select("bucket", F.explode(from_values(F.col("lines"), "nodes array<long>", lambda: likely_near).getField("nodes")).alias("node"))
+    small = likely.select("bucket", zero.alias("low"), zero.alias("high"), F.lit(BOTH).alias("role"), "node")
     large = members.where(F.col("n") > SMALL)
-    led = _near_leaders(large, nodes, work)
+    led = _near_leaders(large, said, work)
     # The lines left are compared with all earlier ones, a block of the ones with a block of the others.
     left = large.join(checked_broadcast(led), "node", "left_anti")
     asked = work.store(left.groupBy("bucket").agg(F.ceil(F.sum("words") / BLOCK_WORDS).cast("int").alias("asking")), "asked")
@@ -314,7 +336,8 @@ def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataF
     asking = left.join(checked_broadcast(asked), "bucket").select("bucket", each(blocks).alias("low"), own(F.col("asking")).alias("high"), F.lit(ASKED).alias("role"), "node")
     known = large.join(checked_broadcast(asked), "bucket").select("bucket", own(blocks).alias("low"), each(F.col("asking")).alias("high"), F.lit(KNOWN).alias("role"), "node")
     by = ["bucket", "low", "high"]
-    groups = small.union(asking).union(known).join(nodes.select("node", "said"), "node").repartition(*by).sortWithinPartitions(*by, "node", "role")
+    compared = checked_broadcast(work.store(small.union(asking).union(known), "compared"))
+    groups = said.select("node", "said").join(compared, "node").repartition(*by).sortWithinPartitions(*by, "node", "role")
     near = work.store(groups.mapInPandas(_later_copies, "node long").union(led).distinct(), "later")
     return nodes.join(checked_broadcast(near), "node").select("line")
 
@@ -331,9 +354,11 @@ def _met(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
 def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Workspace) -> DataFrame:
     """Lines (their hashes) that are near an earlier line, of those with a place in ``firsts``."""
     text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
+    # Numbers in the order of the lines.
+    ordered = work.store(firsts.select("line", "first").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "ordered")
     said = work.store(
-        docs.join(checked_broadcast(firsts.select("line", "first")), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
-        .select("line", "first", text.alias("said")).dropDuplicates(["line"]),
+        docs.join(checked_broadcast(ordered), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
+        .select("line", "first", "node", text.alias("said")).dropDuplicates(["line"]),
         "said",
     )
     neighbourhood = from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")
@@ -388,7 +413,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
         "gone",
     )
-    work.remove("near", "said", "nodes", "sizes", "members", "leaders", "leading", "led", "asked", "later", "met", "suspects", "placed", "firsts", "repeated")
+    work.remove("near", "said", "nodes", "sizes", "members", "leaders", "led_by", "leading", "ordered", "compared", "led", "asked", "later", "met", "suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))
