@@ -86,7 +86,7 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.breaks += 1
             self._close({tag}, set())
-        else:
+        elif self.times[tag]:
             for depth in range(len(self.open) - 1, 0, -1):
                 name = self.tag[self.open[depth]]
                 if name == tag:

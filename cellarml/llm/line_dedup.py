@@ -135,7 +135,7 @@ def _keyed(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.R
 def variants(lines: Sequence[str | None]) -> list[tuple[list[tuple[int, int]]]]:
     """The deletion neighbourhood of each line: hashes and kinds.  Equal hashes mean at most one edit.
 
-    Lines of more than ``LONG_WORDS`` words have none, they are compared by their fingerprints.
+    Lines of more than ``LONG_WORDS`` words have none, they are compared whole.
     """
     words = Words([(line or "").replace("\n", " ") for line in lines], letters_and_digits())
     out = []

@@ -34,6 +34,7 @@ def test_pages_without_text():
 
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
+    assert main_text("<i></b>" * 20_000 + "deep") == "deep"
     assert main_text("<p>" + "word " * 100_000) == " ".join(["word"] * 100_000)
 
 
