@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellarml.layout import MEASUREMENTS, TARGET
 from cellarml.operators import neighbours
 from cellarml.operators.ordered import kth_lowest, so_far
-from cellarml.plans import standing, trust
+from cellarml.plans import monitoring, standing, trust
 from cellarml.plans.doubtful import alike_samples, conflicting_samples
 from cellarml.plans.scoring import DEFAULT_MODEL
+from cellarml.sources.model_store import LinearModel
 
 M = list(MEASUREMENTS)
 
@@ -185,3 +186,14 @@ def test_samples_with_equal_measurements(spark):
     got = {r.sample_id: r for r in alike_samples(table).collect()}
     assert len(got) == 9 and all(got[i].distance == 0 and got[i].neighbour_id != i and got[i].neighbour_id < 6 for i in range(6))
     assert got[8].neighbour_id == 7 and alike_samples(table.where("sample_id = 3")).count() == 0 == alike_samples(table.limit(0)).count()
+
+
+def test_nearest_in_a_part_leaves_out_the_asked_row_itself():
+    points = np.random.default_rng(3).normal(size=(300, 4))
+    rows = pd.DataFrame({"id": np.arange(300)[::-1], "point": list(points)})
+    asked = pd.DataFrame({"asked": [*rows["id"][:150], *range(1000, 1050)], "at": list(points[:150]) + list(points[150:200])})
+    gaps = np.linalg.norm(np.array(asked["at"].tolist())[:, None] - points, axis=2)
+    gaps[asked["asked"].to_numpy()[:, None] == rows["id"].to_numpy()] = np.inf
+    got = neighbours._nearest(rows, asked)
+    assert list(got["neighbour"]) == list(rows["id"].to_numpy()[gaps.argmin(axis=1)])
+    assert np.allclose(got["distance"], gaps.min(axis=1))
