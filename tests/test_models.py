@@ -1,6 +1,7 @@
 """Fitted models checked against independent solutions and their laws."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cellarml.layout import MEASUREMENTS
 from cellarml.operators import features as feats
+from cellarml.operators import models, scoring
 from cellarml.plans import preparation, training
 from cellarml.sources import model_store
+from cellarml.sources.model_store import LinearModel
 
 
 def newton_pivot(X, y, K, lam, iters=60):
@@ -271,3 +274,27 @@ def test_rank_follows_metric_direction():
     ]
     assert [r[0]["candidate_id"] for r in training._rank(results, "f1")] == [2, 3, 1, 4]
     assert [r[0]["candidate_id"] for r in training._rank(results, "rmse")] == [3, 1, 2, 4]
+
+
+def _spread_rows(spark):
+    many = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100).selectExpr("double(id % 3) label", "double(id % 3) quality", *[f"double(id) {c}" for c in MEASUREMENTS])
+    return rows.withColumn("features", F.array(*MEASUREMENTS)).repartition(many)
+
+
+def test_logistic_fit_rows_lie_in_few_parts(spark):
+    fit_rows = models.prepare_fit_rows(_spread_rows(spark), 3)
+    assert fit_rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert fit_rows.count() == 100
+
+
+def test_candidates_are_scored_as_single_models_are(spark):
+    rows = _spread_rows(spark)
+    zero = (0.0,) * len(MEASUREMENTS)
+    flat = LinearModel(1, 3, len(MEASUREMENTS), tuple(MEASUREMENTS), zero * 3)
+    sloped = LinearModel(2, 3, len(MEASUREMENTS), tuple(MEASUREMENTS), zero + (0.1,) * 11 + (0.2,) * 11, (40.0, 20.0, 0.0))
+    both = scoring.predictions_by_model(rows, [flat, sloped], MEASUREMENTS, ["fixed_acidity"])
+    got = {(r.model, r.fixed_acidity): r.prediction for r in both.collect()}
+    want = {(i, r.fixed_acidity): r.prediction for i, m in enumerate([flat, sloped]) for r in scoring.score(rows, m).collect()}
+    assert got == want and {p for (i, _), p in got.items() if i == 1} == {0.0, 2.0}
+    assert "mapinpandas" in both._jdf.queryExecution().toString().lower()
