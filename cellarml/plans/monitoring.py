@@ -9,6 +9,9 @@ once and applied as literals, so the requests are read in one more pass with no
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from cellarml.operators import samples as smp
 from cellarml.operators import scoring
 from cellarml.plans.scoring import _SCORED as SCORED_SQL
 from cellarml.plans.scoring import DEFAULT_MODEL, scored_samples, stored_model
-from cellarml.sources.model_store import scoring_table
+from cellarml.sources.model_store import LinearModel, scoring_table
 from cellarml.sources.tables import read_table
 
 # A rank error of 1 in 5,000; finer sketches would only be larger to merge.
@@ -225,6 +228,26 @@ FROM r
 """
 
 
+def correct_if_shuffled(pairs: DataFrame, model: LinearModel) -> DataFrame:
+    """Counts of ``rows`` and of ``right`` predictions, to be summed by ``feature``, whose value is taken from ``next``.
+
+    ``pairs`` has a ``label`` and the measurements ``own`` and ``next``.  Where ``feature`` is null, all values are the row's own.
+    """
+    names = model.feature_names
+    sides = [F.col(side)[c].cast("double").alias(f"{side}_{c}") for side in ("own", "next") for c in names]
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            label = batch["label"].to_numpy()
+            right = []
+            for shuffled in (None, *MEASUREMENTS):
+                columns = [batch[f"next_{c}" if c == shuffled else f"own_{c}"].to_numpy() for c in names]
+                right.append(int((scoring.predicted_classes(model, columns) == label).sum()))
+            yield pd.DataFrame({"feature": [None, *MEASUREMENTS], "rows": len(batch), "right": right})
+
+    return pairs.select("label", *sides).mapInPandas(count, "feature string, rows long, right long")
+
+
 def measurement_importance(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL, seed: int = 42) -> DataFrame:
     """Per measurement: how many correct predictions the model loses if that measurement is shuffled.
 
@@ -241,12 +264,8 @@ def measurement_importance(spark: SparkSession, folder: str, model_id: int = DEF
     after = firsts.select("range", F.coalesce(F.lead("first").over(order), F.first("first").over(order)).alias("after"))
     following = F.lead("own").over(Window.partitionBy("range").orderBy("hash"))
     pairs = keyed.withColumn("next", following).join(F.broadcast(after), "range").select("label", "own", F.coalesce("next", "after").alias("next"))
-    cases = [F.struct(F.lit(None).cast("string").alias("feature"), *(F.col("own")[c].alias(c) for c in MEASUREMENTS))]
-    cases += [
-        F.struct(F.lit(shuffled).alias("feature"), *(F.col("next" if c == shuffled else "own")[c].alias(c) for c in MEASUREMENTS)) for shuffled in MEASUREMENTS
-    ]
-    tried = scoring.score(pairs.select("label", F.inline(F.array(*cases))), stored_model(spark, folder, model_id), prediction_col="again")
-    counts = tried.groupBy("feature").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("again") == F.col("label")).alias("right"))
+    tried = correct_if_shuffled(pairs, stored_model(spark, folder, model_id))
+    counts = tried.groupBy("feature").agg(F.sum("rows").alias("rows"), F.sum("right").alias("right"))
     plain = F.max(F.when(F.col("feature").isNull(), F.col("right"))).over(Window.partitionBy(F.lit(0)))
     return counts.withColumn("correct", plain).where("feature is not null").select(
         "feature", "rows", "correct", F.col("right").alias("shuffled_correct"), ((F.col("correct") - F.col("right")) / F.col("rows")).alias("accuracy_drop")

@@ -197,3 +197,13 @@ def test_nearest_in_a_part_leaves_out_the_asked_row_itself():
     got = neighbours._nearest(rows, asked)
     assert list(got["neighbour"]) == list(rows["id"].to_numpy()[gaps.argmin(axis=1)])
     assert np.allclose(got["distance"], gaps.min(axis=1))
+
+
+def test_shuffled_measurements_are_counted_in_batches(spark):
+    names = tuple(MEASUREMENTS)
+    model = LinearModel(1, 2, len(names), names, (0.0,) * len(names) + (1.0,) + (0.0,) * (len(names) - 1))
+    values = lambda first: F.struct(*[F.lit(first if c == names[0] else 5.0).alias(c) for c in names])
+    pairs = spark.range(0, 1000, 1, 2).select(F.lit(1).alias("label"), values(1.0).alias("own"), values(-1.0).alias("next"))
+    counted = monitoring.correct_if_shuffled(pairs, model).collect()
+    assert len(counted) == 2 * (len(names) + 1) and {r.feature for r in counted} == {None, *names}
+    assert all(r.rows == 500 and r.right == (0 if r.feature == names[0] else 500) for r in counted)
