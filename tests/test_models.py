@@ -298,3 +298,8 @@ def test_candidates_are_scored_as_single_models_are(spark):
     want = {(i, r.fixed_acidity): r.prediction for i, m in enumerate([flat, sloped]) for r in scoring.score(rows, m).collect()}
     assert got == want and {p for (i, _), p in got.items() if i == 1} == {0.0, 2.0}
     assert "mapinpandas" in both._jdf.queryExecution().toString().lower()
+
+
+def test_network_rows_lie_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "MultilayerPerceptronClassifier", lambda **settings: SimpleNamespace(fit=lambda rows: rows))
+    assert models.fit_mlp(_spread_rows(spark), 3).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
