@@ -1,6 +1,7 @@
 """Fitted models checked against independent solutions and their laws."""
 
 import os
+import threading
 from types import SimpleNamespace
 
 import numpy as np
@@ -265,6 +266,20 @@ def test_model_comparison_law(spark, small):
         assert r["accuracy"] >= share - 0.01, r["model"]
 
 
+def test_compared_families_are_fitted_at_once(spark, small, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def scores(parts, dictionary, family):
+        if family in training.COMPARED_FAMILIES[-2:]:
+            together.wait()
+        return parts.selectExpr("label", "label prediction")
+
+    monkeypatch.setattr(training, "_family_scores", scores)
+    rows = training.model_comparison(spark, small).collect()
+    assert [r["model"] for r in rows] == list(training.COMPARED_FAMILIES)
+    assert {r["accuracy"] for r in rows} == {1.0}
+
+
 def test_rank_follows_metric_direction():
     results = [
         ({"candidate_id": 1}, 0.5, 1.2, None),
