@@ -117,12 +117,13 @@ def halves(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     shares one with every line that is one word longer, shorter or different.
     """
     line = np.flatnonzero((lines.count >= NEAR_WORDS) & (lines.count <= LONG_WORDS))
-    first, last, count = lines.words.first[line], lines.words.first[line + 1], lines.count[line]
+    # Both sizes are the same if the number of words is odd.
+    even = line[lines.count[line] % 2 == 0]
     keys = []
-    for half in (count // 2, (count - 1) // 2):
-        size = half.astype(np.uint64) * np.uint64(2)
+    for of, half in ((line, lines.count[line] // 2), (even, (lines.count[even] - 1) // 2)):
+        first, last, size = lines.words.first[of], lines.words.first[of + 1], half.astype(np.uint64) * np.uint64(2)
         keys += [mix(lines.words.sums(first, first + half) + size), mix(lines.words.sums(last - half, last) + size + np.uint64(1))]
-    return np.tile(line, 4), np.concatenate(keys).view(np.int64)
+    return np.concatenate([line, line, even, even]), np.concatenate(keys).view(np.int64)
 
 
 def _keyed(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -358,21 +359,28 @@ def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Wor
     ordered = work.store(firsts.select("line", "first").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "ordered")
     said = work.store(
         docs.join(checked_broadcast(ordered), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
-        .select("line", "first", "node", text.alias("said")).dropDuplicates(["line"]),
+        .select("line", "first", "node", text.alias("said")),
         "said",
     )
+    # Only rows with equal ids and equal texts say a line twice; without them, no text has to be moved.
+    if said.count() > ordered.count():
+        said = work.store(said.dropDuplicates(["line"]), "said_once")
     neighbourhood = from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")
-    recurring = said.select(F.explode(neighbourhood.getField("key")).alias("key")).groupBy("key").count().where("count > 1").select("key")
-    met = work.store(said.select("line", "first", F.inline(neighbourhood)).join(checked_broadcast(work.store(recurring, "recurring")), "key"), "variants")
+    around = work.store(said.select("line", "first", neighbourhood.alias("v")), "neighbourhoods")
+    recurring = around.select(F.explode("v.key").alias("key")).groupBy("key").count().where("count > 1").select("key")
+    met = work.store(around.select("line", "first", F.inline("v")).join(checked_broadcast(work.store(recurring, "recurring")), "key"), "variants")
     # Lines with a gap meet others with that gap.  A whole line meets those that are longer by a word, and they meet only it.
     self = F.struct("first", "line")
     groups = met.groupBy("key").agg(F.min(F.when(F.col("kind") != WHOLE, self)).alias("others"), F.min(F.when(F.col("kind") == WHOLE, self)).alias("whole"))
     partner = F.when(F.col("kind") == SHORTENED, F.col("whole")).otherwise(F.col("others"))
     pairs = met.join(groups, "key").select("line", "first", partner.alias("partner")).where("partner.first < first").select("line", F.col("partner.line").alias("earlier")).distinct()
-    texts = pairs.join(said.select("line", F.col("said").alias("a")), "line").join(said.select(F.col("line").alias("earlier"), F.col("said").alias("b")), "earlier")
+    pairs = work.store(pairs, "pairs")
+    # Most lines are in no pair; their texts stay where they are.
+    earlier = said.select(F.col("line").alias("earlier"), F.col("said").alias("b")).join(checked_broadcast(pairs.select("earlier").distinct()), "earlier", "left_semi")
+    texts = said.select("line", F.col("said").alias("a")).join(checked_broadcast(pairs), "line").join(earlier, "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
     short = work.store(checked.where("near").select("line"), "near")
-    work.remove("recurring", "variants")
+    work.remove("recurring", "variants", "neighbourhoods", "pairs")
     return short.union(_near_long_copies(said, keyed, work)).distinct()
 
 
@@ -413,7 +421,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
         .groupBy("place._id", "place._copy").agg(F.collect_set("place.no").alias("_gone")),
         "gone",
     )
-    work.remove("near", "said", "nodes", "sizes", "members", "leaders", "led_by", "leading", "ordered", "compared", "led", "asked", "later", "met", "suspects", "placed", "firsts", "repeated")
+    work.remove("near", "said", "said_once", "nodes", "sizes", "members", "leaders", "led_by", "leading", "ordered", "compared", "led", "asked", "later", "met", "suspects", "placed", "firsts", "repeated")
     # Packed into one column, the rows may have columns of any name.
     rows = docs.drop(result).select(F.struct("*").alias("_row"), docs[key].alias("_key"), docs[text].cast("string").alias("_text"))
     kept = F.filter(F.split("_text", "\n"), lambda line, no: ~F.array_contains(F.col("_gone"), no))

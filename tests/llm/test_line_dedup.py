@@ -1,6 +1,6 @@
 import random
 
-from cellarml.llm.line_dedup import remove_repeated_lines, within_edits, within_one_edit
+from cellarml.llm.line_dedup import Lines, halves, remove_repeated_lines, within_edits, within_one_edit
 from cellarml.llm.words import Words, letters_and_digits
 
 
@@ -111,3 +111,10 @@ def test_short_lines_of_earlier_documents_go(spark, texts):
 def test_repeated_rows_keep_the_same_lines(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 2, "doc_id long, text string")
     assert [r.text for r in remove_repeated_lines(docs).collect()] == ["a b c d e f"] * 2
+
+
+def test_halves_are_emitted_once():
+    lines = Lines(["a b c d e f g", "a b c d e f g h"])
+    line, key = halves(lines)
+    assert len(set(zip(line.tolist(), key.tolist(), strict=True))) == len(line) == 6
+    assert set(key[line == 0]) & set(key[line == 1])
