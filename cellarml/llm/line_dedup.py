@@ -40,11 +40,13 @@ LENGTHS = 1.12
 #: Counters of how often words occur; words share them by their hash.
 COUNTERS = 2**17
 
-#: Up to so many edits are looked for one by one.
-SLIDES = 12
+#: Up to so many edits are looked for one by one; up to ``FEW``, that is faster than telling first whether the words are about the same.
+SLIDES, FEW = 12, 4
 
 #: Groups of more lines than ``SMALL`` are first compared with ``LEADERS`` of their first lines, then in blocks of about ``BLOCK_WORDS`` words.
 SMALL, LEADERS, BLOCK_WORDS = 64, 8, 200_000
+#: Groups of up to so many words are united with others that have the same first line.
+UNITED_WORDS = 10_000
 #: Most text of first lines that is sent to every executor; more is joined by a shuffle.
 BROADCAST_BYTES = 50_000_000
 #: What a line does in a group: it looks for earlier ones, others find it, or both.  A line that does so in two rows looks first.
@@ -90,24 +92,29 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in types), pa.array([seen], pa.list_(pa.int64()))], names=names)
 
 
-def rare_pairs(lines: Lines, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rare_pairs(lines: Lines, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of a long line and hash of one of its rarest pairs of neighbouring words.
 
     An edit takes away two pairs at most.  So of two lines within ``e`` edits, the ``2e + 1`` rarest pairs have one in
     common, whatever order counts as rare, if it is the same for all lines.  A pair that a line has twice is two pairs.
+    ``ranks`` has the place of each counter among all, rare words first.
     """
-    line = np.repeat(np.arange(len(lines.count)), lines.count)
-    at = np.flatnonzero((line[:-1] == line[1:]) & (lines.count[line[:-1]] >= LONG_WORDS))
+    # Sorting small integers is faster.
+    line = np.repeat(np.arange(len(lines.count), dtype=np.min_scalar_type(len(lines.count))), lines.count)
+    at = np.flatnonzero((line[:-1] == line[1:]) & np.repeat(lines.count >= LONG_WORDS, lines.count)[:-1])
     hashes, line, place = lines.words.hashes, line[at], np.arange(len(at))
-    rarity = seen[(hashes % COUNTERS).astype(np.int64)]
-    rarity, pair = np.minimum(rarity[at], rarity[at + 1]), mix(hashes[at] * np.uint64(3) + hashes[at + 1])
-    order = np.lexsort((pair, rarity, line))
+    rarity = ranks[(hashes % COUNTERS).astype(np.int64)]
+    # One number holds the rank of a pair, then its hash.
+    pair = mix(hashes[at] * np.uint64(3) + hashes[at + 1]) // np.uint64(COUNTERS)
+    pair += np.minimum(rarity[at], rarity[at + 1]) * np.uint64(2**64 // COUNTERS)
+    order = np.argsort(pair)
+    order = order[np.argsort(line[order], kind="stable")]
     line, pair = line[order], pair[order]
     new_line = np.append(True, line[1:] != line[:-1])[: len(line)]
     new_pair = new_line | np.append(True, pair[1:] != pair[:-1])[: len(line)]
     rank, again = (place - np.maximum.accumulate(np.where(new, place, 0)) for new in (new_line, new_pair))
-    chosen = rank <= 2 * (lines.count[line] // WORDS_PER_EDIT)
-    return line[chosen], mix(pair[chosen] + again[chosen].astype(np.uint64)).view(np.int64)
+    chosen = rank <= 2 * (lines.count // WORDS_PER_EDIT)[line]
+    return line[chosen].astype(np.int64), mix(pair[chosen] + again[chosen].astype(np.uint64)).view(np.int64)
 
 
 def halves(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
@@ -127,34 +134,44 @@ def halves(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keyed(batches: Iterator[pa.RecordBatch], seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    ranks = np.unique(seen, return_inverse=True)[1].astype(np.uint64)
     for _, lines in _parts(batches):
-        (a, halved), (b, rare) = halves(lines), rare_pairs(lines, seen)
+        (a, halved), (b, rare) = halves(lines), rare_pairs(lines, ranks)
         at = np.concatenate([a, b])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([halved, rare])), pa.array(lines.hash[at]), pa.array(lines.count[at], pa.int32())], names=["key", "line", "words"])
 
 
-def variants(lines: Sequence[str | None]) -> list[tuple[list[tuple[int, int]]]]:
-    """The deletion neighbourhood of each line: hashes and kinds.  Equal hashes mean at most one edit.
+def variants(lines: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The deletion neighbourhood of each line: number of the line, hash and kind.  Equal hashes mean at most one edit.
 
     Lines of more than ``LONG_WORDS`` words have none, they are compared whole.
     """
     words = Words([(line or "").replace("\n", " ") for line in lines], letters_and_digits())
-    out = []
-    for a, b in zip(words.first, words.first[1:], strict=False):
-        if b - a > LONG_WORDS:
-            out.append(([],))
-            continue
-        gap = np.arange(a, b)
-        left = words.sums(np.full_like(gap, a), gap) + after(words.sums(gap + 1, np.full_like(gap, b)), gap - a)
-        n = int(b - a)
-        whole = mix(words.sums(np.array([a]), np.array([b])) + np.uint64(n))
-        taken = mix(left + np.uint64(max(n - 1, 0)))
-        gaps = mix(mix(left + np.uint64(n)) + (gap - a).astype(np.uint64))
-        out.append(([
-            *((k, GAP) for k in gaps.view(np.int64).tolist()), (int(whole.view(np.int64)[0]), WHOLE),
-            *((k, SHORTENED) for k in sorted(set(taken.view(np.int64).tolist()))),
-        ],))
-    return out
+    first, last = words.first[:-1], words.first[1:]
+    short = np.flatnonzero(last - first <= LONG_WORDS)
+    whole = mix(words.sums(first[short], last[short]) + (last - first)[short].astype(np.uint64))
+    line = np.repeat(np.arange(len(first)), last - first)
+    gap = np.flatnonzero((last - first)[line] <= LONG_WORDS)
+    line = line[gap]
+    before, n = gap - first[line], (last - first)[line].astype(np.uint64)
+    left = words.sums(first[line], gap) + after(words.sums(gap + 1, last[line]), before)
+    gaps, taken = mix(mix(left + n) + before.astype(np.uint64)), mix(left + n - np.uint64(1))
+    # Without one or the other of two equal neighbours, a line is the same.
+    new = np.flatnonzero(np.append(True, (taken[1:] != taken[:-1]) | (line[1:] != line[:-1]))[: len(line)])
+    kinds = np.repeat(np.array([GAP, WHOLE, SHORTENED], np.int32), [len(gaps), len(whole), len(new)])
+    return np.concatenate([line, short, line[new]]), np.concatenate([gaps, whole, taken[new]]).view(np.int64), kinds
+
+
+def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns ``line`` and ``first`` with all variants of the line in ``said``."""
+    for batch in batches:
+        for begin, end in chunks(pc.fill_null(pc.binary_length(batch["said"]), 0).to_pylist()):
+            part = batch.slice(begin, end - begin)
+            line, key, kind = variants(part["said"].to_pylist())
+            order = np.argsort(line, kind="stable")
+            ends = np.searchsorted(line[order], np.arange(len(part) + 1)).astype(np.int32)
+            made = pa.StructArray.from_arrays([pa.array(key[order]), pa.array(kind[order])], names=["key", "kind"])
+            yield pa.RecordBatch.from_arrays([part["line"], part["first"], pa.ListArray.from_arrays(pa.array(ends), made)], names=["line", "first", "v"])
 
 
 def within_one_edit(pairs: Sequence[dict]) -> list[tuple[bool]]:
@@ -212,6 +229,8 @@ def _edits(a: list[int], b: list[int]) -> int:
 
 def near_words(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     """Whether the words ``a`` become ``b`` by adding, leaving out or changing ``most`` of them."""
+    if most <= FEW:
+        return _few_edits(a.tolist(), b.tolist(), most)
     # What both begin and end with takes no edit.
     for _ in range(2):
         n = min(len(a), len(b))
@@ -262,25 +281,27 @@ def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines."""
     group, earlier, known = None, [], np.zeros((64, 5), np.uint64)
     for batch in batches:
-        words, near = Words(batch["said"].tolist(), letters_and_digits()), []
-        # What a line is compared by first: its marks and length.
-        about = np.column_stack([_marks(words), np.diff(words.first).astype(np.uint64)])
-        for i, (*place, node, role) in enumerate(zip(*(batch[c].tolist() for c in ("bucket", "low", "high", "node", "role")), strict=True)):
-            if place != group:
-                group, earlier = place, []
-            said = words.hashes[words.first[i] : words.first[i + 1]].copy()
-            if role != KNOWN:
-                others, mine = known[: len(earlier)], about[i]
-                most = np.minimum(others[:, 4], mine[4]) // np.uint64(WORDS_PER_EDIT)
-                apart = np.maximum(others[:, 4], mine[4]) - np.minimum(others[:, 4], mine[4])
-                likely = np.flatnonzero((apart <= most) & (np.bitwise_count(mine[:4] & ~others[:, :4]).sum(axis=1) <= most))
-                if any(near_words(said, earlier[j], int(most[j])) for j in likely[np.argsort(apart[likely], kind="stable")]):
-                    near.append(node)
-            if role != ASKED:
-                if len(earlier) == len(known):
-                    known = np.concatenate([known, np.zeros_like(known)])
-                known[len(earlier)] = about[i]
-                earlier.append(said)
+        near, texts = [], batch["said"].tolist()
+        for begin, end in chunks(map(len, texts)):
+            words, part = Words(texts[begin:end], letters_and_digits()), batch.iloc[begin:end]
+            # What a line is compared by first: its marks and length.
+            about = np.column_stack([_marks(words), np.diff(words.first).astype(np.uint64)])
+            for i, (*place, node, role) in enumerate(zip(*(part[c].tolist() for c in ("bucket", "low", "high", "node", "role")), strict=True)):
+                if place != group:
+                    group, earlier = place, []
+                said = words.hashes[words.first[i] : words.first[i + 1]].copy()
+                if role != KNOWN and earlier:
+                    others, mine = known[: len(earlier)], about[i]
+                    most = np.minimum(others[:, 4], mine[4]) // np.uint64(WORDS_PER_EDIT)
+                    apart = np.maximum(others[:, 4], mine[4]) - np.minimum(others[:, 4], mine[4])
+                    likely = np.flatnonzero((apart <= most) & (np.bitwise_count(mine[:4] & ~others[:, :4]).sum(axis=1) <= most))
+                    if any(near_words(said, earlier[j], int(most[j])) for j in likely[np.argsort(apart[likely], kind="stable")]):
+                        near.append(node)
+                if role != ASKED:
+                    if len(earlier) == len(known):
+                        known = np.concatenate([known, np.zeros_like(known)])
+                    known[len(earlier)] = about[i]
+                    earlier.append(said)
         yield pd.DataFrame({"node": near}, dtype="int64")
 
 
@@ -308,6 +329,16 @@ def _near_leaders(large: DataFrame, said: DataFrame, work: Workspace) -> DataFra
     return work.store(texts.select("node", near.alias("near")).where("near").select("node").distinct(), "led")
 
 
+def united(groups: DataFrame) -> DataFrame:
+    """A row for each node of each group, where groups with the same first node are one.
+
+    Copies of a line share many keys.  So they are compared once, not for each key.  Groups of much text stay apart,
+    which bounds the text of those that are united.
+    """
+    by = F.when(F.col("size") <= UNITED_WORDS, F.array_min("nodes")).otherwise(F.col("bucket"))
+    return groups.select(by.alias("bucket"), F.explode("nodes").alias("node")).distinct()
+
+
 def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataFrame:
     """Long lines (their hashes) that are near an earlier one, of those that share a key in ``met``."""
     # Lines within a factor of LENGTHS ** 0.5 of each other's length share one of two overlapping classes.
@@ -324,9 +355,9 @@ def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataF
     sizes = sizes.groupBy("n", "size", "nodes1", "nodes2").agg(F.min("bucket").alias("bucket")).select("bucket", "n", "size")
     members = work.store(rows.join(checked_broadcast(work.store(sizes, "sizes")), "bucket"), "members")
     zero = F.lit(0)
-    grouped = members.where(F.col("n") <= SMALL).groupBy("bucket").agg(F.collect_list(F.struct("node", "words", "marks")).alias("lines"))
-    likely = grouped.select("bucket", F.explode(from_values(F.col("lines"), "nodes array<long>", lambda: likely_near).getField("nodes")).alias("node"))
-    small = likely.select("bucket", zero.alias("low"), zero.alias("high"), F.lit(BOTH).alias("role"), "node")
+    grouped = members.where(F.col("n") <= SMALL).groupBy("bucket", "size").agg(F.collect_list(F.struct("node", "words", "marks")).alias("lines"))
+    likely = grouped.select("bucket", "size", from_values(F.col("lines"), "nodes array<long>", lambda: likely_near).getField("nodes").alias("nodes"))
+    small = united(likely).select("bucket", zero.alias("low"), zero.alias("high"), F.lit(BOTH).alias("role"), "node")
     large = members.where(F.col("n") > SMALL)
     led = _near_leaders(large, said, work)
     # The lines left are compared with all earlier ones, a block of the ones with a block of the others.
@@ -354,7 +385,7 @@ def _met(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
 
 def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Workspace) -> DataFrame:
     """Lines (their hashes) that are near an earlier line, of those with a place in ``firsts``."""
-    text = F.element_at(F.split("_text", "\n"), F.col("first.no") + 1)
+    text = F.substring_index(F.call_function("substring_index", F.col("_text"), F.lit("\n"), F.col("first.no") + 1), "\n", -1)
     # Numbers in the order of the lines.
     ordered = work.store(firsts.select("line", "first").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "ordered")
     said = work.store(
@@ -365,8 +396,8 @@ def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Wor
     # Only rows with equal ids and equal texts say a line twice; without them, no text has to be moved.
     if said.count() > ordered.count():
         said = work.store(said.dropDuplicates(["line"]), "said_once")
-    neighbourhood = from_texts(F.col("said"), "v array<struct<key: long, kind: int>>", lambda: variants).getField("v")
-    around = work.store(said.select("line", "first", neighbourhood.alias("v")), "neighbourhoods")
+    schema = f"line long, first {said.schema['first'].dataType.simpleString()}, v array<struct<key: long, kind: int>>"
+    around = work.store(said.select("line", "first", "said").mapInArrow(_neighbourhoods, schema), "neighbourhoods")
     recurring = around.select(F.explode("v.key").alias("key")).groupBy("key").count().where("count > 1").select("key")
     met = work.store(around.select("line", "first", F.inline("v")).join(checked_broadcast(work.store(recurring, "recurring")), "key"), "variants")
     # Lines with a gap meet others with that gap.  A whole line meets those that are longer by a word, and they meet only it.

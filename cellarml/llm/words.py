@@ -82,10 +82,10 @@ class Words:
 
     def __init__(self, texts: Sequence[str | None], table: np.ndarray, longest: int | None = None) -> None:
         raw = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
-        self.data = table[np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)]
-        inside = np.zeros(len(self.data) + 1, np.int8)
-        inside[1:] = self.data != 0
-        edges = np.flatnonzero(np.diff(inside))
+        self.data = np.frombuffer((b"\n".join(raw) + b"\n").translate(table.tobytes()), np.uint8)
+        inside = np.zeros(len(self.data) + 1, bool)
+        np.not_equal(self.data, 0, out=inside[1:])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         if longest is not None and len(edges) and (parts := -(-(self.end - self.start) // longest)).max() > 1:
             part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -93,7 +93,10 @@ class Words:
             self.end = np.minimum(np.repeat(self.end, parts), self.start + longest)
         power, inverse = _powers_up_to(len(self.data), _STEP)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * power[: len(self.data)], out=sums[1:])
+        values = sums[1:]
+        np.take(_BYTE_VALUES, self.data, out=values, mode="clip")
+        values *= power[: len(values)]
+        np.cumsum(values, out=values)
         self.hashes = mix((sums[self.end] - sums[self.start]) * inverse[self.start])
         bounds = np.zeros(len(raw) + 1, np.int64)
         np.cumsum([len(r) + 1 for r in raw], out=bounds[1:])

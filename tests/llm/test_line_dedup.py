@@ -1,6 +1,6 @@
 import random
 
-from cellarml.llm.line_dedup import Lines, halves, remove_repeated_lines, within_edits, within_one_edit
+from cellarml.llm.line_dedup import LONG_WORDS, UNITED_WORDS, Lines, halves, remove_repeated_lines, united, variants, within_edits, within_one_edit
 from cellarml.llm.words import Words, letters_and_digits
 
 
@@ -118,3 +118,19 @@ def test_halves_are_emitted_once():
     line, key = halves(lines)
     assert len(set(zip(line.tolist(), key.tolist(), strict=True))) == len(line) == 6
     assert set(key[line == 0]) & set(key[line == 1])
+
+
+def test_copies_that_share_several_keys_are_compared_once(spark):
+    groups = [(91, 9, [2, 1]), (92, 9, [1, 2, 3]), (93, 9, [4, 5]), (94, UNITED_WORDS + 1, [1, 2])]
+    got = united(spark.createDataFrame(groups, "bucket long, size long, nodes array<long>"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (1, 2), (1, 3), (4, 4), (4, 5), (94, 1), (94, 2)]
+
+
+def test_variants_of_many_lines():
+    lines = ["a b b c d", "a b c d", "a b x c d", None, "a " * (LONG_WORDS + 1), "v w x y z"]
+    line, key, _ = variants(lines)
+    of = [set(key[line == i].tolist()) for i in range(len(lines))]
+    assert of[0] & of[1] and of[0] & of[2] and of[1] & of[2]
+    assert not of[4] and not any(of[5] & other for other in of[:5])
+    # A line of five words has five gaps, itself and what is left without one word; two neighbours are equal here.
+    assert len(of[0]) == (line == 0).sum() == 10
