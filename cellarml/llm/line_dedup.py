@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.columns import from_texts, from_values
+from cellarml.llm.columns import from_values
 from cellarml.llm.tables import Workspace
 from cellarml.llm.words import Words, after, chunks, letters_and_digits, mix
 from cellarml.operators.joins import checked_broadcast
@@ -146,7 +146,10 @@ def variants(lines: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
 
     Lines of more than ``LONG_WORDS`` words have none, they are compared whole.
     """
-    words = Words([(line or "").replace("\n", " ") for line in lines], letters_and_digits())
+    return _variants(Words(lines, letters_and_digits()))
+
+
+def _variants(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first, last = words.first[:-1], words.first[1:]
     short = np.flatnonzero(last - first <= LONG_WORDS)
     whole = mix(words.sums(first[short], last[short]) + (last - first)[short].astype(np.uint64))
@@ -162,16 +165,21 @@ def variants(lines: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.concatenate([line, short, line[new]]), np.concatenate([gaps, whole, taken[new]]).view(np.int64), kinds
 
 
-def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The columns ``line`` and ``first`` with all variants of the line in ``said``."""
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lines are compared by: all variants of the line in ``said``, and the marks of a long one."""
     for batch in batches:
         for begin, end in chunks(pc.fill_null(pc.binary_length(batch["said"]), 0).to_pylist()):
             part = batch.slice(begin, end - begin)
-            line, key, kind = variants(part["said"].to_pylist())
+            words = Words(part["said"].to_pylist(), letters_and_digits())
+            line, key, kind = _variants(words)
             order = np.argsort(line, kind="stable")
             ends = np.searchsorted(line[order], np.arange(len(part) + 1)).astype(np.int32)
             made = pa.StructArray.from_arrays([pa.array(key[order]), pa.array(kind[order])], names=["key", "kind"])
-            yield pa.RecordBatch.from_arrays([part["line"], part["first"], pa.ListArray.from_arrays(pa.array(ends), made)], names=["line", "first", "v"])
+            long = np.diff(words.first) >= LONG_WORDS
+            marks = pa.array([row.tobytes() if of_long else None for row, of_long in zip(marks_of(words), long, strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [part["line"], part["first"], part["node"], pa.ListArray.from_arrays(pa.array(ends), made), marks], names=["line", "first", "node", "v", "marks"]
+            )
 
 
 def within_one_edit(pairs: Sequence[dict]) -> list[tuple[bool]]:
@@ -251,17 +259,20 @@ def within_edits(words: Words, i: int, j: int, most: int) -> bool:
     return near_words(a, b, most)
 
 
-def _marks(words: Words) -> np.ndarray:
-    """A row of 256 bits for each text; each word sets one, so an edit changes one bit to 0 at most."""
-    line = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    bits = np.zeros((len(words.first) - 1, 256), bool)
-    bits[line, (words.hashes % 256).astype(np.int64)] = True
+def marks_of(words: Words) -> np.ndarray:
+    """A row of 512 bits for each text: each word sets one of the first half, each pair of neighbouring words one of the second."""
+    line, hashes = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first)), words.hashes
+    at = np.flatnonzero(line[1:] == line[:-1])
+    bits = np.zeros((len(words.first) - 1, 512), bool)
+    bits[line, (hashes % 256).astype(np.int64)] = True
+    bits[line[at], 256 + (mix(hashes[at] * np.uint64(3) + hashes[at + 1]) % 256).astype(np.int64)] = True
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def marked(texts: Sequence[str | None]) -> list[tuple[bytes]]:
-    """The marks of each text, as bytes."""
-    return [(row.tobytes(),) for row in _marks(Words(texts, letters_and_digits()))]
+def _least_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many edits at least make texts with the marks ``a`` those with ``b``: one takes away a word and two pairs at most."""
+    lost = np.bitwise_count(a & ~b)
+    return np.maximum(lost[..., :4].sum(axis=-1, dtype=np.int64), (lost[..., 4:].sum(axis=-1, dtype=np.int64) + 1) // 2)
 
 
 def likely_near(groups: Sequence[list[dict]]) -> list[tuple[list[int]]]:
@@ -270,8 +281,8 @@ def likely_near(groups: Sequence[list[dict]]) -> list[tuple[list[int]]]:
     for group in groups:
         marks = np.frombuffer(b"".join(line["marks"] for line in group), np.uint64).reshape(len(group), -1)
         count = np.array([line["words"] for line in group])
-        lost = np.bitwise_count(marks[:, None] & ~marks).sum(axis=2, dtype=np.int64)
-        likely = np.maximum(np.maximum(lost, lost.T), abs(count[:, None] - count)) <= np.minimum(count[:, None], count) // WORDS_PER_EDIT
+        edits = _least_edits(marks[:, None], marks)
+        likely = np.maximum(np.maximum(edits, edits.T), abs(count[:, None] - count)) <= np.minimum(count[:, None], count) // WORDS_PER_EDIT
         np.fill_diagonal(likely, False)
         out.append(([group[i]["node"] for i in np.flatnonzero(likely.any(axis=1))],))
     return out
@@ -279,22 +290,24 @@ def likely_near(groups: Sequence[list[dict]]) -> list[tuple[list[int]]]:
 
 def _later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Nodes whose lines are near an earlier one of their group.  Rows come group by group, in the order of lines."""
-    group, earlier, known = None, [], np.zeros((64, 5), np.uint64)
+    group, earlier, known = None, [], np.zeros((64, 9), np.uint64)
     for batch in batches:
         near, texts = [], batch["said"].tolist()
         for begin, end in chunks(map(len, texts)):
             words, part = Words(texts[begin:end], letters_and_digits()), batch.iloc[begin:end]
             # What a line is compared by first: its marks and length.
-            about = np.column_stack([_marks(words), np.diff(words.first).astype(np.uint64)])
+            about = np.column_stack([marks_of(words), np.diff(words.first).astype(np.uint64)])
             for i, (*place, node, role) in enumerate(zip(*(part[c].tolist() for c in ("bucket", "low", "high", "node", "role")), strict=True)):
                 if place != group:
                     group, earlier = place, []
                 said = words.hashes[words.first[i] : words.first[i + 1]].copy()
                 if role != KNOWN and earlier:
                     others, mine = known[: len(earlier)], about[i]
-                    most = np.minimum(others[:, 4], mine[4]) // np.uint64(WORDS_PER_EDIT)
-                    apart = np.maximum(others[:, 4], mine[4]) - np.minimum(others[:, 4], mine[4])
+                    most = np.minimum(others[:, 8], mine[8]) // np.uint64(WORDS_PER_EDIT)
+                    apart = np.maximum(others[:, 8], mine[8]) - np.minimum(others[:, 8], mine[8])
                     likely = np.flatnonzero((apart <= most) & (np.bitwise_count(mine[:4] & ~others[:, :4]).sum(axis=1) <= most))
+                    some = others[likely, :8]
+                    likely = likely[np.maximum(_least_edits(mine[:8], some), _least_edits(some, mine[:8])) <= most[likely]]
                     if any(near_words(said, earlier[j], int(most[j])) for j in likely[np.argsort(apart[likely], kind="stable")]):
                         near.append(node)
                 if role != ASKED:
@@ -339,15 +352,18 @@ def united(groups: DataFrame) -> DataFrame:
     return groups.select(by.alias("bucket"), F.explode("nodes").alias("node")).distinct()
 
 
-def _near_long_copies(said: DataFrame, met: DataFrame, work: Workspace) -> DataFrame:
-    """Long lines (their hashes) that are near an earlier one, of those that share a key in ``met``."""
+def _near_long_copies(said: DataFrame, marked: DataFrame, met: DataFrame, work: Workspace) -> DataFrame:
+    """Long lines (their hashes) that are near an earlier one, of those that share a key in ``met``.
+
+    ``marked`` has ``line``, ``node`` and ``marks`` of each long line in ``said``.
+    """
     # Lines within a factor of LENGTHS ** 0.5 of each other's length share one of two overlapping classes.
     length = F.log("words") / math.log(LENGTHS)
     classes = F.explode(F.array(F.floor(length) * 2, F.floor(length + 0.5) * 2 + 1))
     buckets = met.where(F.col("words") >= LONG_WORDS).select("line", "key", "words", classes.alias("class")).select("line", "words", F.xxhash64("key", "class").alias("bucket"))
     bands = buckets.groupBy("line").agg(F.max("words").alias("words"), F.collect_set("bucket").alias("bands"))
-    marks = from_texts(F.col("said"), "marks binary", lambda: marked).getField("marks")
-    nodes = work.store(said.select("line", "node", marks.alias("marks")).join(bands, "line"), "nodes")
+    nodes = work.store(marked.join(bands, "line"), "nodes")
+    work.remove("described")
     rows = nodes.select("node", "words", "marks", F.explode("bands").alias("bucket"))
     # Groups of the same lines are one group; two hashes over its nodes tell which are.
     nodes_of = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"nodes{seed}") for seed in (1, 2)]
@@ -385,19 +401,17 @@ def _met(docs: DataFrame, seen: np.ndarray, work: Workspace) -> DataFrame:
 
 def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Workspace) -> DataFrame:
     """Lines (their hashes) that are near an earlier line, of those with a place in ``firsts``."""
-    text = F.substring_index(F.call_function("substring_index", F.col("_text"), F.lit("\n"), F.col("first.no") + 1), "\n", -1)
     # Numbers in the order of the lines.
     ordered = work.store(firsts.select("line", "first").orderBy("first").withColumn("node", F.monotonically_increasing_id()), "ordered")
-    said = work.store(
-        docs.join(checked_broadcast(ordered), F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")))
-        .select("line", "first", "node", text.alias("said")),
-        "said",
-    )
+    # Each text is split once, however many of its lines are looked at.
+    split = docs.select("_id", "_copy", F.posexplode(F.split("_text", "\n")).alias("no", "said"))
+    there = F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_copy") == F.col("first._copy")) & (F.col("no") == F.col("first.no"))
+    said = work.store(split.join(checked_broadcast(ordered), there).select("line", "first", "node", "said"), "said")
     # Only rows with equal ids and equal texts say a line twice; without them, no text has to be moved.
     if said.count() > ordered.count():
         said = work.store(said.dropDuplicates(["line"]), "said_once")
-    schema = f"line long, first {said.schema['first'].dataType.simpleString()}, v array<struct<key: long, kind: int>>"
-    around = work.store(said.select("line", "first", "said").mapInArrow(_neighbourhoods, schema), "neighbourhoods")
+    schema = f"line long, first {said.schema['first'].dataType.simpleString()}, node long, v array<struct<key: long, kind: int>>, marks binary"
+    around = work.store(said.select("line", "first", "node", "said").mapInArrow(_described, schema), "described")
     recurring = around.select(F.explode("v.key").alias("key")).groupBy("key").count().where("count > 1").select("key")
     met = work.store(around.select("line", "first", F.inline("v")).join(checked_broadcast(work.store(recurring, "recurring")), "key"), "variants")
     # Lines with a gap meet others with that gap.  A whole line meets those that are longer by a word, and they meet only it.
@@ -411,8 +425,9 @@ def _near_copies(firsts: DataFrame, docs: DataFrame, keyed: DataFrame, work: Wor
     texts = said.select("line", F.col("said").alias("a")).join(checked_broadcast(pairs), "line").join(earlier, "earlier")
     checked = texts.select("line", from_values(F.struct("a", "b"), "near boolean", lambda: within_one_edit).getField("near").alias("near"))
     short = work.store(checked.where("near").select("line"), "near")
-    work.remove("recurring", "variants", "neighbourhoods", "pairs")
-    return short.union(_near_long_copies(said, keyed, work)).distinct()
+    work.remove("recurring", "variants", "pairs")
+    marked = around.where("marks is not null").select("line", "node", "marks")
+    return short.union(_near_long_copies(said, marked, keyed, work)).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", result: str = "removed_lines") -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 
-from cellarml.llm.line_dedup import LONG_WORDS, UNITED_WORDS, Lines, halves, remove_repeated_lines, united, variants, within_edits, within_one_edit
+from cellarml.llm.line_dedup import LONG_WORDS, UNITED_WORDS, Lines, halves, likely_near, marks_of, remove_repeated_lines, united, variants, within_edits, within_one_edit
 from cellarml.llm.words import Words, letters_and_digits
 
 
@@ -126,6 +126,21 @@ def test_copies_that_share_several_keys_are_compared_once(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1), (1, 2), (1, 3), (4, 4), (4, 5), (94, 1), (94, 2)]
 
 
+def test_same_words_in_another_order_are_not_compared():
+    words = [f"word{i}" for i in range(60)]
+    near = ["other", *words[1:]]
+    lines = Words([" ".join(line) for line in (words, near, words[::-1], words[::2] + words[1::2])], letters_and_digits())
+    group = [{"node": i, "words": 60, "marks": marks.tobytes()} for i, marks in enumerate(marks_of(lines))]
+    assert likely_near([group, group[1:]]) == [([0, 1],), ([],)]
+
+
+def test_lines_are_found_wherever_they_stand(spark, texts):
+    words = [[f"w{i}x{j}" for j in range(5 + i % 50)] for i in range(200)]
+    docs = texts(["\n\n".join(" ".join(line) for line in words), "\n".join(["new", *(" ".join(["other", *line[1:]]) for line in words[::-1]), ""])])
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
+    assert got[0][1] == 0 and got[1] == ("new\n", 200)
+
+
 def test_variants_of_many_lines():
     lines = ["a b b c d", "a b c d", "a b x c d", None, "a " * (LONG_WORDS + 1), "v w x y z"]
     line, key, _ = variants(lines)
